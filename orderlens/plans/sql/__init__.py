@@ -13,8 +13,19 @@ from __future__ import annotations
 from importlib import resources
 
 
+# Marts whose SQL other statements use as a named subquery, written
+# ``{customer_metrics}`` and so on in their text.
+_MARTS = ("customer_metrics", "product_performance", "daily_sales")
+
+
 def reference_sql(name: str) -> str:
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    """The SQL text of ``name`` with any mart subqueries filled in."""
+    text = resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    for mart in _MARTS:
+        marker = "{" + mart + "}"
+        if marker in text:
+            text = text.replace(marker, reference_sql(mart))
+    return text
 
 
 def available() -> list[str]:

@@ -1,0 +1,17 @@
+WITH cm AS ({customer_metrics}),
+g AS (
+    SELECT COUNT(*) AS total_customers,
+           COUNT(*) FILTER (WHERE customer_status = 'Active') AS active_customers,
+           SUM(CAST(total_revenue * 100 AS HUGEINT)) AS s,
+           SUM(total_orders) AS orders
+    FROM cm
+)
+SELECT total_customers, active_customers,
+       CAST(CAST(s AS DECIMAL(30,0)) * 0.01 AS DECIMAL(28,2)) AS total_revenue,
+       CASE WHEN total_customers > 0 THEN CAST((CASE WHEN s < 0 THEN -1 ELSE 1 END)
+            * ((2 * abs(s) + total_customers) // (2 * total_customers)) AS DECIMAL(30,0)) * 0.01
+       END AS avg_customer_value,
+       CASE WHEN orders > 0 THEN CAST((CASE WHEN s < 0 THEN -1 ELSE 1 END)
+            * ((2 * abs(s) + orders) // (2 * orders)) AS DECIMAL(30,0)) * 0.01
+       END AS avg_order_value
+FROM g

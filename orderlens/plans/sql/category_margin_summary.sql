@@ -1,0 +1,14 @@
+WITH pp AS ({product_performance}),
+g AS (
+    SELECT category, COUNT(*) AS products,
+           COUNT(*) FILTER (WHERE profit_margin < 0) AS negative_margin,
+           SUM(CAST(profit_margin_percentage * 100 AS HUGEINT)) AS s,
+           COUNT(profit_margin_percentage) AS n,
+           COALESCE(SUM(total_revenue) FILTER (WHERE profit_margin < 0), 0) AS revenue_at_loss
+    FROM pp GROUP BY 1
+)
+SELECT category, products, negative_margin,
+       CASE WHEN n > 0 THEN CAST((CASE WHEN s < 0 THEN -1 ELSE 1 END)
+            * ((2 * abs(s) + n) // (2 * n)) AS DECIMAL(30,0)) * 0.01 END AS avg_margin_pct,
+       revenue_at_loss
+FROM g

@@ -1,0 +1,12 @@
+WITH cm AS ({customer_metrics}),
+g AS (
+    SELECT country, COUNT(*) AS customers,
+           COUNT(*) FILTER (WHERE completed_orders > 0) AS paying_customers,
+           SUM(CAST(total_revenue * 100 AS HUGEINT)) AS s
+    FROM cm GROUP BY 1
+)
+SELECT country, customers, paying_customers,
+       CAST(CAST(s AS DECIMAL(30,0)) * 0.01 AS DECIMAL(28,2)) AS total_revenue,
+       CAST((CASE WHEN s < 0 THEN -1 ELSE 1 END)
+            * ((2 * abs(s) + customers) // (2 * customers)) AS DECIMAL(30,0)) * 0.01 AS avg_revenue
+FROM g

@@ -1,0 +1,11 @@
+WITH cm AS ({customer_metrics}),
+g AS (
+    SELECT customer_tier, COUNT(*) AS customers,
+           SUM(CAST(total_revenue * 100 AS HUGEINT)) AS s
+    FROM cm GROUP BY 1
+)
+SELECT customer_tier, customers,
+       CAST((CASE WHEN s < 0 THEN -1 ELSE 1 END)
+            * ((2 * abs(s) + customers) // (2 * customers)) AS DECIMAL(30,0)) * 0.01 AS avg_revenue,
+       CAST(CAST(s AS DECIMAL(30,0)) * 0.01 AS DECIMAL(28,2)) AS total_revenue
+FROM g

@@ -20,9 +20,9 @@ WITH o AS (
     FROM units
 )
 SELECT m.sale_date, m.total_orders,
-       CAST(m.s AS DECIMAL(38,0)) / 100 AS total_revenue,
+       CAST(CAST(m.s AS DECIMAL(30,0)) * 0.01 AS DECIMAL(28,2)) AS total_revenue,
        CASE WHEN n > 0 THEN CAST((CASE WHEN s < 0 THEN -1 ELSE 1 END)
-                                 * ((2 * abs(s) + n) // (2 * n)) AS DECIMAL(38,0)) / 100 END
+                                 * ((2 * abs(s) + n) // (2 * n)) AS DECIMAL(30,0)) * 0.01 END
            AS avg_order_value,
        m.unique_customers,
        COALESCE(r.category, 'Unknown') AS top_category

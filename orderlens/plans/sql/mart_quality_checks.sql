@@ -1,0 +1,15 @@
+WITH cm AS ({customer_metrics}),
+pp AS ({product_performance}),
+ds AS ({daily_sales})
+SELECT 'Customer analytics row count' AS check_name, COUNT(*) AS observed,
+       '> 900' AS expected, COUNT(*) > 900 AS passed FROM cm
+UNION ALL
+SELECT 'Product analytics row count', COUNT(*), '> 190', COUNT(*) > 190 FROM pp
+UNION ALL
+SELECT 'Daily sales row count', COUNT(*), '> 0', COUNT(*) > 0 FROM ds
+UNION ALL
+SELECT 'Customers with null names', COUNT(*) FILTER (WHERE full_name IS NULL), '= 0',
+       COUNT(*) FILTER (WHERE full_name IS NULL) = 0 FROM cm
+UNION ALL
+SELECT 'Products with negative revenue', COUNT(*) FILTER (WHERE total_revenue < 0), '= 0',
+       COUNT(*) FILTER (WHERE total_revenue < 0) = 0 FROM pp

@@ -1,0 +1,6 @@
+WITH cm AS ({customer_metrics}),
+pp AS ({product_performance}),
+ds AS ({daily_sales})
+SELECT (SELECT COUNT(*) FROM cm) AS customers,
+       (SELECT COUNT(*) FROM pp) AS products,
+       (SELECT COUNT(*) FROM ds) AS days

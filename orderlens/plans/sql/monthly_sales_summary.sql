@@ -8,9 +8,9 @@ WITH o AS (
            COUNT(DISTINCT customer_id) AS unique_customers
     FROM o GROUP BY 1
 )
-SELECT month, total_orders, CAST(s AS DECIMAL(38,0)) / 100 AS total_revenue,
+SELECT month, total_orders, CAST(CAST(s AS DECIMAL(30,0)) * 0.01 AS DECIMAL(28,2)) AS total_revenue,
        CASE WHEN n > 0 THEN CAST((CASE WHEN s < 0 THEN -1 ELSE 1 END)
-                                 * ((2 * abs(s) + n) // (2 * n)) AS DECIMAL(38,0)) / 100 END
+                                 * ((2 * abs(s) + n) // (2 * n)) AS DECIMAL(30,0)) * 0.01 END
            AS avg_order_value,
        unique_customers
 FROM m

@@ -1,0 +1,5 @@
+WITH cm AS ({customer_metrics})
+SELECT customer_segment, value_segment, COUNT(*) AS customers,
+       SUM(total_revenue) AS total_revenue
+FROM cm
+GROUP BY 1, 2

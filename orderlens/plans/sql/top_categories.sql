@@ -1,0 +1,7 @@
+WITH pp AS ({product_performance})
+SELECT category, COUNT(*) AS products, SUM(total_quantity_sold) AS units_sold,
+       SUM(total_revenue) AS revenue
+FROM pp
+GROUP BY category
+ORDER BY revenue DESC, category ASC NULLS LAST
+LIMIT 10

@@ -1,0 +1,6 @@
+WITH cm AS ({customer_metrics})
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY total_revenue DESC, completed_orders DESC, customer_id,
+                               full_name NULLS LAST, email NULLS LAST) AS INTEGER) AS rank,
+       customer_id, full_name, total_revenue, completed_orders, customer_tier, customer_status
+FROM cm
+QUALIFY rank <= 10

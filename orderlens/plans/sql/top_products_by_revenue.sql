@@ -1,0 +1,7 @@
+WITH pp AS ({product_performance})
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY total_revenue DESC, product_id,
+                               product_name NULLS LAST, category NULLS LAST,
+                               price NULLS LAST, cost NULLS LAST) AS INTEGER) AS rank,
+       product_id, product_name, category, total_quantity_sold, total_revenue
+FROM pp
+QUALIFY rank <= 10

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.plans import marts
+from orderlens.plans import marts, quality, reports
 from orderlens.sources.shop import read_shop
 
 
@@ -52,3 +52,86 @@ def category_daily_units_revenue(spark: SparkSession, tables_dir: str) -> DataFr
 def monthly_sales_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = read_shop(spark, tables_dir)
     return marts.monthly_sales_summary(s.orders)
+
+
+# ----------------------------------------------------------------- reports
+
+def _customer_mart(spark, tables_dir, as_of=None):
+    s = read_shop(spark, tables_dir)
+    return marts.customer_metrics(s.customers, s.orders, as_of)
+
+
+def _product_mart(spark, tables_dir):
+    s = read_shop(spark, tables_dir)
+    return marts.product_performance(s.products, s.order_items, s.orders)
+
+
+def staging_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = read_shop(spark, tables_dir)
+    return reports.staging_kpis(s.customers, s.products, s.orders)
+
+
+def order_status_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.order_status_breakdown(read_shop(spark, tables_dir).orders)
+
+
+def customer_tier_summary(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    return reports.customer_tier_summary(_customer_mart(spark, tables_dir, as_of))
+
+
+def customer_status_summary(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    return reports.customer_status_summary(_customer_mart(spark, tables_dir, as_of))
+
+
+def business_kpis(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    return reports.business_kpis(_customer_mart(spark, tables_dir, as_of))
+
+
+def top_categories(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    return reports.top_categories(_product_mart(spark, tables_dir), k)
+
+
+def mart_row_counts(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    s = read_shop(spark, tables_dir)
+    return reports.mart_row_counts(
+        marts.customer_metrics(s.customers, s.orders, as_of),
+        marts.product_performance(s.products, s.order_items, s.orders),
+        marts.daily_sales(s.orders, s.order_items, s.products))
+
+
+def customer_country_summary(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    return reports.customer_country_summary(_customer_mart(spark, tables_dir, as_of))
+
+
+def segment_value_matrix(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    return reports.segment_value_matrix(_customer_mart(spark, tables_dir, as_of))
+
+
+def top_products_by_revenue(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    return reports.top_products_by_revenue(_product_mart(spark, tables_dir), k)
+
+
+def top_customers_by_revenue(spark: SparkSession, tables_dir: str, k: int = 10,
+                             as_of=None) -> DataFrame:
+    return reports.top_customers_by_revenue(_customer_mart(spark, tables_dir, as_of), k)
+
+
+def category_margin_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.category_margin_summary(_product_mart(spark, tables_dir))
+
+
+# ------------------------------------------------------------------ checks
+
+def staging_quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The staging check report (enforce it with ``quality.enforce``)."""
+    s = read_shop(spark, tables_dir)
+    return quality.staging_checks(s.customers, s.products, s.orders, s.order_items)
+
+
+def mart_quality_checks(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """The mart check report (enforce it with ``quality.enforce``)."""
+    s = read_shop(spark, tables_dir)
+    return quality.mart_checks(
+        marts.customer_metrics(s.customers, s.orders, as_of),
+        marts.product_performance(s.products, s.order_items, s.orders),
+        marts.daily_sales(s.orders, s.order_items, s.products))

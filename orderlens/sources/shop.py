@@ -29,9 +29,13 @@ def export_path(folder: str, table: str) -> str:
     return f"{folder.rstrip('/')}/{TABLE_FILES[table]}.parquet"
 
 
+EXPORT_SCHEMAS = {**schemas.EXPORTS, "order_feed": schemas.ORDER_FEED}
+
+
 def read_export(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """One raw export, as delivered."""
-    return spark.read.parquet(export_path(folder, table))
+    """One raw export, read by column name with its declared schema (which
+    also spares Spark from opening file footers to infer one)."""
+    return spark.read.schema(EXPORT_SCHEMAS[table]).parquet(export_path(folder, table))
 
 
 def stage(df: DataFrame, table: str) -> DataFrame:
