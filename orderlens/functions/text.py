@@ -19,4 +19,4 @@ def full_name(first: Column | str = "first_name", last: Column | str = "last_nam
 
 def normalised_email(email: Column | str = "email") -> Column:
     """Email without surrounding white space, lower-cased (Unicode mapping)."""
-    return F.lower(F.regexp_replace(_col(email), r"^\s+|\s+$", ""))
+    return F.lower(F.regexp_replace(_col(email), r"(?U)^\s+|\s+$", ""))

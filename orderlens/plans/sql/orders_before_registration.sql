@@ -1,0 +1,5 @@
+WITH cm AS ({customer_metrics})
+SELECT customer_id, registration_date, first_order_date,
+       CAST(registration_date - first_order_date AS INTEGER) AS days_early
+FROM cm
+WHERE first_order_date < registration_date

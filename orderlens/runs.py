@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.plans import marts, quality, reports
+from orderlens.plans import audits, marts, quality, reports
 from orderlens.sources.shop import read_shop
 
 
@@ -135,3 +135,55 @@ def mart_quality_checks(spark: SparkSession, tables_dir: str, as_of=None) -> Dat
         marts.customer_metrics(s.customers, s.orders, as_of),
         marts.product_performance(s.products, s.order_items, s.orders),
         marts.daily_sales(s.orders, s.order_items, s.products))
+
+
+# ------------------------------------------------------------------ audits
+
+def orphan_key_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = read_shop(spark, tables_dir)
+    return audits.orphan_key_report(s.customers, s.products, s.orders, s.order_items)
+
+
+def quarantine_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = read_shop(spark, tables_dir)
+    return audits.quarantine_orders(s.orders, s.customers)
+
+
+def quarantine_order_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = read_shop(spark, tables_dir)
+    return audits.quarantine_order_items(s.order_items, s.orders, s.products)
+
+
+def dedupe_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.dedupe_customers(read_shop(spark, tables_dir).customers)
+
+
+def dedupe_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.dedupe_orders(read_shop(spark, tables_dir).orders)
+
+
+def order_total_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = read_shop(spark, tables_dir)
+    return audits.order_total_reconciliation(s.orders, s.order_items)
+
+
+def line_price_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = read_shop(spark, tables_dir)
+    return audits.line_price_mismatch(s.order_items, s.products)
+
+
+def duplicate_email_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.duplicate_email_report(read_shop(spark, tables_dir).customers)
+
+
+def orders_before_registration(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    return audits.orders_before_registration(_customer_mart(spark, tables_dir, as_of))
+
+
+def status_variant_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.status_variant_audit(read_shop(spark, tables_dir).orders)
+
+
+def late_delivery_report(spark: SparkSession, tables_dir: str,
+                         late_after: str = "3 days") -> DataFrame:
+    return audits.late_delivery_report(read_shop(spark, tables_dir).order_feed, late_after)
