@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.plans import audits, marts, quality, reports
+from orderlens.plans import audits, feed, marts, quality, reports
 from orderlens.sources.shop import read_shop
 
 
@@ -187,3 +187,20 @@ def status_variant_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_delivery_report(spark: SparkSession, tables_dir: str,
                          late_after: str = "3 days") -> DataFrame:
     return audits.late_delivery_report(read_shop(spark, tables_dir).order_feed, late_after)
+
+
+# -------------------------------------------------------------------- feed
+
+def order_feed_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = read_shop(spark, tables_dir)
+    return feed.apply_order_feed(s.orders, s.order_feed)
+
+
+def customer_metrics_after_feed(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    s = read_shop(spark, tables_dir)
+    return feed.customer_metrics_after_feed(s.customers, s.orders, s.order_feed, as_of)
+
+
+def product_performance_after_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = read_shop(spark, tables_dir)
+    return feed.product_performance_after_feed(s.products, s.order_items, s.orders, s.order_feed)
