@@ -8,9 +8,14 @@ returns the job's result as a DataFrame; nothing runs until an action.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.plans import audits, feed, marts, quality, reports
+from orderlens.operators.tables import publish_table
+from orderlens.plans import audits, feed, jobs, marts, quality, reports
+from orderlens.session import scratch_dir
+from orderlens.sources import csv, generate, schemas, validation
 from orderlens.sources.shop import read_shop
 
 
@@ -204,3 +209,127 @@ def customer_metrics_after_feed(spark: SparkSession, tables_dir: str, as_of=None
 def product_performance_after_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = read_shop(spark, tables_dir)
     return feed.product_performance_after_feed(s.products, s.order_items, s.orders, s.order_feed)
+
+
+# -------------------------------------------------------------------- jobs
+
+def staging_ingest_job(spark: SparkSession, tables_dir: str, root: str | None = None,
+                       database: str | None = None) -> DataFrame:
+    """Run the ingest job into a fresh staging database and return the rows
+    loaded per table; a failed gate is reported (its checks are printed)
+    and the loaded counts are still returned."""
+    root = root or scratch_dir(spark, "ingest")
+    database = database or f"staging_{uuid.uuid4().hex[:8]}"
+    try:
+        result = jobs.run_staging_ingest(spark, tables_dir, root, database)
+    except jobs.GateFailed as failure:
+        print(f"staging gate failed: {failure}")
+        result = failure.result
+    return result.loaded
+
+
+def analytics_refresh_job(spark: SparkSession, tables_dir: str, root: str | None = None,
+                          database: str | None = None, as_of=None) -> DataFrame:
+    """Run the refresh job over the given tables into a fresh analytics
+    database and return the rows written per mart (a failed gate is
+    reported and the counts still returned)."""
+    s = read_shop(spark, tables_dir)
+    root = root or scratch_dir(spark, "refresh")
+    database = database or f"analytics_{uuid.uuid4().hex[:8]}"
+    try:
+        result = jobs.run_analytics_refresh(spark, s.customers, s.products, s.orders,
+                                            s.order_items, root, database, as_of)
+    except jobs.GateFailed as failure:
+        print(f"mart gate failed: {failure}")
+        result = failure.result
+    return result.written
+
+
+def daily_sales_backfill(spark: SparkSession, tables_dir: str, start=None, end=None,
+                         root: str | None = None) -> DataFrame:
+    """Save daily sales, then recompute and replace the days in [start, end]
+    (the whole history when both are None); returns the recomputed rows."""
+    s = read_shop(spark, tables_dir)
+    root = root or scratch_dir(spark, "backfill")
+    database = f"analytics_{uuid.uuid4().hex[:8]}"
+    publish_table(spark, marts.daily_sales(s.orders, s.order_items, s.products), database,
+                  "daily_sales", root)
+    return jobs.backfill_daily_sales(spark, s.orders, s.order_items, s.products, database,
+                                     root, start, end)
+
+
+def export_schema_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    paths = jobs.export_paths(tables_dir)
+    return validation.validate_exports(spark, validation.delivered_schemas(spark, paths))
+
+
+def csv_customer_export(spark: SparkSession, tables_dir: str,
+                        root: str | None = None) -> DataFrame:
+    """Write the customers as a CSV export and return the rows read back."""
+    path = f"{root or scratch_dir(spark, 'export')}/customers_csv"
+    customers = read_shop(spark, tables_dir).customers
+    csv.write_csv_export(customers, path)
+    return csv.read_csv_export(spark, path, schemas.CUSTOMERS)
+
+
+# -------------------------------------------------------------- generation
+
+def _row_count(spark: SparkSession, tables_dir: str, table: str) -> int:
+    from orderlens.sources.shop import read_export
+
+    return read_export(spark, tables_dir, table).count()
+
+
+def _columns(spark: SparkSession, tables_dir: str, table: str) -> list[str]:
+    from orderlens.sources.shop import read_export
+
+    return read_export(spark, tables_dir, table).columns
+
+
+def generate_customers(spark: SparkSession, tables_dir: str, seed: int = 42,
+                       ref_date=None) -> DataFrame:
+    """As many generated customers as the given customer table has rows, in
+    its column order."""
+    n = _row_count(spark, tables_dir, "customers")
+    return generate.generate_customers(spark, n, seed, ref_date).select(
+        *_columns(spark, tables_dir, "customers"))
+
+
+def generate_products(spark: SparkSession, tables_dir: str, seed: int = 42,
+                      ref_date=None) -> DataFrame:
+    n = _row_count(spark, tables_dir, "products")
+    return generate.generate_products(spark, n, seed, ref_date).select(
+        *_columns(spark, tables_dir, "products"))
+
+
+def generate_order_items(spark: SparkSession, tables_dir: str, seed: int = 42,
+                         ref_date=None) -> DataFrame:
+    """Lines for as many generated orders as the given order table has rows,
+    over a generated catalog as large as the given one."""
+    n_products = _row_count(spark, tables_dir, "products")
+    products = generate.generate_products(spark, n_products, seed, ref_date)
+    n_orders = _row_count(spark, tables_dir, "orders")
+    return generate.generate_order_items(spark, n_orders, products, n_products, seed).select(
+        *_columns(spark, tables_dir, "order_items"))
+
+
+def generate_orders(spark: SparkSession, tables_dir: str, seed: int = 42,
+                    ref_date=None) -> DataFrame:
+    n_products = _row_count(spark, tables_dir, "products")
+    n_orders = _row_count(spark, tables_dir, "orders")
+    n_customers = _row_count(spark, tables_dir, "customers")
+    products = generate.generate_products(spark, n_products, seed, ref_date)
+    items = generate.generate_order_items(spark, n_orders, products, n_products, seed)
+    return generate.generate_orders(spark, n_orders, n_customers, items, seed, ref_date).select(
+        *_columns(spark, tables_dir, "orders"))
+
+
+def sample_data_generation_job(spark: SparkSession, tables_dir: str, seed: int = 42,
+                               ref_date=None, out_dir: str | None = None) -> DataFrame:
+    """Generate sample tables as large as the given ones, in their column
+    order, and write them as CSV exports; returns rows per export."""
+    sizes = {t: _row_count(spark, tables_dir, t) for t in ("customers", "products", "orders")}
+    order = {t: _columns(spark, tables_dir, t) for t in jobs.STAGED_TABLES}
+    return jobs.run_sample_generation(
+        spark, out_dir or scratch_dir(spark, "samples"), sizes["customers"], sizes["products"],
+        sizes["orders"], seed, ref_date, order)
