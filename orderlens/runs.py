@@ -13,7 +13,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators.tables import publish_table
-from orderlens.plans import audits, feed, jobs, marts, quality, reports
+from orderlens.plans import (audits, baskets, feed, jobs, marts, models, quality, reports,
+                             segments, sketches)
 from orderlens.session import scratch_dir
 from orderlens.sources import csv, generate, schemas, validation
 from orderlens.sources.shop import read_shop
@@ -333,3 +334,56 @@ def sample_data_generation_job(spark: SparkSession, tables_dir: str, seed: int =
     return jobs.run_sample_generation(
         spark, out_dir or scratch_dir(spark, "samples"), sizes["customers"], sizes["products"],
         sizes["orders"], seed, ref_date, order)
+
+
+# ---------------------------------------------------- sketches and baskets
+
+def approx_daily_unique_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_daily_unique_customers(read_shop(spark, tables_dir).orders)
+
+
+def approx_order_value_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_order_value_percentiles(read_shop(spark, tables_dir).orders)
+
+
+def heavy_hitter_products(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
+    s = read_shop(spark, tables_dir)
+    return sketches.heavy_hitter_products(s.orders, s.order_items, share)
+
+
+def approx_distinct_buyers_per_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = read_shop(spark, tables_dir)
+    return sketches.approx_distinct_buyers_per_product(s.orders, s.order_items)
+
+
+def frequent_product_pairs(spark: SparkSession, tables_dir: str,
+                           min_orders: int = 20) -> DataFrame:
+    s = read_shop(spark, tables_dir)
+    return baskets.frequent_product_pairs(s.orders, s.order_items, min_orders)
+
+
+def association_rules(spark: SparkSession, tables_dir: str, min_orders: int = 20,
+                      min_confidence: float = 0.1) -> DataFrame:
+    s = read_shop(spark, tables_dir)
+    return baskets.association_rules(s.orders, s.order_items, min_orders, min_confidence)
+
+
+# ---------------------------------------------------------- segments, models
+
+def rfm_kmeans_segments(spark: SparkSession, tables_dir: str, k: int = 5, seed: int = 42,
+                        as_of=None) -> DataFrame:
+    return segments.rfm_kmeans_segments(_customer_mart(spark, tables_dir, as_of), k, seed)
+
+
+def churn_propensity_model(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    return models.churn_propensity(read_shop(spark, tables_dir).orders, as_of)
+
+
+def customer_value_forecast(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    return models.customer_value_forecast(read_shop(spark, tables_dir).orders, as_of)
+
+
+def category_demand_forecast(spark: SparkSession, tables_dir: str,
+                             horizon_days: int = 28) -> DataFrame:
+    s = read_shop(spark, tables_dir)
+    return models.category_demand_forecast(s.orders, s.order_items, s.products, horizon_days)
