@@ -49,12 +49,33 @@ def point_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet")
     spark.sql(f"CREATE TABLE {name} USING {fmt} LOCATION '{path}'")
 
 
+def version_path(root: str, database: str, table: str, run_id: str) -> str:
+    return f"{root}/{database}/{table}/v={run_id}"
+
+
+def publish_tables(spark: SparkSession, frames: dict[str, DataFrame], database: str,
+                   root: str, run_id: str | None = None, fmt: str = "parquet") -> dict[str, int]:
+    """Write every frame as a new version first, then switch all tables.
+
+    A failure while computing or writing any of them (a malformed input
+    row, say) happens before any table is switched, so the set is replaced
+    only as a whole.
+    """
+    ensure_database(spark, database, root)
+    run_id = run_id or new_run_id()
+    paths = {t: version_path(root, database, t, run_id) for t in frames}
+    counts = {t: write_counted(df, paths[t], fmt) for t, df in frames.items()}
+    for t, path in paths.items():
+        point_table(spark, f"`{database}`.`{t}`", path, fmt)
+    return counts
+
+
 def publish_table(spark: SparkSession, df: DataFrame, database: str, table: str, root: str,
                   run_id: str | None = None, fmt: str = "parquet") -> int:
     """Write ``df`` as a new version of ``database.table`` below ``root`` and
     switch the table to it; returns the rows written."""
     ensure_database(spark, database, root)
-    path = f"{root}/{database}/{table}/v={run_id or new_run_id()}"
+    path = version_path(root, database, table, run_id or new_run_id())
     rows = write_counted(df, path, fmt)
     point_table(spark, f"`{database}`.`{table}`", path, fmt)
     return rows

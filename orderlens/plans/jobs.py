@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from orderlens.functions.dates import as_of_date
-from orderlens.operators.tables import new_run_id, publish_table
+from orderlens.operators.tables import publish_table, publish_tables
 from orderlens.plans import marts, quality, reports
 from orderlens.sources import schemas, validation
 from orderlens.sources.csv import read_csv_export
@@ -80,7 +80,9 @@ def run_staging_ingest(spark: SparkSession, exports_dir: str, root: str,
     1. Every export's columns and types are compared with the declared
        schemas; a missing file or column, or another type, stops the job
        before any staging table is replaced.
-    2. Each export replaces its staging table (rows written are counted).
+    2. Each export is written as a new version of its staging table (rows
+       written are counted); only when all four are written are the tables
+       switched, so a malformed row in any export replaces nothing.
     3. All six staging checks are evaluated on the new tables and reported;
        if any failed, ``GateFailed`` is raised with the tables left in place.
     4. Only after a passing gate are the KPI and status reports produced.
@@ -89,10 +91,8 @@ def run_staging_ingest(spark: SparkSession, exports_dir: str, root: str,
     report = validation.validate_exports(spark, validation.delivered_schemas(spark, paths, fmt))
     validation.require_valid([tuple(r) for r in report.collect()])
 
-    run_id = new_run_id()
     staged = read_exports(spark, paths, fmt)
-    counts = {t: publish_table(spark, staged[t], database, t, root, run_id)
-              for t in STAGED_TABLES}
+    counts = publish_tables(spark, staged, database, root)
     result = IngestResult(_counts_frame(spark, "table_name", "rows_loaded", counts), [])
 
     tables = {t: spark.table(f"`{database}`.`{t}`") for t in STAGED_TABLES}
@@ -141,13 +141,12 @@ def run_analytics_refresh(spark: SparkSession, customers: DataFrame, products: D
     the mart row counts are produced either way.
     """
     day = resolve_as_of(spark, as_of)
-    run_id = new_run_id()
     built = {
         "customer_metrics": marts.customer_metrics(customers, orders, day),
         "product_performance": marts.product_performance(products, order_items, orders),
         "daily_sales": marts.daily_sales(orders, order_items, products),
     }
-    counts = {m: publish_table(spark, df, database, m, root, run_id) for m, df in built.items()}
+    counts = publish_tables(spark, built, database, root)
     saved = {m: spark.table(f"`{database}`.`{m}`") for m in MARTS}
     result = RefreshResult(
         written=_counts_frame(spark, "mart_name", "rows_written", counts), as_of=day,
