@@ -15,18 +15,28 @@ from orderlens.functions.labels import is_completed
 from orderlens.functions.money import MONEY
 from orderlens.plans.marts import completed_orders
 
-# Relative standard deviation of the distinct-count sketches (about 1%).
-DISTINCT_RSD = 0.01
+# Relative standard deviation of the distinct-count sketches. At 2% a sketch
+# has 4096 registers (about 3 KB per group) and an estimate stays within 10%
+# of the true count with a margin of five standard deviations.
+DISTINCT_RSD = 0.02
 # Accuracy of the percentile summaries: rank error at most 1/accuracy.
 PERCENTILE_ACCURACY = 1000
 
 
 def approx_daily_unique_customers(orders: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Per day of completed orders: exact distinct orders and an estimate
-    of distinct paying customers."""
-    return (completed_orders(orders).groupBy("sale_date")
-            .agg(F.countDistinct("order_id").alias("exact_orders"),
-                 F.approx_count_distinct("customer_id", rsd).alias("approx_customers")))
+    of distinct paying customers.
+
+    The two are aggregated separately and joined per day: combined, Spark's
+    distinct-aggregate plan would keep one sketch per (day, order) group.
+    """
+    completed = completed_orders(orders)
+    exact = (completed.select("sale_date", "order_id").distinct()
+             .groupBy("sale_date").agg(F.count(F.lit(1)).alias("exact_orders")))
+    approx = (completed.groupBy("sale_date")
+              .agg(F.approx_count_distinct("customer_id", rsd).alias("approx_customers")))
+    return (exact.join(approx, exact["sale_date"].eqNullSafe(approx["sale_date"]))
+            .select(exact["sale_date"], "exact_orders", "approx_customers"))
 
 
 def approx_order_value_percentiles(orders: DataFrame,
