@@ -14,7 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampNTZType, TimestampType
 
+# Only an unquoted empty field is NULL; a quoted empty field ("") is an
+# empty string. Spark reads both as the empty string and then turns that
+# into NULL, so quoted empty fields are read as a marker text that no export
+# contains and mapped back to "" afterwards.
+_EMPTY_MARK = "\u0000"
 _READ_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "mode": "FAILFAST",
+                 "emptyValue": _EMPTY_MARK,
                  "inferSchema": "false", "ignoreLeadingWhiteSpace": "false",
                  "ignoreTrailingWhiteSpace": "false", "encoding": "UTF-8"}
 
@@ -33,6 +39,7 @@ def read_csv_export(spark: SparkSession, path: str, schema: StructType,
     cols = []
     for f in schema.fields:
         text = F.col(f"`{f.name}`")
+        text = F.when(text == F.lit(_EMPTY_MARK), F.lit("")).otherwise(text)
         if null_values:
             text = F.when(text.isin(*null_values), F.lit(None)).otherwise(text)
         cols.append(text.cast(f.dataType).alias(f.name))
@@ -42,14 +49,16 @@ def read_csv_export(spark: SparkSession, path: str, schema: StructType,
 def write_csv_export(df: DataFrame, path: str) -> None:
     """Write ``df`` as one CSV export folder with a header.
 
-    Fields are quoted with doubled quotes, white space is kept, NULL is an
-    empty field (an empty string is written as ``""``), dates are ISO text
-    and timestamps keep their microseconds.
+    Fields holding the separator, quotes or line breaks are quoted with
+    doubled quotes, white space is kept as is, NULL is an unquoted empty
+    field while an empty string is written as ``""``, dates are ISO text and
+    timestamps keep their microseconds. (Quoting every field would write
+    NULL as ``""`` as well and lose the difference.)
     """
     cols = [F.col(f.name).cast("string").alias(f.name)
             if isinstance(f.dataType, (TimestampType, TimestampNTZType)) else F.col(f.name)
             for f in df.schema.fields]
     (df.select(*cols).write.mode("errorifexists")
-     .options(header="true", escape='"', quoteAll="true", ignoreLeadingWhiteSpace="false",
+     .options(header="true", escape='"', ignoreLeadingWhiteSpace="false",
               ignoreTrailingWhiteSpace="false", encoding="UTF-8")
      .csv(path))
