@@ -36,9 +36,11 @@ VERSIONS_SCHEMA = StructType(schemas.STAGED_FEED.fields
 
 
 def feed_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """The delivery feed in a landing folder as a stream of staged rows."""
+    """The delivery feed in a landing folder (files at any depth) as a
+    stream of staged rows, ``files_per_batch`` files per micro-batch."""
     raw = (spark.readStream.schema(schemas.ORDER_FEED)
            .option("maxFilesPerTrigger", files_per_batch)
+           .option("recursiveFileLookup", "true")
            .parquet(landing_dir))
     return stage(raw, "order_feed")
 
