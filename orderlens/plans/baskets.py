@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.labels import is_completed
+from orderlens.session import materialise
 
 
 def completed_baskets(orders: DataFrame, order_items: DataFrame) -> DataFrame:
@@ -23,7 +24,12 @@ def completed_baskets(orders: DataFrame, order_items: DataFrame) -> DataFrame:
 
 
 def frequent_itemsets(baskets: DataFrame, min_orders: int) -> tuple[DataFrame, int]:
-    """Itemsets in at least ``min_orders`` baskets, with the basket count N."""
+    """Itemsets in at least ``min_orders`` baskets, with the basket count N.
+
+    The baskets are checkpointed first: FP-growth passes over them twice
+    (item counts, then trees) besides the count of N.
+    """
+    baskets = materialise(baskets)
     n = baskets.count()
     if n == 0:
         spark = baskets.sparkSession

@@ -13,15 +13,16 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from orderlens.functions.dates import as_of_date
 from orderlens.operators.tables import publish_table, publish_tables
 from orderlens.plans import marts, quality, reports
-from orderlens.sources import schemas, validation
-from orderlens.sources.csv import read_csv_export
+from orderlens.plans.audits import clean_rows, quarantined_rows
+from orderlens.sources import generate, schemas, validation
+from orderlens.sources.csv import read_csv_export, write_csv_export
 from orderlens.sources.shop import TABLE_FILES, stage
 
 STAGED_TABLES = ("customers", "products", "orders", "order_items")
@@ -78,8 +79,8 @@ def run_staging_ingest(spark: SparkSession, exports_dir: str, root: str,
     """Load the four exports into ``database``, check them, then report.
 
     1. Every export's columns and types are compared with the declared
-       schemas; a missing file or column, or another type, stops the job
-       before any staging table is replaced.
+       schemas; a missing file, a missing or extra column, or another type
+       stops the job before any staging table is replaced.
     2. Each export is written as a new version of its staging table (rows
        written are counted); only when all four are written are the tables
        switched, so a malformed row in any export replaces nothing.
@@ -213,6 +214,26 @@ def backfill_daily_sales(spark: SparkSession, orders: DataFrame, order_items: Da
     return spark.table(name).where(_in_range("sale_date", start, end))
 
 
+# -------------------------------------------------------------- quarantine
+
+def split_quarantine(spark: SparkSession, tagged: DataFrame, database: str, root: str,
+                     clean_table: str, quarantine_table: str) -> dict[str, int]:
+    """Write the clean rows of a tagged table (without the reason column)
+    and the tagged rows (with their reasons) as two tables, switched
+    together; returns the rows written to each."""
+    return publish_tables(spark, {clean_table: clean_rows(tagged),
+                                  quarantine_table: quarantined_rows(tagged)}, database, root)
+
+
+def publish_merged_orders(spark: SparkSession, merged: DataFrame, database: str, root: str,
+                          table: str = "orders") -> int:
+    """Write the orders merged with the feed as the new staging orders table.
+
+    The merge is deterministic and idempotent, so repeating or resuming it
+    writes the same rows again."""
+    return publish_table(spark, merged, database, table, root)
+
+
 # -------------------------------------------------------------- generation
 
 def run_sample_generation(spark: SparkSession, out_dir: str, n_customers: int = 1000,
@@ -221,8 +242,6 @@ def run_sample_generation(spark: SparkSession, out_dir: str, n_customers: int =
                           ) -> DataFrame:
     """Generate the four sample tables and write each as a CSV export with a
     header below ``out_dir``; returns (table_name, rows) per export."""
-    from orderlens.sources import generate
-
     customers = generate.generate_customers(spark, n_customers, seed, ref_date)
     products = generate.generate_products(spark, n_products, seed, ref_date)
     items = generate.generate_order_items(spark, n_orders, products, n_products, seed)
@@ -238,10 +257,6 @@ def run_sample_generation(spark: SparkSession, out_dir: str, n_customers: int =
 
 
 def _write_csv_counted(df: DataFrame, path: str) -> int:
-    from pyspark.sql import Observation
-
-    from orderlens.sources.csv import write_csv_export
-
     obs = Observation()
     write_csv_export(df.observe(obs, F.count(F.lit(1)).alias("rows")), path)
     return int(obs.get["rows"])

@@ -1,7 +1,8 @@
 """Data-driven customer segments: k-means over recency, frequency and value.
 
-Points are standardised on the executors (one aggregate for means and
-population deviations). Spark ML's k-means (k-means|| seeding, Lloyd
+Points are computed once and checkpointed to the shared checkpoint folder,
+then standardised on the executors (one aggregate for means and population
+deviations). Spark ML's k-means (k-means|| seeding, Lloyd
 iterations) finds the clusters; a few further Lloyd rounds, each one
 distributed aggregate with the k centroids as literals, make sure the result
 is a fixed point: every point sits at a nearest centroid and every centroid
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.plans.marts import CUSTOMER_KEY
+from orderlens.session import materialise
 
 FEATURES = ["days_since_last_order", "total_orders", "total_revenue"]
 
@@ -68,7 +70,7 @@ def rfm_kmeans_segments(customer_mart: DataFrame, k: int = 5, seed: int = 42,
                         max_rounds: int = 50) -> DataFrame:
     """Cluster (0..k-1) and distance to the cluster mean for every customer
     with orders, over standardised recency, frequency and value."""
-    points = standardise(rfm_points(customer_mart))
+    points = materialise(standardise(materialise(rfm_points(customer_mart))))
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(points)
     model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0, featuresCol="features").fit(vectors)
     centers = [[float(x) for x in c] for c in model.clusterCenters()]

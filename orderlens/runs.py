@@ -8,9 +8,11 @@ returns the job's result as a DataFrame; nothing runs until an action.
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlens.operators.tables import publish_table
 from orderlens.plans import (audits, baskets, feed, jobs, marts, models, quality, reports,
@@ -19,6 +21,8 @@ from orderlens.session import scratch_dir
 from orderlens.sources import csv, generate, schemas, validation
 from orderlens.sources.shop import read_shop
 
+log = logging.getLogger(__name__)
+
 
 def customer_metrics(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     s = read_shop(spark, tables_dir)
@@ -150,14 +154,30 @@ def orphan_key_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.orphan_key_report(s.customers, s.products, s.orders, s.order_items)
 
 
-def quarantine_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _quarantine(spark: SparkSession, tagged: DataFrame, name: str, root: str | None,
+                database: str | None) -> DataFrame:
+    """Split tagged rows into a clean staging table and a quarantine table,
+    then return all rows, read back, with their reasons."""
+    root = root or scratch_dir(spark, f"quarantine-{name}")
+    database = database or f"staging_{uuid.uuid4().hex[:8]}"
+    jobs.split_quarantine(spark, tagged, database, root, name, f"{name}_quarantine")
+    clean = spark.table(f"`{database}`.`{name}`").withColumn(
+        "reasons", F.array().cast("array<string>"))
+    return clean.unionByName(spark.table(f"`{database}`.`{name}_quarantine`"))
+
+
+def quarantine_orders(spark: SparkSession, tables_dir: str, root: str | None = None,
+                      database: str | None = None) -> DataFrame:
     s = read_shop(spark, tables_dir)
-    return audits.quarantine_orders(s.orders, s.customers)
+    return _quarantine(spark, audits.quarantine_orders(s.orders, s.customers), "orders",
+                       root, database)
 
 
-def quarantine_order_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+def quarantine_order_items(spark: SparkSession, tables_dir: str, root: str | None = None,
+                           database: str | None = None) -> DataFrame:
     s = read_shop(spark, tables_dir)
-    return audits.quarantine_order_items(s.order_items, s.orders, s.products)
+    return _quarantine(spark, audits.quarantine_order_items(s.order_items, s.orders, s.products),
+                       "order_items", root, database)
 
 
 def dedupe_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -197,9 +217,16 @@ def late_delivery_report(spark: SparkSession, tables_dir: str,
 
 # -------------------------------------------------------------------- feed
 
-def order_feed_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+def order_feed_upsert(spark: SparkSession, tables_dir: str, root: str | None = None,
+                      database: str | None = None) -> DataFrame:
+    """Merge the feed into the orders, publish the result as the new staging
+    orders table and return that table."""
     s = read_shop(spark, tables_dir)
-    return feed.apply_order_feed(s.orders, s.order_feed)
+    root = root or scratch_dir(spark, "feed-merge")
+    database = database or f"staging_{uuid.uuid4().hex[:8]}"
+    jobs.publish_merged_orders(spark, feed.apply_order_feed(s.orders, s.order_feed), database,
+                               root)
+    return spark.table(f"`{database}`.`orders`")
 
 
 def customer_metrics_after_feed(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
@@ -224,7 +251,7 @@ def staging_ingest_job(spark: SparkSession, tables_dir: str, root: str | None =
     try:
         result = jobs.run_staging_ingest(spark, tables_dir, root, database)
     except jobs.GateFailed as failure:
-        print(f"staging gate failed: {failure}")
+        log.warning("staging gate failed: %s", failure)
         result = failure.result
     return result.loaded
 
@@ -241,7 +268,7 @@ def analytics_refresh_job(spark: SparkSession, tables_dir: str, root: str | None
         result = jobs.run_analytics_refresh(spark, s.customers, s.products, s.orders,
                                             s.order_items, root, database, as_of)
     except jobs.GateFailed as failure:
-        print(f"mart gate failed: {failure}")
+        log.warning("mart gate failed: %s", failure)
         result = failure.result
     return result.written
 

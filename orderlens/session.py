@@ -55,6 +55,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def materialise(df):
+    """Write ``df`` to the shared checkpoint folder and continue from there.
+
+    Iterative jobs use it so that each pass reads the written rows instead
+    of recomputing the whole lineage, and so that a lost executor costs a
+    re-read rather than a recomputation from the source tables.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder path below the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"

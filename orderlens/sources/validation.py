@@ -57,8 +57,8 @@ class ExportSchemaError(ValueError):
 
 
 def require_valid(rows: list[tuple]) -> None:
-    """Raise if any declared column is missing or has another type."""
-    bad = [r for r in rows if r[4] in ("missing", "type_mismatch")]
+    """Raise if any column is not ``ok``: missing, extra or of another type."""
+    bad = [r for r in rows if r[4] != "ok"]
     if bad:
         detail = "; ".join(f"{t}.{c}: {s}" for t, c, _, _, s in bad)
         raise ExportSchemaError(f"exports do not match their declared schemas: {detail}")

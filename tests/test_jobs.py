@@ -148,3 +148,40 @@ def test_backfill_replaces_only_the_range(spark, root):
     jobs.backfill_daily_sales(spark, changed, i, p, "bf", f"{root}/wh", "2024-05-02",
                               "2024-05-31")
     assert {r.sale_date.isoformat(): r for r in spark.table("bf.daily_sales").collect()} == after
+
+
+def test_quarantine_split(spark, root):
+    from orderlens.plans import audits
+
+    exports = _exports(spark, f"{root}/exports", orders=[
+        order(1, 1, "2024-05-01 10:00:00", 40.0), order(1, 1, "2024-05-01 10:00:00", 40.0),
+        order(2, 9, None, None, "Completed"), order(3, 2, "2024-05-03 12:00:00", 8.0)])
+    _, _, o, _ = _staged(spark, exports)
+    c = _staged(spark, exports)[0]
+    tagged = audits.quarantine_orders(o, c)
+    counts = jobs.split_quarantine(spark, tagged, "q", f"{root}/wh", "orders", "orders_bad")
+    assert counts == {"orders": 2, "orders_bad": 2}
+    bad = {(r.order_id, tuple(r.reasons)) for r in spark.table("q.orders_bad").collect()}
+    assert bad == {(1, ("repeated",)),
+                   (2, ("bad_status", "null_amount", "null_order_date", "unknown_customer"))}
+    assert "reasons" not in spark.table("q.orders").columns
+
+
+def test_feed_merge_publish_is_idempotent(spark, root):
+    from orderlens.plans import feed
+
+    from tests.builders import table, ts
+
+    _, _, o, _ = _staged(spark, _exports(spark, f"{root}/exports"))
+    versions = table(spark, "order_feed", [
+        (*order(2, 2, "2024-05-02 11:00:00", 8.0, "cancelled"), ts("2024-07-01 10:00:00")),
+        (*order(2, 2, "2024-05-02 11:00:00", 8.0, "shipped"), ts("2024-06-30 10:00:00")),
+        (*order(9, 1, "2024-06-01 10:00:00", 5.0), ts("2024-07-02 10:00:00"))])
+    merged = feed.apply_order_feed(o, versions)
+    jobs.publish_merged_orders(spark, merged, "fm", f"{root}/wh")
+    first = sorted(spark.table("fm.orders").collect())
+    status = {r.order_id: r.status for r in first}
+    assert status == {1: "completed", 2: "cancelled", 3: "pending", 9: "completed"}
+    again = feed.apply_order_feed(spark.table("fm.orders"), versions)
+    jobs.publish_merged_orders(spark, again, "fm", f"{root}/wh")
+    assert sorted(spark.table("fm.orders").collect()) == first
