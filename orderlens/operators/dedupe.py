@@ -26,14 +26,19 @@ def expand_copies(df: DataFrame, copies_col: str, copy_no_col: str = "copy_no",
                   chunk: int = CHUNK) -> DataFrame:
     """Turn each row with ``copies = k`` back into ``k`` rows numbered 1..k.
 
-    Rows are first cut into chunks of at most ``chunk`` copies, the chunks
-    are spread round-robin over the session's shuffle partitions, and each
-    chunk is then expanded where it landed.
+    Rows with at most ``chunk`` copies (nearly all) are expanded where they
+    are. Larger groups are cut into chunks of ``chunk`` copies, the chunks
+    are spread round-robin over the cluster, and each chunk is expanded
+    where it landed; only those few chunk rows are shuffled.
     """
     k = F.col(copies_col)
-    chunks = (df.withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.floor((k - 1) / chunk))))
+    small = (df.where(k <= chunk)
+             .withColumn(copy_no_col, F.explode(F.sequence(F.lit(1).cast("bigint"), k))))
+    chunks = (df.where(k > chunk)
+              .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"),
+                                                         F.floor((k - 1) / chunk))))
               .repartition(df.sparkSession.sparkContext.defaultParallelism))
     start = F.col("_chunk") * chunk + 1
     end = F.least(k, start + chunk - 1)
-    return (chunks.withColumn(copy_no_col, F.explode(F.sequence(start, end)))
-            .drop("_chunk"))
+    big = chunks.withColumn(copy_no_col, F.explode(F.sequence(start, end))).drop("_chunk")
+    return small.unionByName(big)

@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -220,9 +221,16 @@ def split_quarantine(spark: SparkSession, tagged: DataFrame, database: str, root
                      clean_table: str, quarantine_table: str) -> dict[str, int]:
     """Write the clean rows of a tagged table (without the reason column)
     and the tagged rows (with their reasons) as two tables, switched
-    together; returns the rows written to each."""
-    return publish_tables(spark, {clean_table: clean_rows(tagged),
-                                  quarantine_table: quarantined_rows(tagged)}, database, root)
+    together; returns the rows written to each. The tagged rows are kept
+    (memory, spilling to disk) between the two writes rather than computed
+    twice."""
+    tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return publish_tables(spark, {clean_table: clean_rows(tagged),
+                                      quarantine_table: quarantined_rows(tagged)},
+                              database, root)
+    finally:
+        tagged.unpersist()
 
 
 def publish_merged_orders(spark: SparkSession, merged: DataFrame, database: str, root: str,
