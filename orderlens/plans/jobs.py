@@ -249,7 +249,9 @@ def run_sample_generation(spark: SparkSession, out_dir: str, n_customers: int =
                           ref_date=None, column_order: dict[str, list[str]] | None = None
                           ) -> DataFrame:
     """Generate the four sample tables and write each as a CSV export with a
-    header below ``out_dir``; returns (table_name, rows) per export."""
+    header below ``out_dir``, named as the shop's exports (so that
+    ``run_staging_ingest(..., fmt="csv")`` loads them); returns
+    (table_name, rows) per export."""
     customers = generate.generate_customers(spark, n_customers, seed, ref_date)
     products = generate.generate_products(spark, n_products, seed, ref_date)
     items = generate.generate_order_items(spark, n_orders, products, n_products, seed)
@@ -259,7 +261,7 @@ def run_sample_generation(spark: SparkSession, out_dir: str, n_customers: int =
     counts = {}
     for name, df in tables.items():
         cols = (column_order or {}).get(name, df.columns)
-        path = f"{out_dir.rstrip('/')}/{name}"
+        path = export_paths(out_dir, "csv")[name]
         counts[name] = _write_csv_counted(df.select(*cols), path)
     return _counts_frame(spark, "table_name", "rows", counts)
 

@@ -278,3 +278,18 @@ def monthly_sales_summary(orders: DataFrame) -> DataFrame:
                     F.col("total_orders").cast("bigint").alias("total_orders"),
                     "total_revenue", "avg_order_value",
                     F.col("unique_customers").cast("bigint").alias("unique_customers")))
+
+
+# ------------------------------------------------------------------ display
+
+def for_display(df: DataFrame, mart: str) -> DataFrame:
+    """A mart in the order it is shown in: products by revenue and days by
+    date, both descending, customers by id. Stored tables keep no order, so
+    this is applied when presenting, not when saving."""
+    orders = {
+        "product_performance": [F.col("total_revenue").desc_nulls_first(),
+                                F.col("product_id").asc()],
+        "daily_sales": [F.col("sale_date").desc_nulls_first()],
+        "customer_metrics": [F.col("customer_id").asc(), F.col("full_name").asc_nulls_last()],
+    }
+    return df.orderBy(*orders[mart])

@@ -41,14 +41,20 @@ def delivered_schemas(spark: SparkSession, paths: dict[str, str],
                       fmt: str = "parquet") -> dict[str, StructType]:
     """The schemas of the delivered export files (footers or headers only).
 
-    A missing file raises here, before anything is loaded.
+    CSV carries no types: a header column that is declared counts as
+    delivered with its declared type (its values are checked when they are
+    parsed), and any other header column as text. A missing file raises
+    here, before anything is loaded.
     """
     out = {}
     for table, path in paths.items():
-        reader = spark.read.format(fmt)
         if fmt == "csv":
-            reader = reader.options(header="true", inferSchema="true")
-        out[table] = reader.load(path).schema
+            header = spark.read.options(header="true").csv(path).columns
+            declared = {f.name: f for f in schemas.EXPORTS[table].fields}
+            out[table] = StructType([declared.get(c, StructField(c, StringType(), True))
+                                     for c in header])
+        else:
+            out[table] = spark.read.format(fmt).load(path).schema
     return out
 
 

@@ -123,3 +123,15 @@ def test_no_orders(spark):
     kpi = reports.staging_kpis(customers, products, orders).first()
     assert (kpi.total_revenue, kpi.avg_order_value) == (Decimal("0.00"), Decimal("0.00"))
     assert reports.business_kpis(cm).first().avg_order_value is None
+
+
+def test_display_order(spark):
+    products = table(spark, "products", [product(1), product(2), product(3)])
+    orders = table(spark, "orders", [order(1, 1, "2024-01-01 10:00:00", 10.0),
+                                     order(2, 1, "2024-01-03 10:00:00", 10.0)])
+    items = table(spark, "order_items", [item(1, 2, 1, 5.0), item(2, 3, 1, 9.0)])
+    pp = marts.for_display(marts.product_performance(products, items, orders),
+                           "product_performance")
+    assert [r.product_id for r in pp.collect()] == [3, 2, 1]
+    ds = marts.for_display(marts.daily_sales(orders, items, products), "daily_sales")
+    assert [r.sale_date.isoformat() for r in ds.collect()] == ["2024-01-03", "2024-01-01"]

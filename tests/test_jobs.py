@@ -185,3 +185,25 @@ def test_feed_merge_publish_is_idempotent(spark, root):
     again = feed.apply_order_feed(spark.table("fm.orders"), versions)
     jobs.publish_merged_orders(spark, again, "fm", f"{root}/wh")
     assert sorted(spark.table("fm.orders").collect()) == first
+
+
+def test_generated_csv_exports_ingest_and_refresh_twice(spark, root):
+    out = jobs.run_sample_generation(spark, f"{root}/csv", 120, 30, 400, seed=3,
+                                     ref_date="2024-06-30")
+    sizes = dict(out.collect())
+    assert (sizes["customers"], sizes["products"], sizes["orders"]) == (120, 30, 400)
+    assert 400 <= sizes["order_items"] <= 2000
+    for _ in range(2):
+        ingest = jobs.run_staging_ingest(spark, f"{root}/csv", f"{root}/wh", "gen_stg",
+                                         fmt="csv", thresholds=LOW)
+        assert dict(ingest.loaded.collect()) == sizes
+        t = {n: spark.table(f"gen_stg.{n}") for n in jobs.STAGED_TABLES}
+        refresh = jobs.run_analytics_refresh(spark, t["customers"], t["products"], t["orders"],
+                                             t["order_items"], f"{root}/wh", "gen_mart",
+                                             "2024-06-30", MART_LOW)
+        written = dict(refresh.written.collect())
+        assert (written["customer_metrics"], written["product_performance"]) == (120, 30)
+        kpis = refresh.reports["business_kpis"].first()
+        assert kpis.total_customers == 120
+    revenue = spark.table("gen_mart.daily_sales").agg(F.sum("total_revenue")).first()[0]
+    assert revenue == ingest.staging_kpis.first().total_revenue
