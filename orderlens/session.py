@@ -1,9 +1,10 @@
 """Spark session settings and shared scratch storage.
 
 ``configure`` applies the settings every job relies on (adaptive execution
-with partition coalescing and skew-join splitting, UTC session time, no web
-UI) to a builder; ``scratch_dir`` returns a fresh folder below the cluster's
-shared checkpoint directory for jobs that write intermediate tables.
+with partition coalescing and skew-join splitting, UTC session time, a
+RocksDB state store for streams, no web UI) to a builder; ``scratch_dir``
+returns a fresh folder below the cluster's shared checkpoint directory for
+jobs that write intermediate tables.
 """
 
 from __future__ import annotations
@@ -21,6 +22,10 @@ SETTINGS = {
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Streaming state (one row per fed order) lives in RocksDB on local
+    # disk with checkpointed changes, not on the executor heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
