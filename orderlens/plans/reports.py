@@ -150,3 +150,39 @@ def category_margin_summary(product_mart: DataFrame) -> DataFrame:
                     rounded_ratio("pct_sum", "pct_n").alias("avg_margin_pct"),
                     F.coalesce(F.col("loss_revenue"), F.lit(0)).cast(MONEY_SUM)
                     .alias("revenue_at_loss")))
+
+
+def customer_cohort_retention(orders: DataFrame) -> DataFrame:
+    """Monthly cohorts by first order: of the customers whose first order
+    (any status) fell in ``cohort_month``, how many ordered again in each
+    later month.
+
+    Customers are reduced to their distinct active months first (one row
+    per customer and month), so the guest account costs one row per month.
+    """
+    active = (orders.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+              .select("customer_id", F.trunc(F.to_date("order_date"), "month").alias("month"))
+              .distinct())
+    first = active.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    months_since = F.months_between("month", "cohort_month").cast("int")
+    return (active.join(first, "customer_id")
+            .groupBy("cohort_month", months_since.alias("months_since"))
+            .agg(F.count(F.lit(1)).alias("customers"))
+            .join(sizes, "cohort_month")
+            .select("cohort_month", "months_since", "customers", "cohort_size",
+                    (F.col("customers") / F.col("cohort_size")).alias("retention")))
+
+
+def payment_method_mix(orders: DataFrame) -> DataFrame:
+    """Orders, completed orders, completed revenue and completion rate per
+    calendar month and payment method (exact values, NULL a method of its
+    own; orders without a date form a NULL month)."""
+    done = is_completed()
+    return (orders.groupBy(F.trunc(F.to_date("order_date"), "month").alias("month"),
+                           "payment_method")
+            .agg(F.count(F.lit(1)).alias("orders"),
+                 F.count_if(done).alias("completed_orders"),
+                 F.coalesce(F.sum(F.when(done, F.col("total_amount"))), F.lit(0))
+                 .cast(MONEY_SUM).alias("completed_revenue"))
+            .withColumn("completion_rate", F.col("completed_orders") / F.col("orders")))

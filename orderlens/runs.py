@@ -414,3 +414,11 @@ def category_demand_forecast(spark: SparkSession, tables_dir: str,
                              horizon_days: int = 28) -> DataFrame:
     s = read_shop(spark, tables_dir)
     return models.category_demand_forecast(s.orders, s.order_items, s.products, horizon_days)
+
+
+def customer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.customer_cohort_retention(read_shop(spark, tables_dir).orders)
+
+
+def payment_method_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.payment_method_mix(read_shop(spark, tables_dir).orders)
