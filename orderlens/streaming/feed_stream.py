@@ -62,11 +62,10 @@ def read_versions(spark: SparkSession, versions_dir: str) -> DataFrame:
 
 
 def _ensure_versions_table(spark: SparkSession, versions_dir: str) -> None:
-    try:
-        read_versions(spark, versions_dir).limit(1).collect()
-    except Exception:
-        (spark.createDataFrame([], VERSIONS_SCHEMA).write.mode("append")
-         .partitionBy("delivery_date").parquet(versions_dir))
+    """Create the versions folder if absent; appending no rows to an
+    existing table leaves it unchanged."""
+    (spark.createDataFrame([], VERSIONS_SCHEMA).write.mode("append")
+     .partitionBy("delivery_date").parquet(versions_dir))
 
 
 def append_new_versions(batch: DataFrame, versions_dir: str) -> DataFrame:
