@@ -15,7 +15,8 @@
 * ``maintain_daily_sales``: keeps a saved daily sales table current. Each
   batch appends its versions, works out every day it can change (the days
   of the batch's orders in the snapshot, in earlier versions and in the new
-  ones) and replaces just those days, recomputed over the merged orders.
+  ones) and replaces just those days, recomputed over the merged orders of
+  those days only.
 """
 
 from __future__ import annotations
@@ -145,6 +146,27 @@ def status_counts(state: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ daily sales
 
+def _on_days(df: DataFrame, days: DataFrame) -> DataFrame:
+    day = F.to_date(df["order_date"])
+    return df.join(days, day.eqNullSafe(days["sale_date"]), "left_semi")
+
+
+def merged_orders_on_days(snapshot: DataFrame, versions: DataFrame,
+                          days: DataFrame) -> DataFrame:
+    """The merged orders whose current order date falls on one of ``days``.
+
+    An order's current row can only fall on such a day if its snapshot row
+    or one of its versions is dated there, so only those candidate orders
+    (with all their versions) are merged: the work follows the touched
+    days, not the whole history.
+    """
+    snap = _on_days(snapshot, days)
+    candidates = (snap.select("order_id")
+                  .unionByName(_on_days(versions, days).select("order_id")).distinct())
+    merged = apply_order_feed(snap, versions.join(candidates, "order_id", "left_semi"))
+    return _on_days(merged, days)
+
+
 def _days_of(df: DataFrame, ids: DataFrame) -> DataFrame:
     return (df.join(ids, "order_id", "left_semi")
             .select(F.to_date("order_date").alias("sale_date")))
@@ -176,9 +198,7 @@ def maintain_daily_sales(spark: SparkSession, landing_dir: str, snapshot: DataFr
                 .unionByName(batch.select(F.to_date("order_date").alias("sale_date")))
                 .distinct())
         append_new_versions(batch, versions_dir)
-        merged = apply_order_feed(snapshot, versions_table(spark, versions_dir))
-        touched = merged.join(days, F.to_date(merged["order_date"]).eqNullSafe(days["sale_date"]),
-                              "left_semi")
+        touched = merged_orders_on_days(snapshot, versions_table(spark, versions_dir), days)
         fresh = marts.daily_sales(touched, order_items, products)
         saved = spark.table(name)
         kept = saved.join(days, saved["sale_date"].eqNullSafe(days["sale_date"]), "left_anti")
