@@ -6,7 +6,7 @@ rows ever reach the caller. Ratios are rounded half away from zero to cents.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.labels import is_completed, status_label
@@ -186,3 +186,22 @@ def payment_method_mix(orders: DataFrame) -> DataFrame:
                  F.coalesce(F.sum(F.when(done, F.col("total_amount"))), F.lit(0))
                  .cast(MONEY_SUM).alias("completed_revenue"))
             .withColumn("completion_rate", F.col("completed_orders") / F.col("orders")))
+
+
+def repeat_purchase_interval(orders: DataFrame) -> DataFrame:
+    """How many days customers wait between orders: per gap in days, the
+    number of consecutive pairs of distinct order dates of a customer (any
+    status) with that gap, and the customers with such a gap.
+
+    Orders are first reduced to distinct (customer, day) pairs, so the gap
+    window sorts at most one row per customer and day; even the guest
+    account contributes one row per day, not one per order.
+    """
+    days = (orders.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+            .select("customer_id", F.to_date("order_date").alias("day")).distinct())
+    previous = F.lag("day").over(Window.partitionBy("customer_id").orderBy("day"))
+    gaps = (days.withColumn("days_between", F.datediff("day", previous))
+            .where(F.col("days_between").isNotNull()))
+    return (gaps.groupBy("days_between")
+            .agg(F.count(F.lit(1)).alias("gaps"),
+                 F.countDistinct("customer_id").alias("customers")))

@@ -422,3 +422,7 @@ def customer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def payment_method_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.payment_method_mix(read_shop(spark, tables_dir).orders)
+
+
+def repeat_purchase_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.repeat_purchase_interval(read_shop(spark, tables_dir).orders)
