@@ -34,3 +34,26 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     assert "ReadSchema: struct<order_id:bigint,customer_id:bigint,order_date:timestamp_ntz," \
            "total_amount:double,status:string>" in plan
     assert "payment_method" not in plan
+
+
+def _join_inputs_aggregated(plan) -> bool:
+    """Whether one input of the plan's first join is already an aggregate."""
+    node = plan
+    while node is not None and "Join" not in node.nodeName():
+        node = node.children().apply(0) if node.children().size() else None
+    if node is None:
+        return False
+    sides = [node.children().apply(i).toString() for i in range(node.children().size())]
+    return any("HashAggregate" in s for s in sides)
+
+
+@pytest.mark.parametrize("name", ["customer_metrics", "product_performance"])
+def test_hot_keys_are_aggregated_before_joining(spark, sf001, name):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = getattr(runs, name)(spark, sf001)._jdf.queryExecution().executedPlan()
+        assert _join_inputs_aggregated(plan)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
