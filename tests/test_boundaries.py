@@ -135,3 +135,15 @@ def test_display_order(spark):
     assert [r.product_id for r in pp.collect()] == [3, 2, 1]
     ds = marts.for_display(marts.daily_sales(orders, items, products), "daily_sales")
     assert [r.sale_date.isoformat() for r in ds.collect()] == ["2024-01-03", "2024-01-01"]
+
+
+@pytest.mark.parametrize("rows, passes", [(900, False), (901, True)])
+def test_customer_count_threshold(spark, rows, passes):
+    from orderlens.plans import quality
+
+    customers = table(spark, "customers", [customer(i) for i in range(rows)])
+    empty = {t: table(spark, t, []) for t in ("products", "orders", "order_items")}
+    report = {r.check_name: r for r in quality.staging_checks(
+        customers, empty["products"], empty["orders"], empty["order_items"]).collect()}
+    assert report["Customer count"].observed == rows
+    assert report["Customer count"].passed is passes
