@@ -5,6 +5,7 @@ from orderlens.functions.money import (
     MONEY_SUM,
     money,
     rounded_ratio,
+    weighted,
 )
 from orderlens.functions.labels import (
     COMPLETED,
@@ -24,6 +25,7 @@ __all__ = [
     "MONEY_SUM",
     "money",
     "rounded_ratio",
+    "weighted",
     "COMPLETED",
     "CANONICAL_STATUSES",
     "customer_status",

@@ -37,3 +37,15 @@ def rounded_ratio(numerator: Column | str, denominator: Column | str,
     """
     q = F.try_divide(_col(numerator).cast(MONEY_SUM), _col(denominator).cast(_COUNT))
     return F.round(q, scale).cast(MONEY)
+
+
+def weighted(value: Column | str, weight: Column | str) -> Column:
+    """``value * weight`` for a multiplicity ``weight`` (a row standing for
+    that many identical rows).
+
+    Nearly every weight is 1, and multiplying a decimal always takes Spark's
+    arbitrary-precision path; skipping it for weight 1 keeps the following
+    sums on the fast 64-bit path.
+    """
+    v, w = _col(value), _col(weight)
+    return F.when(w == 1, v).otherwise(v * w)

@@ -25,7 +25,7 @@ from orderlens.functions.labels import (
     profit_margin_percentage,
     value_segment,
 )
-from orderlens.functions.money import MONEY, MONEY_SUM, rounded_ratio
+from orderlens.functions.money import MONEY, MONEY_SUM, rounded_ratio, weighted
 from orderlens.functions.text import full_name
 
 CUSTOMER_KEY = ["customer_id", "full_name", "email", "customer_segment", "country",
@@ -123,8 +123,8 @@ def product_sales(order_items: DataFrame, orders: DataFrame,
             .groupBy("product_id")
             .agg(F.countDistinct("order_id").alias("n_orders"),
                  F.sum(F.col("quantity") * w).alias("units"),
-                 F.sum(F.col("total_amount") * w).alias("revenue"),
-                 F.sum(F.col("unit_price") * w).alias("price_sum"),
+                 F.sum(weighted("total_amount", w)).alias("revenue"),
+                 F.sum(weighted("unit_price", w)).alias("price_sum"),
                  F.sum(F.when(F.col("unit_price").isNotNull(), w)).alias("price_n")))
 
 
@@ -210,14 +210,14 @@ def category_day_sales(orders: DataFrame, order_items: DataFrame,
                                              "total_amount"), "order_id")
                    .groupBy("sale_date", "product_id")
                    .agg(F.sum(F.col("quantity") * k).alias("units"),
-                        F.sum(F.col("total_amount") * k).alias("revenue"),
+                        F.sum(weighted("total_amount", k)).alias("revenue"),
                         F.sum(k).alias("lines")))
     m = F.col("m")
     catalog = products.groupBy("product_id", "category").agg(F.count(F.lit(1)).alias("m"))
     return (per_product.join(catalog, "product_id")
             .groupBy("sale_date", "category")
             .agg(F.sum(F.col("units") * m).alias("units"),
-                 F.sum(F.col("revenue") * m).alias("revenue"),
+                 F.sum(weighted("revenue", m)).alias("revenue"),
                  F.sum(F.col("lines") * m).alias("lines")))
 
 

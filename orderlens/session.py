@@ -39,9 +39,12 @@ def configure(builder: SparkSession.Builder,
 
 
 def local_session(cores: int = 8, app_name: str = "orderlens",
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """A single-machine session for development and tests."""
-    builder = SparkSession.builder.master(f"local[{cores}]").appName(app_name)
+                  shuffle_partitions: int | None = None,
+                  memory: str = "8g") -> SparkSession:
+    """A single-machine session for development and tests. In local mode
+    every task runs in the driver's JVM, so ``memory`` is its heap."""
+    builder = (SparkSession.builder.master(f"local[{cores}]").appName(app_name)
+               .config("spark.driver.memory", memory))
     return configure(builder, shuffle_partitions or cores).getOrCreate()
 
 
