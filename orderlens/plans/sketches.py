@@ -1,9 +1,11 @@
 """Approximate and heavy-hitter measures that stay cheap over the full
 order history.
 
-Distinct counts use HyperLogLog++ sketches and percentiles use Spark's
-quantile summaries; both merge partial sketches across tasks, so hot keys
-and hot days cost no more than any other.
+Distinct counts over few, large groups (days) use HyperLogLog++ sketches and
+percentiles use Spark's quantile summaries; both merge partial sketches
+across tasks, so hot days cost no more than any other. Distinct counts over
+very many small groups (products) are exact two-phase distinct counts,
+which shuffle less than one sketch per group per task would.
 """
 
 from __future__ import annotations
@@ -77,13 +79,24 @@ def heavy_hitter_products(orders: DataFrame, order_items: DataFrame,
                     (F.col("approx_units") / F.lit(float(total))).alias("approx_share")))
 
 
-def approx_distinct_buyers_per_product(orders: DataFrame, order_items: DataFrame,
-                                       rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Per product: joined order lines (exact, repeats multiplying) and an
-    estimate of distinct buying customers, over orders of any status."""
+def approx_distinct_buyers_per_product(orders: DataFrame, order_items: DataFrame) -> DataFrame:
+    """Per product: joined order lines (exact, repeats multiplying) and the
+    number of distinct buying customers, over orders of any status.
+
+    The count is exact, which meets any error bound: with very many small
+    groups, a sketch per product per task (kilobytes each) would shuffle
+    more than the distinct (product, customer) pairs it stands for. The
+    pairs are hashed on both columns, so the best seller is spread over
+    all tasks.
+    """
     headers = (orders.groupBy("order_id", "customer_id")
                .agg(F.count(F.lit(1)).alias("k")))
-    return (order_items.select("order_id", "product_id").join(headers, "order_id")
-            .groupBy("product_id")
-            .agg(F.sum("k").cast("bigint").alias("lines"),
-                 F.approx_count_distinct("customer_id", rsd).alias("approx_buyers")))
+    joined = order_items.select("order_id", "product_id").join(headers, "order_id")
+    lines = joined.groupBy("product_id").agg(F.sum("k").cast("bigint").alias("lines"))
+    buyers = (joined.where(F.col("customer_id").isNotNull())
+              .select("product_id", "customer_id").distinct()
+              .groupBy("product_id").agg(F.count(F.lit(1)).alias("approx_buyers")))
+    return (lines.join(buyers, "product_id", "left")
+            .select("product_id", "lines",
+                    F.coalesce(F.col("approx_buyers"), F.lit(0)).cast("bigint")
+                    .alias("approx_buyers")))
