@@ -4,7 +4,8 @@
     python -m orderlens customer_metrics /data/shop --output /data/out/cm
     python -m orderlens daily_sales /data/shop --show 20
 
-With ``--output`` the result is written as Parquet (replacing the folder);
+With ``--output`` the result is written as Parquet to a new folder (an
+existing one is an error);
 otherwise ``--show`` rows are printed. Any extra ``--param name=value`` is
 passed to the job (for example ``--param as_of=2026-07-01``).
 """
@@ -47,7 +48,7 @@ def main(argv: list[str] | None = None) -> None:
             params[key] = float(params[key])
     df = getattr(runs, args.job)(spark, args.tables_dir, **params)
     if args.output:
-        df.write.mode("overwrite").parquet(args.output)
+        df.write.mode("errorifexists").parquet(args.output)
     else:
         df.show(args.show, truncate=False)
 

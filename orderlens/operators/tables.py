@@ -3,7 +3,7 @@
 Every write goes to a new versioned folder; only after it succeeded is the
 catalog table pointed at it (``ALTER TABLE ... SET LOCATION``), so readers
 see either the previous complete version or the new one. Rows written are
-counted by an observation on the write itself, without a second scan.
+counted from the written files' footers.
 Earlier versions are left in place for readers still using them; expiring
 them is a retention decision outside these jobs.
 """
@@ -13,8 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 
 def new_run_id() -> str:
@@ -23,13 +22,17 @@ def new_run_id() -> str:
 
 def write_counted(df: DataFrame, path: str, fmt: str = "parquet",
                   partition_by: list[str] | None = None) -> int:
-    """Write ``df`` to a new folder and return the number of rows written."""
-    obs = Observation()
-    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+    """Write ``df`` to a new folder and return the number of rows written.
+
+    The count is read back from what was written: for Parquet that touches
+    only the file footers, so it costs no second pass over the data, and it
+    counts what readers will see.
+    """
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.format(fmt).save(path)
-    return int(obs.get["rows"])
+    return df.sparkSession.read.format(fmt).load(path).count()
 
 
 def ensure_database(spark: SparkSession, database: str, root: str) -> None:

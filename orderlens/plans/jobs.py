@@ -14,7 +14,7 @@ import datetime as dt
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -267,6 +267,7 @@ def run_sample_generation(spark: SparkSession, out_dir: str, n_customers: int =
 
 
 def _write_csv_counted(df: DataFrame, path: str) -> int:
-    obs = Observation()
-    write_csv_export(df.observe(obs, F.count(F.lit(1)).alias("rows")), path)
-    return int(obs.get["rows"])
+    """Write a CSV export and count its rows as read back with a header."""
+    write_csv_export(df, path)
+    return df.sparkSession.read.options(header="true", multiLine="true", escape='"').csv(
+        path).count()

@@ -9,9 +9,9 @@
 * ``maintain_latest_state``: the current version and the number of versions
   of every fed order, kept by Spark's state store (one state row per order,
   a ``max_by`` and the set of its delivery times). Each batch's updated rows
-  are written to a folder named after the batch id, so a replayed batch
-  overwrites its own output; the current state is the row of each order
-  from its latest batch.
+  are written to a folder named after the batch id (a replayed batch adds
+  an identical copy under a new attempt); the current state is the row of
+  each order from its latest batch.
 * ``maintain_daily_sales``: keeps a saved daily sales table current. Each
   batch appends its versions, works out every day it can change (the days
   of the batch's orders in the snapshot, in earlier versions and in the new
@@ -21,6 +21,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
@@ -120,10 +122,14 @@ def maintain_latest_state(spark: SparkSession, landing_dir: str, state_dir: str,
                           checkpoint_dir: str, files_per_batch: int = 1,
                           available_now: bool = True):
     """Keep the current state of every fed order; each batch's updated rows
-    land in ``state_dir/batch_id=N`` (overwritten if the batch replays)."""
+    land in ``state_dir/batch_id=N/attempt=…``. A replayed batch writes the
+    same rows again under a new attempt, which the reader treats as copies,
+    so nothing written earlier is ever replaced or removed."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{state_dir}/batch_id={batch_id}")
+        attempt = uuid.uuid4().hex[:12]
+        batch.write.mode("errorifexists").parquet(
+            f"{state_dir}/batch_id={batch_id}/attempt={attempt}")
 
     writer = (latest_state_updates(feed_stream(spark, landing_dir, files_per_batch))
               .writeStream.outputMode("update").foreachBatch(write_batch))
@@ -131,8 +137,9 @@ def maintain_latest_state(spark: SparkSession, landing_dir: str, state_dir: str,
 
 
 def current_state(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Each order's row from the latest batch that updated it."""
-    log = spark.read.parquet(state_dir)
+    """Each order's row from the latest batch that updated it (attempts of
+    one batch hold identical rows)."""
+    log = spark.read.parquet(state_dir).drop("attempt")
     latest = latest_per_key(log, "order_id", "batch_id")
     return latest.drop("batch_id")
 
