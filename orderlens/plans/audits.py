@@ -237,3 +237,40 @@ def late_delivery_report(feed: DataFrame, late_after: str = "3 days") -> DataFra
             .select("delivery_date", "versions", "late_versions",
                     F.col("max_delay_hours").cast("bigint").alias("max_delay_hours"),
                     "out_of_order"))
+
+
+def order_status_transitions(feed: DataFrame) -> DataFrame:
+    """How orders move between statuses: per (from_status, to_status), the
+    number of consecutive delivered versions of an order with that change
+    (statuses compared exactly, NULL a status of its own) and the orders
+    making it. Versions repeating the previous status are not transitions.
+
+    The predecessor of each version is found in two levels, per hour of
+    delivery: within the (order, hour) bucket by a window, and for a
+    bucket's first version from the order's latest earlier bucket, a window
+    over at most one row per order and hour. No task sorts all versions of
+    one order, however many it has.
+    """
+    v = (feed_versions(feed)
+         .select("order_id", "delivered_at", "status",
+                 F.date_trunc("hour", "delivered_at").alias("_hour")))
+    in_bucket = Window.partitionBy("order_id", "_hour").orderBy("delivered_at")
+    ranked = (v.withColumn("_prev", F.lag("status").over(in_bucket))
+              .withColumn("_pos", F.row_number().over(in_bucket)))
+    bucket_last = (v.groupBy("order_id", "_hour")
+                   .agg(F.max_by("status", "delivered_at").alias("_last")))
+    per_order = Window.partitionBy("order_id").orderBy("_hour")
+    carried = bucket_last.select(
+        "order_id", "_hour",
+        F.lag("_last").over(per_order).alias("_carried"),
+        F.lag("_hour").over(per_order).alias("_prev_hour"))
+    steps = (ranked.join(carried, ["order_id", "_hour"])
+             .where((F.col("_pos") > 1) | F.col("_prev_hour").isNotNull())
+             .select("order_id",
+                     F.when(F.col("_pos") > 1, F.col("_prev")).otherwise(F.col("_carried"))
+                     .alias("from_status"),
+                     F.col("status").alias("to_status"))
+             .where(~F.col("from_status").eqNullSafe(F.col("to_status"))))
+    return (steps.groupBy("from_status", "to_status")
+            .agg(F.count(F.lit(1)).alias("transitions"),
+                 F.countDistinct("order_id").alias("orders")))

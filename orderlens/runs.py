@@ -426,3 +426,7 @@ def payment_method_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repeat_purchase_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.repeat_purchase_interval(read_shop(spark, tables_dir).orders)
+
+
+def order_status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.order_status_transitions(read_shop(spark, tables_dir).order_feed)

@@ -147,3 +147,33 @@ def test_customer_count_threshold(spark, rows, passes):
         customers, empty["products"], empty["orders"], empty["order_items"]).collect()}
     assert report["Customer count"].observed == rows
     assert report["Customer count"].passed is passes
+
+
+def test_status_transitions_within_and_across_hours(spark):
+    import collections
+
+    from orderlens.plans import audits
+    from tests.builders import ts
+
+    def v(oid, status, when):
+        return (oid, 1, ts("2024-05-01 10:00:00"), 10.0, status, "paypal", 0.0, ts(when))
+
+    # Made-up delivery log: order 1 changes three times within one hour and
+    # once across hours; order 2 repeats a status, goes through NULL, and is
+    # re-delivered once; order 3 has a single version.
+    rows = [v(1, "pending", "2024-07-01 10:05:00"), v(1, "shipped", "2024-07-01 10:20:00"),
+            v(1, "completed", "2024-07-01 10:40:00"), v(1, "cancelled", "2024-07-01 13:00:00"),
+            v(2, "pending", "2024-07-01 09:00:00"), v(2, "pending", "2024-07-02 09:00:00"),
+            v(2, None, "2024-07-03 09:00:00"), v(2, "completed", "2024-07-03 09:30:00"),
+            v(2, "completed", "2024-07-03 09:30:00"), v(3, "pending", "2024-07-01 08:00:00")]
+    got = {(r.from_status, r.to_status): (r.transitions, r.orders) for r in
+           audits.order_status_transitions(table(spark, "order_feed", rows)).collect()}
+    per_order = collections.defaultdict(dict)
+    for r in rows:
+        per_order[r[0]][r[7]] = r[4]
+    want = collections.Counter()
+    for versions in per_order.values():
+        seq = [versions[k] for k in sorted(versions)]
+        want.update((a, b) for a, b in zip(seq, seq[1:]) if a != b)
+    assert {k: n for k, (n, _) in got.items()} == dict(want)
+    assert got[("pending", "shipped")] == (1, 1)
