@@ -62,6 +62,12 @@ def _window_outcome(orders: DataFrame, start: dt.date, end: dt.date) -> DataFram
                  .cast("double").alias("revenue_after")))
 
 
+def _unscored(orders: DataFrame, end: dt.date, *outputs) -> DataFrame:
+    """The scoring rows with NULL predictions, when there is no history
+    before the training cutoff to learn from."""
+    return history_features(orders, end).select("customer_id", *HISTORY_FEATURES, *outputs)
+
+
 def _assembler() -> list:
     return [VectorAssembler(inputCols=HISTORY_FEATURES, outputCol="raw", handleInvalid="keep"),
             StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)]
@@ -77,6 +83,8 @@ def churn_propensity(orders: DataFrame, as_of=None, horizon_days: int = 90) -> D
     train = (history_features(orders, cutoff)
              .join(_window_outcome(orders, cutoff, end), "customer_id", "left")
              .withColumn("label", F.when(F.col("orders_after").isNull(), 1.0).otherwise(0.0)))
+    if train.isEmpty():
+        return _unscored(orders, end, F.lit(None).cast("double").alias("churn_probability"))
     model = Pipeline(stages=_assembler() + [
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50,
                            regParam=0.01)]).fit(train)
@@ -94,6 +102,9 @@ def customer_value_forecast(orders: DataFrame, as_of=None, horizon_days: int = 9
     train = (history_features(orders, cutoff)
              .join(_window_outcome(orders, cutoff, end), "customer_id", "left")
              .withColumn("label", F.coalesce(F.col("revenue_after"), F.lit(0.0))))
+    if train.isEmpty():
+        return _unscored(orders, end, F.lit(None).cast("double").alias("predicted_revenue"),
+                         F.lit(horizon_days).alias("horizon_days"))
     model = Pipeline(stages=_assembler() + [
         LinearRegression(featuresCol="features", labelCol="label", regParam=0.1)]).fit(train)
     scored = model.transform(history_features(orders, end))

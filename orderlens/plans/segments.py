@@ -71,6 +71,9 @@ def rfm_kmeans_segments(customer_mart: DataFrame, k: int = 5, seed: int = 42,
     """Cluster (0..k-1) and distance to the cluster mean for every customer
     with orders, over standardised recency, frequency and value."""
     points = materialise(standardise(materialise(rfm_points(customer_mart))))
+    if points.isEmpty():
+        return points.select("customer_id", F.lit(None).cast("int").alias("cluster"),
+                             F.lit(None).cast("double").alias("distance"))
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(points)
     model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0, featuresCol="features").fit(vectors)
     centers = [[float(x) for x in c] for c in model.clusterCenters()]

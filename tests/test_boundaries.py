@@ -177,3 +177,17 @@ def test_status_transitions_within_and_across_hours(spark):
         want.update((a, b) for a, b in zip(seq, seq[1:]) if a != b)
     assert {k: n for k, (n, _) in got.items()} == dict(want)
     assert got[("pending", "shipped")] == (1, 1)
+
+
+def test_models_and_segments_on_empty_history(spark):
+    from orderlens.plans import models, segments
+
+    customers = table(spark, "customers", [customer(1)])
+    orders = table(spark, "orders", [])
+    cm = marts.customer_metrics(customers, orders, "2024-06-30")
+    assert segments.rfm_kmeans_segments(cm).count() == 0
+    assert models.churn_propensity(orders, "2024-06-30").count() == 0
+    assert models.customer_value_forecast(orders, "2024-06-30").count() == 0
+    recent = table(spark, "orders", [order(1, 1, "2024-06-01 10:00:00", 10.0)])
+    scored = models.churn_propensity(recent, "2024-06-30").collect()
+    assert len(scored) == 1 and scored[0].churn_probability is None
