@@ -16,3 +16,15 @@ def top_k_ranked(df: DataFrame, order: list[Column], k: int,
     """
     top = df.orderBy(*order).limit(k)
     return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
+
+
+def sorted_small(df: DataFrame, order: list[Column]) -> DataFrame:
+    """``df`` ordered by ``order``, for results known to be small (a report
+    over a handful of groups).
+
+    The rows are gathered into one partition and sorted there, which spares
+    the sampling job a global sort runs to choose its range boundaries. Only
+    the final, already aggregated rows are gathered; the shuffle before them
+    keeps its parallelism.
+    """
+    return df.coalesce(1).sortWithinPartitions(*order)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.labels import is_completed, status_label
 from orderlens.functions.money import MONEY, MONEY_SUM, rounded_ratio
 from orderlens.operators.counts import from_table, tagged_union
-from orderlens.operators.ranking import top_k_ranked
+from orderlens.operators.ranking import sorted_small, top_k_ranked
 
 
 def staging_kpis(customers: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def order_status_breakdown(orders: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("count"),
                  F.sum("total_amount").cast(MONEY_SUM).alias("revenue"))
             .select("status", status_label("status").alias("status_label"), "count", "revenue")
-            .orderBy(F.col("count").desc(), F.col("status").asc_nulls_last()))
+            .transform(sorted_small, [F.col("count").desc(), F.col("status").asc_nulls_last()]))
 
 
 def customer_tier_summary(customer_mart: DataFrame) -> DataFrame:
@@ -53,7 +53,8 @@ def customer_tier_summary(customer_mart: DataFrame) -> DataFrame:
             .select("customer_tier", "customers",
                     rounded_ratio("revenue", "customers").alias("avg_revenue"),
                     F.col("revenue").cast(MONEY_SUM).alias("total_revenue"))
-            .orderBy(F.col("total_revenue").desc(), F.col("customer_tier").asc()))
+            .transform(sorted_small, [F.col("total_revenue").desc(),
+                                      F.col("customer_tier").asc()]))
 
 
 def customer_status_summary(customer_mart: DataFrame) -> DataFrame:
@@ -63,7 +64,8 @@ def customer_status_summary(customer_mart: DataFrame) -> DataFrame:
                  F.sum("total_revenue").alias("revenue"))
             .select("customer_status", "customers",
                     rounded_ratio("revenue", "customers").alias("avg_revenue"))
-            .orderBy(F.col("customers").desc(), F.col("customer_status").asc()))
+            .transform(sorted_small, [F.col("customers").desc(),
+                                      F.col("customer_status").asc()]))
 
 
 def business_kpis(customer_mart: DataFrame) -> DataFrame:
