@@ -158,6 +158,16 @@ def _on_days(df: DataFrame, days: DataFrame) -> DataFrame:
     return df.join(days, day.eqNullSafe(days["sale_date"]), "left_semi")
 
 
+def _within(df: DataFrame, first, last, with_null: bool) -> DataFrame:
+    """A plain range test on ``order_date`` that the Parquet scan can use to
+    skip row groups; the exact day test follows it."""
+    if first is None:
+        return df.where(F.col("order_date").isNull()) if with_null else df.limit(0)
+    cond = ((F.col("order_date") >= F.lit(first).cast("timestamp_ntz"))
+            & (F.col("order_date") < F.date_add(F.lit(last), 1).cast("timestamp_ntz")))
+    return df.where(cond | F.col("order_date").isNull() if with_null else cond)
+
+
 def merged_orders_on_days(snapshot: DataFrame, versions: DataFrame,
                           days: DataFrame) -> DataFrame:
     """The merged orders whose current order date falls on one of ``days``.
@@ -165,11 +175,16 @@ def merged_orders_on_days(snapshot: DataFrame, versions: DataFrame,
     An order's current row can only fall on such a day if its snapshot row
     or one of its versions is dated there, so only those candidate orders
     (with all their versions) are merged: the work follows the touched
-    days, not the whole history.
+    days, not the whole history. The days' range (one small aggregate) is
+    also applied as a plain predicate so the scans can skip row groups.
     """
-    snap = _on_days(snapshot, days)
+    span = days.agg(F.min("sale_date"), F.max("sale_date"),
+                    F.max(F.col("sale_date").isNull().cast("int"))).first()
+    first, last, with_null = span[0], span[1], bool(span[2])
+    snap = _on_days(_within(snapshot, first, last, with_null), days)
+    dated = _on_days(_within(versions, first, last, with_null), days)
     candidates = (snap.select("order_id")
-                  .unionByName(_on_days(versions, days).select("order_id")).distinct())
+                  .unionByName(dated.select("order_id")).distinct())
     merged = apply_order_feed(snap, versions.join(candidates, "order_id", "left_semi"))
     return _on_days(merged, days)
 
