@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from orderlens.plans import feed, marts
 from orderlens.streaming import feed_stream as fs
 
-from tests.builders import EXPORT, item, order, product, table, ts
+from tests.builders import EXPORT, d, item, order, product, table, ts
 
 
 def _v(oid, cid, placed, amount, status, delivered):
@@ -109,3 +109,31 @@ def test_live_daily_sales_equals_batch(spark, folders):
     assert sorted(got.collect(), key=key) == sorted(expected.collect(), key=key)
     days = {r.sale_date.isoformat() if r.sale_date else None for r in got.collect()}
     assert "2024-05-01" not in days and "2024-03-01" in days and None in days
+
+
+def test_candidate_merge_equals_full_merge(spark):
+    import random
+
+    from orderlens.streaming.feed_stream import merged_orders_on_days
+
+    rng = random.Random(11)
+    dates = ["2024-05-01", "2024-05-02", "2024-05-03", "2024-05-04", None]
+    for _ in range(6):
+        snap_rows = [order(i, 1, f"{rng.choice(dates[:4])} 10:00:00"
+                           if rng.random() > 0.15 else None, 5.0,
+                           rng.choice(["completed", "pending"])) for i in range(1, 9)]
+        feed_rows = [(*order(rng.randint(1, 11), 1,
+                             f"{rng.choice(dates[:4])} 11:00:00" if rng.random() > 0.15 else None,
+                             7.0, rng.choice(["completed", "cancelled"])),
+                      ts(f"2024-07-0{rng.randint(1, 9)} 0{rng.randint(0, 9)}:00:00"))
+                     for _ in range(10)]
+        feed_rows = list({(r[0], r[7]): r for r in feed_rows}.values())
+        chosen = rng.sample(dates, rng.randint(0, len(dates)))
+        days = spark.createDataFrame([(d(x) if x else None,) for x in chosen], "sale_date date")
+        snapshot = table(spark, "orders", snap_rows)
+        versions = table(spark, "order_feed", feed_rows)
+        full = feed.apply_order_feed(snapshot, versions)
+        want = full.join(days, F.to_date(full["order_date"]).eqNullSafe(days["sale_date"]),
+                         "left_semi")
+        got = merged_orders_on_days(snapshot, versions, days)
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
