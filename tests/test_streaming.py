@@ -137,3 +137,25 @@ def test_candidate_merge_equals_full_merge(spark):
                          "left_semi")
         got = merged_orders_on_days(snapshot, versions, days)
         assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
+def test_feed_merge_is_idempotent_and_order_free(spark):
+    import random
+
+    rng = random.Random(5)
+    snapshot = table(spark, "orders", [order(i, 1, "2024-05-01 10:00:00", 5.0, "pending")
+                                       for i in (1, 2, 3, 3)])
+    rows = [(*order(rng.randint(1, 5), 1, "2024-05-02 10:00:00", float(k), "completed"),
+             ts(f"2024-07-0{rng.randint(1, 9)} 10:00:00")) for k in range(12)]
+    rows = list({(r[0], r[7]): r for r in rows}.values())
+    once = feed.apply_order_feed(snapshot, table(spark, "order_feed", rows))
+    expected = sorted(map(str, once.collect()))
+    twice = feed.apply_order_feed(once, table(spark, "order_feed", rows))
+    assert sorted(map(str, twice.collect())) == expected
+    shuffled = rows[:]
+    rng.shuffle(shuffled)
+    half = len(shuffled) // 2
+    stepwise = feed.apply_order_feed(
+        feed.apply_order_feed(snapshot, table(spark, "order_feed", shuffled[half:])),
+        table(spark, "order_feed", shuffled[:half]))
+    assert sorted(map(str, stepwise.collect())) == expected
