@@ -1,5 +1,6 @@
 """Small shop tables built inside tests, typed as the exports deliver them
-and then staged (money rounded to decimal cents)."""
+and then staged (money rounded to decimal cents). All names, emails and
+amounts the tests pass in are made up for the tests."""
 
 from __future__ import annotations
 

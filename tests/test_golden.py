@@ -1,4 +1,4 @@
-"""Hand-worked expected rows for a six-customer shop, as_of 2024-06-30.
+"""Hand-worked expected rows for a made-up six-customer shop, as_of 2024-06-30.
 
 The inputs exercise exact half cents, inclusive thresholds, NULL names and
 emails, customers without orders or with only cancelled orders, an order

@@ -17,6 +17,7 @@ MART_LOW = {"min_customers": 1, "min_products": 1}
 
 
 def _exports(spark, folder, customers=None, orders=None):
+    # Made-up exports for the tests.
     rows = {
         "customers": customers or [customer(1, "Ada", "Lane", "a@example.com"),
                                    customer(2, "Bo", "Reed", "b@example.com")],
