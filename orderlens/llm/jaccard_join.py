@@ -141,15 +141,17 @@ def shared_counts(sets: list[np.ndarray], width: int = 4096) -> np.ndarray:
     return total
 
 
-def similar_pairs(paths: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+def similar_pairs(paths: DataFrame, copies: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """Compare the documents of each bucket: ``row``, ``links``, and ``to``, the
     smallest row that links lead to.
 
-    A pair counts in the first of the buckets that it shares.
+    A pair counts in the first of the buckets that it shares. The token sets
+    are by far the largest input, so the small sides are joined first, and the
+    sets are merged in the same way at every size.
     """
     of_row = paths.groupBy("row").agg(F.array_sort(F.collect_list("path")).alias("paths"))
     n_blocks = blocks(F.col("n"), BLOCK)
-    tasks = (paths.join(of_row, "row").join(sets, "row")
+    tasks = (paths.join(of_row, "row").join(copies, "row").join(sets.hint("merge"), "row")
              .withColumn("block", block_of(F.col("row"), n_blocks))
              .withColumn("other", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
              .select("path", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
@@ -202,5 +204,5 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     sets = shingle_sets(docs, runs + LEVELS * SPREAD, id_col, text)
     reps = stored(distinct_members(sets.select("row", "id", "key")).select("row", "copies"), "distinct")
     paths = stored(chosen_paths(sets.select("row", "samples").join(reps.select("row"), "row", "left_semi"), runs), "buckets")
-    found = stored(similar_pairs(paths, sets.select("row", "tokens").join(reps, "row"), threshold), "links")
+    found = stored(similar_pairs(paths, reps, sets.select("row", "tokens"), threshold), "links")
     return classes(sets.select("row", "id", "key"), found, id_col)
