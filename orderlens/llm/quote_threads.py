@@ -45,9 +45,10 @@ def _key(texts: Column) -> Column:
 def parse_messages(messages: DataFrame, id_col: str, text: str, author: str) -> DataFrame:
     """One row per distinct message, with the hashes that link it.
 
-    ``whole`` stands for the message with all its quotes, ``answers`` for what
-    the quotes must have been as a message; ``own`` and ``passage`` for the
-    message without quotes and the first level of quotes alone.
+    ``whole`` stands for the message with all its quotes. ``start`` is its own
+    text with the passage that it quotes first, and ``answers`` the same two of
+    the message that it answers, as its quotes show them; deeper quotes may have
+    been trimmed. ``own`` and ``passage`` are the first of each alone.
     """
     parsed = (messages.select(F.col(id_col).alias("id"), F.col(author).alias("author"),
                               _lines(F.coalesce(F.col(text), F.lit(""))).alias("lines"))
@@ -56,56 +57,55 @@ def parse_messages(messages: DataFrame, id_col: str, text: str, author: str) ->
     quotes = F.size("levels") > 1
     return (parsed.select(
         "id", "author", F.trim(F.regexp_replace(body, r"^\s+|\s+$", "")).alias("text"), _key(F.col("levels")).alias("whole"),
-        F.when(quotes, _key(F.slice("levels", F.lit(2), F.size("levels")))).alias("answers"),
+        _key(F.slice("levels", 1, 2)).alias("start"), F.when(quotes, _key(F.slice("levels", 2, 2))).alias("answers"),
         F.md5(F.get("levels", F.lit(0))).alias("own"), F.when(quotes, F.md5(F.get("levels", F.lit(1)))).alias("passage"))
         .groupBy("whole").agg(F.min("id").alias("id"), F.count("*").alias("copies"),
-                              F.min_by(F.struct("author", "text", "answers", "own", "passage"), "id").alias("m"))
-        .select("id", "copies", "whole", "m.*"))
+                              F.min_by(F.struct("author", "text", "start", "answers", "own", "passage"), "id").alias("m"))
+        .select("id", "copies", "m.*"))
 
 
 def link_replies(parsed: DataFrame) -> DataFrame:
-    """Each message's ``parent``: the message that its quotes reproduce in full,
-    or else the oldest one with the passage that it quotes first. An original
-    must have a smaller id than the reply; otherwise ``parent`` is null."""
-    wholes = parsed.select(F.col("whole").alias("answers"), F.col("id").alias("full"))
-    owns = parsed.where("text != ''").groupBy(F.col("own").alias("passage")).agg(F.min("id").alias("part"))
+    """Each message's ``parent``: the oldest message with the text and quote that
+    it answers, or else with the passage alone. An original must have a smaller
+    id than the reply; otherwise ``parent`` is null."""
+    texts = parsed.where("text != ''")
+    starts = texts.groupBy(F.col("start").alias("answers")).agg(F.min("id").alias("exact"))
+    owns = texts.groupBy(F.col("own").alias("passage")).agg(F.min("id").alias("part"))
     older = lambda c: F.when(F.col(c) < F.col("id"), F.col(c))
-    return (parsed.join(wholes, "answers", "left").join(owns, "passage", "left")
-            .select("id", "copies", "author", "text", F.coalesce(older("full"), older("part")).alias("parent")))
+    return (parsed.join(starts, "answers", "left").join(owns, "passage", "left")
+            .select("id", "copies", "author", "text", F.coalesce(older("exact"), older("part")).alias("parent")))
 
 
-def ancestors(links: DataFrame) -> DataFrame:
-    """``id`` and ``path``: the ids from a conversation's first message to it.
+def first_messages(links: DataFrame) -> DataFrame:
+    """``id``, ``first`` (the message that its conversation began with) and
+    ``hops`` (how many replies lie between).
 
-    Every pass joins each path to that of its first message, which doubles the
-    lengths, until all begin at a message without a parent.
+    Every pass doubles the distance looked back, and messages that have reached
+    the first one drop out.
     """
-    paths = stored(links.select("id", "parent", F.array("id").alias("path")), "paths")
-    while not paths.where("parent IS NOT NULL").isEmpty():
-        up = paths.select(F.col("id").alias("parent"), F.col("parent").alias("next"), F.col("path").alias("before"))
-        paths = stored(paths.join(up, "parent", "left").select(
-            "id", F.col("next").alias("parent"),
-            F.when(F.col("before").isNull(), F.col("path")).otherwise(F.concat("before", "path")).alias("path")), "paths")
-    return paths.select("id", "path")
+    state = stored(links.select("id", F.coalesce("parent", "id").alias("first"),
+                                F.col("parent").isNotNull().cast("long").alias("hops"),
+                                F.col("parent").isNull().alias("done")), "threads")
+    while not state.where("NOT done").isEmpty():
+        known = state.select(F.col("id").alias("first"), F.col("first").alias("next"), F.col("hops").alias("more"),
+                             F.col("done").alias("ends"))
+        moved = state.where("NOT done").join(known, "first").select(
+            "id", F.col("next").alias("first"), (F.col("hops") + F.col("more")).alias("hops"), F.col("ends").alias("done"))
+        state = stored(state.where("done").unionByName(moved), "threads")
+    return state.drop("done")
 
 
 def build_conversations(messages: DataFrame, id_col: str = "message_id", text: str = "text",
                         author: str = "author") -> DataFrame:
-    """One row per conversation, that is for every message that nobody answers.
+    """The messages without quotes, placed in their conversations.
 
-    Columns: ``conversation_id`` (the id of that last message), ``first_id``,
-    ``n_turns``, ``copies`` (of the last message) and ``turns``: author and text
-    without quotes, in reply order. Ids must rise with time. Messages that are
-    equal with all their quotes are one, under the smallest id. Null texts
+    Columns: ``conversation_id`` (the id of the first message), ``turn`` (from 1,
+    in reply order), ``message_id``, ``parent_id`` (tells branches apart),
+    ``copies``, ``author`` and ``text``. Ids must rise with time. Messages that
+    are equal with all their quotes are one, under the smallest id. Null texts
     count as empty; a message whose original is missing starts a conversation.
     """
     linked = stored(link_replies(stored(parse_messages(messages, id_col, text, author), "messages")), "replies")
-    answered = linked.select(F.col("parent").alias("id")).where("id IS NOT NULL").distinct()
-    ends = ancestors(linked.select("id", "parent")).join(answered, "id", "left_anti")
-    turns = (ends.select(F.col("id").alias("conversation_id"), F.posexplode("path").alias("place", "id"))
-             .join(linked.select("id", "copies", "author", "text"), "id"))
-    return (turns.groupBy("conversation_id")
-            .agg(F.min_by("id", "place").alias("first_id"), F.count("*").alias("n_turns"),
-                 F.max_by("copies", "place").alias("copies"),
-                 F.array_sort(F.collect_list(F.struct("place", "author", "text"))).alias("turns"))
-            .withColumn("turns", F.transform("turns", lambda t: F.struct(t["author"].alias("author"), t["text"].alias("text")))))
+    return linked.join(first_messages(linked.select("id", "parent")), "id").select(
+        F.col("first").alias("conversation_id"), (F.col("hops") + 1).alias("turn"), F.col("id").alias("message_id"),
+        F.col("parent").alias("parent_id"), "copies", "author", "text")

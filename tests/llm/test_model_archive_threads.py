@@ -87,6 +87,18 @@ def test_conversations_follow_the_quotes(spark):
             (5, "bot", quoted(a, "Buy some.")), (6, "user", "unrelated"), (7, "user", None), (8, "user", a),
             (9, "bot", f"Too late\n> {d.upper()}"), (10, "bot", "lost\n> nobody wrote this"), (11, "user", quoted("ok", "ok"))]
     df = spark.createDataFrame([(*r, 1) for r in rows], "message_id long, author string, text string, copies int")
-    got = {r.conversation_id: [t.text for t in r.turns] for r in quote_threads.build_conversations(df).collect()}
-    assert got == {5: [a, "Buy some."], 6: ["unrelated"], 7: [""], 9: [a, b, c, d, "Too late"], 10: ["lost"], 11: ["ok"]}
+    got = {r.message_id: (r.conversation_id, r.turn, r.parent_id, r.copies, r.text)
+           for r in quote_threads.build_conversations(df).collect()}
+    assert got == {
+        1: (1, 1, None, 2, a), 2: (1, 2, 1, 1, b), 3: (1, 3, 2, 1, c), 4: (1, 4, 3, 1, d), 5: (1, 2, 1, 1, "Buy some."),
+        6: (6, 1, None, 1, "unrelated"), 7: (7, 1, None, 1, ""), 9: (1, 5, 4, 1, "Too late"),
+        10: (10, 1, None, 1, "lost"), 11: (11, 1, None, 1, "ok")}
     assert quote_threads.build_conversations(df.where("false")).count() == 0
+
+
+def test_long_threads_with_trimmed_quotes(spark):
+    turns = [f"turn number {i}" for i in range(70)]
+    df = spark.createDataFrame([(i, "a", quoted(*turns[max(0, i - 2):i + 1])) for i in range(70)],
+                               "message_id long, author string, text string")
+    got = {r.message_id: (r.conversation_id, r.turn, r.text) for r in quote_threads.build_conversations(df).collect()}
+    assert got == {i: (0, i + 1, turns[i]) for i in range(70)}
