@@ -1,7 +1,9 @@
 """A quality classifier over hashed word and character n-gram vectors.
 
-Each word and each run of 3 to 5 characters within a word has a learned
-vector, found by hash. A document is the average of its vectors, and a softmax
+Each word, each pair of neighbouring words and each run of 3 to 5 characters
+within a word has a learned vector, found by hash. Pairs are hashed by the
+difference of their words, so that all immediate repetitions share one vector,
+whatever the word. A document is the average of its vectors, and a softmax
 layer gives the probability of good quality. Training is stochastic gradient
 descent in numpy over a bounded sample of labelled documents; scoring runs in
 parallel over whole texts.
@@ -32,7 +34,9 @@ def features(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The buckets of all features of all texts, and the text of each."""
     codes, text_starts = th.characters(texts)
     words, places = th.word_hashes(codes)
-    hashes, at = [words], [places]
+    inside = np.flatnonzero(np.diff(np.searchsorted(text_starts, places, side="right")) == 0)
+    pairs = th.mix(words[inside + 1] - words[inside] + np.uint64(11)) if len(inside) else words[:0]
+    hashes, at = [words, pairs], [places, places[inside]]
     space = th.is_space(codes)
     mixed = th.mix(codes + np.uint64(7))
     gram, clear = mixed.copy(), ~space

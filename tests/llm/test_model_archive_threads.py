@@ -34,6 +34,16 @@ def test_held_out_documents_are_told_apart(labelled):
     assert out[900] == out[901] == out[902] == 0 and out[903] > 0.5
 
 
+def test_repetition_is_learned_for_words_never_seen(spark):
+    rnd = random.Random(8)
+    word = lambda: "".join(rnd.choice("abcdefghijklmnop") for _ in range(6))
+    rows = [(i, " ".join(word() for _ in range(40)) if i % 2 else " ".join([word()] * 20 + [word()] * 20), i % 2) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    out = quality_model.score(docs, quality_model.fit(docs.drop("quality"), docs.where("doc_id < 250").drop("text")))
+    unseen = out.where("doc_id >= 250").collect()
+    assert sum((r.score >= 0.5) == r.quality for r in unseen) >= 0.95 * len(unseen)
+
+
 def test_without_labels_nothing_is_told(labelled):
     docs, labels = labelled
     model = quality_model.fit(docs, labels.where("quality = 1"))
