@@ -7,7 +7,8 @@
 With ``--output`` the result is written as Parquet to a new folder (an
 existing one is an error);
 otherwise ``--show`` rows are printed. Any extra ``--param name=value`` is
-passed to the job (for example ``--param as_of=2026-07-01``).
+passed to the job (for example ``--param as_of=2026-07-01``). A job whose checks
+fail reports them all and then exits with an error.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import argparse
 import inspect
 
 from orderlens import runs
+from orderlens.plans.quality import enforce
 
 
 def available() -> list[str]:
@@ -51,6 +53,8 @@ def main(argv: list[str] | None = None) -> None:
         df.write.mode("errorifexists").parquet(args.output)
     else:
         df.show(args.show, truncate=False)
+    if "passed" in df.columns:
+        enforce(df)
 
 
 if __name__ == "__main__":

@@ -26,19 +26,14 @@ def expand_copies(df: DataFrame, copies_col: str, copy_no_col: str = "copy_no",
                   chunk: int = CHUNK) -> DataFrame:
     """Turn each row with ``copies = k`` back into ``k`` rows numbered 1..k.
 
-    Rows with at most ``chunk`` copies (nearly all) are expanded where they
-    are. Larger groups are cut into chunks of ``chunk`` copies, the chunks
-    are spread round-robin over the cluster, and each chunk is expanded
-    where it landed; only those few chunk rows are shuffled.
+    Every group is cut into chunks of at most ``chunk`` copies; the chunks are
+    dealt out evenly before they are expanded, so that the copies of a huge
+    group are made by many tasks.
     """
     k = F.col(copies_col)
-    small = (df.where(k <= chunk)
-             .withColumn(copy_no_col, F.explode(F.sequence(F.lit(1).cast("bigint"), k))))
-    chunks = (df.where(k > chunk)
-              .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"),
-                                                         F.floor((k - 1) / chunk))))
-              .repartition(df.sparkSession.sparkContext.defaultParallelism))
+    last = F.floor((k - 1) / chunk).cast("bigint")
+    chunks = (df.where(k > 0).withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), last)))
+              .repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
     start = F.col("_chunk") * chunk + 1
     end = F.least(k, start + chunk - 1)
-    big = chunks.withColumn(copy_no_col, F.explode(F.sequence(start, end))).drop("_chunk")
-    return small.unionByName(big)
+    return chunks.withColumn(copy_no_col, F.explode(F.sequence(start, end))).drop("_chunk")

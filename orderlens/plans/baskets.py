@@ -1,14 +1,13 @@
 """Products bought together: frequent pairs and association rules.
 
-Baskets are the distinct products of each completed order. Frequent
-itemsets are mined with Spark's distributed FP-growth, which counts items
-first, keeps only frequent ones and grows conditional trees per item
-partition, so no basket is ever expanded into all of its pairs.
+Baskets are the distinct products of each completed order. Products are
+counted first and only frequent ones are paired, order by order, so the pairs
+of an order grow with the square of its frequent products and no larger
+itemsets are built.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,55 +15,42 @@ from orderlens.functions.labels import is_completed
 from orderlens.session import materialise
 
 
-def completed_baskets(orders: DataFrame, order_items: DataFrame) -> DataFrame:
-    """One row per completed order with the set of its product ids."""
+def basket_items(orders: DataFrame, order_items: DataFrame) -> DataFrame:
+    """One row per completed order and product in it."""
     done = orders.where(is_completed()).select("order_id")
     return (order_items.join(done, "order_id", "left_semi")
-            .groupBy("order_id").agg(F.array_sort(F.collect_set("product_id")).alias("items")))
+            .select("order_id", F.col("product_id").alias("item")).distinct())
 
 
-def frequent_itemsets(baskets: DataFrame, min_orders: int) -> tuple[DataFrame, int]:
-    """Itemsets in at least ``min_orders`` baskets, with the basket count N.
-
-    The baskets are checkpointed first: FP-growth passes over them twice
-    (item counts, then trees) besides the count of N.
-    """
-    baskets = materialise(baskets)
-    n = baskets.count()
-    if n == 0:
-        spark = baskets.sparkSession
-        return spark.createDataFrame([], "items array<bigint>, freq bigint"), 0
-    # FP-growth keeps itemsets with freq >= ceil(minSupport * N); half an
-    # order below the threshold keeps exactly min_orders after rounding.
-    model = FPGrowth(itemsCol="items", minSupport=max(min_orders - 0.5, 0.5) / n,
-                     minConfidence=0.0).fit(baskets)
-    return model.freqItemsets.where(F.col("freq") >= min_orders), n
+def frequent_items_and_pairs(items: DataFrame, min_orders: int) -> tuple[DataFrame, DataFrame, int]:
+    """Products and pairs of products in at least ``min_orders`` baskets, and
+    the number of baskets."""
+    items = materialise(items)
+    n = items.select("order_id").distinct().count()
+    frequent = (items.groupBy("item").agg(F.count("*").alias("item_orders"))
+                .where(F.col("item_orders") >= min_orders))
+    kept = items.join(frequent, "item", "left_semi")
+    pairs = (kept.withColumnRenamed("item", "product_a")
+             .join(kept.withColumnRenamed("item", "product_b"), "order_id")
+             .where("product_a < product_b")
+             .groupBy("product_a", "product_b").agg(F.count("*").alias("orders"))
+             .where(F.col("orders") >= min_orders)
+             .withColumn("support", F.col("orders") / F.lit(float(max(n, 1)))))
+    return frequent, pairs, n
 
 
 def frequent_product_pairs(orders: DataFrame, order_items: DataFrame,
                            min_orders: int = 20) -> DataFrame:
     """Pairs product_a < product_b in at least ``min_orders`` completed
     baskets, with their basket count and support."""
-    itemsets, n = frequent_itemsets(completed_baskets(orders, order_items), min_orders)
-    return _pairs(itemsets, n)
-
-
-def _pairs(itemsets: DataFrame, n: int) -> DataFrame:
-    return (itemsets.where(F.size("items") == 2)
-            .select(F.array_min("items").alias("product_a"),
-                    F.array_max("items").alias("product_b"),
-                    F.col("freq").alias("orders"),
-                    (F.col("freq") / F.lit(float(max(n, 1)))).alias("support")))
+    return frequent_items_and_pairs(basket_items(orders, order_items), min_orders)[1]
 
 
 def association_rules(orders: DataFrame, order_items: DataFrame, min_orders: int = 20,
                       min_confidence: float = 0.1) -> DataFrame:
     """Rules antecedent -> consequent from frequent pairs, both directions,
     with confidence and lift, keeping confidence >= ``min_confidence``."""
-    itemsets, n = frequent_itemsets(completed_baskets(orders, order_items), min_orders)
-    pairs = _pairs(itemsets, n)
-    singles = itemsets.where(F.size("items") == 1).select(
-        F.col("items")[0].alias("item"), F.col("freq").alias("item_orders"))
+    singles, pairs, n = frequent_items_and_pairs(basket_items(orders, order_items), min_orders)
     both_ways = (pairs.select(F.col("product_a").alias("antecedent"),
                               F.col("product_b").alias("consequent"), "orders")
                  .unionByName(pairs.select(F.col("product_b").alias("antecedent"),

@@ -11,6 +11,7 @@ rows, so a restart after a failure at any step converges.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -26,6 +27,8 @@ from orderlens.sources import generate, schemas, validation
 from orderlens.sources.csv import read_csv_export, write_csv_export
 from orderlens.sources.shop import TABLE_FILES, stage
 
+log = logging.getLogger(__name__)
+
 STAGED_TABLES = ("customers", "products", "orders", "order_items")
 MARTS = ("customer_metrics", "product_performance", "daily_sales")
 
@@ -105,6 +108,8 @@ def run_staging_ingest(spark: SparkSession, exports_dir: str, root: str,
         result.checks = quality.enforce(check_report)
     except quality.QualityGateError as e:
         result.checks = [tuple(r) for r in check_report.collect()]
+        for name, observed, expected, passed in result.checks:
+            log.warning("%s: %s (expected %s) %s", name, observed, expected, "passed" if passed else "FAILED")
         raise GateFailed(e.failed, result) from None
     result.staging_kpis = reports.staging_kpis(tables["customers"], tables["products"],
                                                tables["orders"])
@@ -161,6 +166,8 @@ def run_analytics_refresh(spark: SparkSession, customers: DataFrame, products: D
         result.checks = quality.enforce(check_report)
     except quality.QualityGateError as e:
         result.checks = [tuple(r) for r in check_report.collect()]
+        for name, observed, expected, passed in result.checks:
+            log.warning("%s: %s (expected %s) %s", name, observed, expected, "passed" if passed else "FAILED")
         raise GateFailed(e.failed, result) from None
     cm, pp = saved["customer_metrics"], saved["product_performance"]
     result.reports = {

@@ -14,9 +14,8 @@ from importlib import resources
 
 
 # Marts whose SQL other statements use as a named subquery, written
-# ``{customer_metrics}`` and so on in their text.
-_MARTS = ("customer_metrics", "product_performance", "product_performance_completed",
-          "daily_sales", "order_feed_upsert")
+# ``{daily_sales}`` and so on in their text.
+_MARTS = ("daily_sales", "order_feed_upsert")
 
 
 def reference_sql(name: str) -> str:

@@ -8,21 +8,18 @@ returns the job's result as a DataFrame; nothing runs until an action.
 
 from __future__ import annotations
 
-import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.operators.tables import publish_table
+from orderlens.operators.tables import publish_table, publish_tables
 from orderlens.plans import (audits, baskets, feed, jobs, marts, models, quality, reports,
                              segments, sketches)
 from orderlens.session import scratch_dir
 from orderlens.sources import csv, generate, schemas, validation
 from orderlens.sources.shop import read_shop
 
-log = logging.getLogger(__name__)
-
 
 def customer_metrics(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     s = read_shop(spark, tables_dir)
@@ -241,35 +238,46 @@ def product_performance_after_feed(spark: SparkSession, tables_dir: str) -> Data
 
 # -------------------------------------------------------------------- jobs
 
+def _warehouse(spark: SparkSession) -> str:
+    return spark.conf.get("spark.sql.warehouse.dir")
+
+
 def staging_ingest_job(spark: SparkSession, tables_dir: str, root: str | None = None,
-                       database: str | None = None) -> DataFrame:
-    """Run the ingest job into a fresh staging database and return the rows
-    loaded per table; a failed gate is reported (its checks are printed)
-    and the loaded counts are still returned."""
-    root = root or scratch_dir(spark, "ingest")
-    database = database or f"staging_{uuid.uuid4().hex[:8]}"
-    try:
-        result = jobs.run_staging_ingest(spark, tables_dir, root, database)
-    except jobs.GateFailed as failure:
-        log.warning("staging gate failed: %s", failure)
-        result = failure.result
+                       database: str = "staging", fmt: str = "parquet") -> DataFrame:
+    """Load the exports (``fmt`` parquet or csv) into the staging tables and
+    return the rows loaded per table.
+
+    A failed check fails the job, after all checks were reported. Otherwise
+    the tables ``staging_kpis`` and ``order_status_breakdown`` are written too.
+    """
+    root = root or _warehouse(spark)
+    result = jobs.run_staging_ingest(spark, tables_dir, root, database, fmt)
+    publish_tables(spark, {"staging_kpis": result.staging_kpis,
+                           "order_status_breakdown": result.order_status_breakdown}, database, root)
     return result.loaded
 
 
 def analytics_refresh_job(spark: SparkSession, tables_dir: str, root: str | None = None,
-                          database: str | None = None, as_of=None) -> DataFrame:
-    """Run the refresh job over the given tables into a fresh analytics
-    database and return the rows written per mart (a failed gate is
-    reported and the counts still returned)."""
-    s = read_shop(spark, tables_dir)
-    root = root or scratch_dir(spark, "refresh")
-    database = database or f"analytics_{uuid.uuid4().hex[:8]}"
+                          database: str = "analytics", as_of=None,
+                          staging: str | None = None) -> DataFrame:
+    """Rebuild the marts from the exports, or from the tables of the database
+    ``staging`` where one is named, and return the rows written per mart.
+
+    ``mart_row_counts`` is written in any case. A failed check then fails the
+    job; otherwise the summary reports are written as tables too.
+    """
+    root = root or _warehouse(spark)
+    if staging:
+        tables = [spark.table(f"`{staging}`.`{t}`") for t in jobs.STAGED_TABLES]
+    else:
+        s = read_shop(spark, tables_dir)
+        tables = [s.customers, s.products, s.orders, s.order_items]
     try:
-        result = jobs.run_analytics_refresh(spark, s.customers, s.products, s.orders,
-                                            s.order_items, root, database, as_of)
+        result = jobs.run_analytics_refresh(spark, *tables, root, database, as_of)
     except jobs.GateFailed as failure:
-        log.warning("mart gate failed: %s", failure)
-        result = failure.result
+        publish_tables(spark, {"mart_row_counts": failure.result.mart_row_counts}, database, root)
+        raise
+    publish_tables(spark, {"mart_row_counts": result.mart_row_counts, **result.reports}, database, root)
     return result.written
 
 

@@ -9,6 +9,7 @@ jobs that write intermediate tables.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -51,12 +52,15 @@ def local_session(cores: int = 8, app_name: str = "orderlens",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session names none (a development machine), a private folder
-    is created and registered so that later calls agree.
+    When a local session names none (a development machine), a private folder
+    is created and registered so that later calls agree. On a cluster the
+    machines would not see each other's files, so there it must be set.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
     if not root:
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="orderlens-"))
         root = spark.sparkContext.getCheckpointDir()

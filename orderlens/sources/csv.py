@@ -1,6 +1,7 @@
 """CSV exports: loading them into typed tables and writing them.
 
-Loading binds columns by header name, never by position, and casts each
+Loading binds columns by header name, never by position: a file whose header
+differs from that of the export's other files stops the load. It casts each
 declared column from text with ANSI casts, so a malformed timestamp or a
 non-numeric amount is an error rather than a NULL. Only an empty field is
 NULL; text such as ``NA`` (Namibia's country code) is kept unless listed in
@@ -19,7 +20,9 @@ from pyspark.sql.types import StructType, TimestampNTZType, TimestampType
 # into NULL, so quoted empty fields are read as a marker text that no export
 # contains and mapped back to "" afterwards.
 _EMPTY_MARK = "\u0000"
-_READ_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "mode": "FAILFAST",
+_READ_OPTIONS = {"header": "true", "escape": '"', "mode": "FAILFAST",
+                 # Check every file's header, not only the first one's.
+                 "enforceSchema": "false",
                  "emptyValue": _EMPTY_MARK,
                  "inferSchema": "false", "ignoreLeadingWhiteSpace": "false",
                  "ignoreTrailingWhiteSpace": "false", "encoding": "UTF-8"}
@@ -30,9 +33,13 @@ class MissingColumnsError(ValueError):
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: StructType,
-                    null_values: tuple[str, ...] = ()) -> DataFrame:
-    """Read a CSV export with a header into ``schema``'s columns and types."""
-    raw = spark.read.options(**_READ_OPTIONS).csv(path)
+                    null_values: tuple[str, ...] = (), line_breaks: bool = True) -> DataFrame:
+    """Read a CSV export with a header into ``schema``'s columns and types.
+
+    Pass ``line_breaks=False`` when no field holds a line break: large files
+    are then read in parallel splits instead of one task each.
+    """
+    raw = spark.read.options(**_READ_OPTIONS, multiLine=line_breaks).csv(path)
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
         raise MissingColumnsError(f"{path}: missing column(s) {', '.join(missing)}")

@@ -6,6 +6,7 @@ import tempfile
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql.types import LongType, StructField, StructType
 
 from orderlens.sources import schemas
 from orderlens.sources.csv import MissingColumnsError, read_csv_export, write_csv_export
@@ -78,3 +79,14 @@ def test_customer_round_trip(spark):
     write_csv_export(df, path)
     back = read_csv_export(spark, path, schemas.CUSTOMERS)
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_files_with_differing_headers_do_not_load(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("order_id,customer_id,status\n1,2,paid\n")
+    wanted = StructType([StructField("order_id", LongType()), StructField("customer_id", LongType())])
+    assert read_csv_export(spark, str(tmp_path), wanted).collect() == [(1, 2)]
+    (tmp_path / "b.csv").write_text("customer_id,order_id,status\n88,3,paid\n")
+    with pytest.raises(Exception, match="(?i)header"):
+        read_csv_export(spark, str(tmp_path), wanted).collect()
+    with pytest.raises(Exception, match="(?i)header"):
+        read_csv_export(spark, str(tmp_path), wanted, line_breaks=False).collect()

@@ -7,11 +7,12 @@ an order, an unknown product and an unknown customer, and a tie for the
 day's best category.
 """
 
+import datetime as dt
 from decimal import Decimal
 
 import pytest
 
-from orderlens.plans import marts, quality, reports
+from orderlens.plans import audits, feed, marts, quality, reports
 
 from tests.builders import customer, d, item, order, product, table
 
@@ -162,3 +163,35 @@ def test_quality_checks(shop):
     with pytest.raises(quality.QualityGateError) as err:
         quality.enforce(quality.staging_checks(customers, products, orders, items))
     assert len(err.value.failed) == 6
+
+
+def test_rankings_and_breakdowns(shop, spark):
+    customers, products, orders, items = shop
+    cm = marts.customer_metrics(customers, orders, "2024-05-31")
+    pp = marts.product_performance(products, items, orders)
+    top = reports.top_customers_by_revenue(cm, 2).collect()
+    assert [(r.customer_id, r.total_revenue) for r in top] == [(4, money("1000.01")), (3, money("1000.00"))]
+    top = reports.top_products_by_revenue(pp, 2).collect()
+    assert [(r.product_id, r.total_revenue) for r in top] == [(12, money("470.00")), (10, money("400.00"))]
+    country, = reports.customer_country_summary(cm).collect()
+    assert (country.country, country.customers, country.paying_customers) == ("NL", 6, 4)
+    assert money("2520.04") in tuple(country)
+    matrix = reports.segment_value_matrix(cm).collect()
+    assert sum(r.customers for r in matrix) == 6
+    margins = {r.category: r for r in reports.category_margin_summary(pp).collect()}
+    assert set(margins) == {"Home", "Books", "Sports", "Beauty", "Electronics"}
+    assert money("40.00") in tuple(margins["Home"]) and money("-19.88") in tuple(margins["Books"])
+    late = table(spark, "customers", [customer(3, reg="2024-01-03"), customer(2, reg="2024-04-01")])
+    early = audits.orders_before_registration(marts.customer_metrics(late, orders, "2024-05-31")).collect()
+    assert [r.customer_id for r in early] == [3]
+
+
+def test_marts_after_the_feed(shop, spark):
+    customers, products, orders, items = shop
+    when = dt.datetime(2024, 6, 1)
+    fed = table(spark, "order_feed", [(*order(101, 1, "2024-04-01 08:00:00", 50.00, "completed"), when),
+                                      (*order(104, 3, "2024-01-02 00:00:00", 1000.00, "cancelled"), when)])
+    cm = {r.customer_id: r.total_revenue for r in feed.customer_metrics_after_feed(customers, orders, fed, "2024-06-01").collect()}
+    assert cm == {1: money("550.00"), 2: money("20.03"), 3: 0, 4: money("1000.01"), 5: 0, 6: 0}
+    pp = {r.product_id: r.total_quantity_sold for r in feed.product_performance_after_feed(products, items, orders, fed).collect()}
+    assert pp == {10: 4, 11: 2, 12: 10, 13: 0, 14: 0}
