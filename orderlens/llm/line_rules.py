@@ -110,8 +110,8 @@ def apply_rules(docs: DataFrame, id_col: str = "doc_id", text: str = "text", hos
 
     Added columns, which replace input columns of these names: the counts of
     ``measure`` over the whole original text, ``words_left`` after removal,
-    and ``kept``: false if ``base_failed`` or fewer than ``MIN_WORDS`` words
-    are left. Null texts count as empty and stay null; rows that share an id
+    and ``kept``: false if ``base_failed``, or if fewer than ``MIN_WORDS`` words
+    and less than half of the text are left. Null texts count as empty and stay null; rows that share an id
     are judged each by its own text.
     """
     found = boilerplate(docs, id_col, text, host, **limits)
@@ -129,5 +129,6 @@ def apply_rules(docs: DataFrame, id_col: str = "doc_id", text: str = "text", hos
              else F.col(f"`{c}`") for c in without(docs, *ADDED).columns]
     return (measured.withColumn("words_left", F.when(F.col("_gone").isNull(), F.col("n_words"))
                                 .otherwise(left).cast("long"))
-            .withColumn("kept", ~F.col("base_failed") & (F.col("words_left") >= MIN_WORDS))
+            .withColumn("kept", ~F.col("base_failed") & (
+                (F.col("words_left") >= MIN_WORDS) | (2 * F.col("words_left") >= F.col("n_words"))))
             .select(*names, *ADDED))
