@@ -102,9 +102,13 @@ def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     """The mix itself, with the columns of ``docs``: a row for each time that a
     document is taken; the one taken in part is cut after its last word."""
     text = settings.get("text", "text")
-    mixed = mix(docs, **settings).where("taken > 0")
+    used = [settings.get("id_col", "doc_id"), text, settings.get("source", "source")]
+    # The original row travels as one column, so that none of its names can clash.
+    whole = docs.select(*used, F.struct("*").alias("_document"))
+    mixed = mix(whole, **settings).where("taken > 0").select("_document", "taken", "size")
     left = F.col("taken") - F.col("_pass") * F.col("size")
     passes = F.sequence(F.lit(0), (F.ceil(F.col("taken") / F.col("size")) - 1).cast("int"))
-    cut = F.when(left < F.col("size"), first_words(F.col(text), left)).otherwise(F.col(text))
-    return (mixed.withColumn("_pass", F.explode(passes)).withColumn(text, cut)
-            .select(*[F.col(f"`{c}`") for c in docs.columns if c.lower() not in ADDED]))
+    full = F.col("_document")[text]
+    cut = F.when(left < F.col("size"), first_words(full, left)).otherwise(full)
+    return (mixed.withColumn("_pass", F.explode(passes))
+            .select(F.col("_document").withField(text, cut).alias("_document")).select("_document.*"))
