@@ -11,9 +11,9 @@ to the cent by the cast to ``decimal(18,2)``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampNTZType, TimestampType
+from pyspark.sql.types import StringType, StructField, StructType
 
 # Only an unquoted empty field is NULL; a quoted empty field ("") is an
 # empty string. Spark reads both as the empty string and then turns that
@@ -54,18 +54,29 @@ def read_csv_export(spark: SparkSession, path: str, schema: StructType,
 
 
 def write_csv_export(df: DataFrame, path: str) -> None:
-    """Write ``df`` as one CSV export folder with a header.
+    """Write ``df`` as one CSV export folder, each file with a header.
 
-    Fields holding the separator, quotes or line breaks are quoted with
-    doubled quotes, white space is kept as is, NULL is an unquoted empty
-    field while an empty string is written as ``""``, dates are ISO text and
-    timestamps keep their microseconds. (Quoting every field would write
-    NULL as ``""`` as well and lose the difference.)
+    Every text is quoted, with doubled quotes, so commas, line breaks and outer
+    spaces survive; NULL is an unquoted empty field, which keeps it apart from
+    the empty text ``""``. Dates are ISO text and timestamps keep their
+    microseconds. A file holding only the header is added, so that an export
+    without rows has one too.
+
+    Spark's CSV writer can only quote all fields, NULL included, or as few as
+    possible; the lines are therefore built here and written as text.
     """
-    cols = [F.col(f.name).cast("string").alias(f.name)
-            if isinstance(f.dataType, (TimestampType, TimestampNTZType)) else F.col(f.name)
-            for f in df.schema.fields]
-    (df.select(*cols).write.mode("errorifexists")
-     .options(header="true", escape='"', ignoreLeadingWhiteSpace="false",
-              ignoreTrailingWhiteSpace="false", encoding="UTF-8")
-     .csv(path))
+    def field(f: StructField) -> Column:
+        text = F.col(f"`{f.name}`").cast("string")
+        return F.coalesce(_quoted(text) if isinstance(f.dataType, StringType) else text, F.lit(""))
+
+    header = ",".join(df.columns)
+    line = F.concat_ws(",", *[field(f) for f in df.schema.fields])
+    # The lower 33 bits of the id count the rows of a task, and a task writes one file.
+    starts_file = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0
+    lines = df.select(F.when(starts_file, F.concat(F.lit(header + "\n"), line)).otherwise(line).alias("value"))
+    lines.write.mode("errorifexists").option("maxRecordsPerFile", 0).text(path)
+    df.sparkSession.range(1, numPartitions=1).select(F.lit(header).alias("value")).write.mode("append").text(path)
+
+
+def _quoted(text: Column) -> Column:
+    return F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))

@@ -1,6 +1,7 @@
 """CSV exports: quoting, float noise, timestamps, NULLs, header binding,
 failures on malformed input, and a lossless customer round trip."""
 
+import glob
 import os
 import tempfile
 
@@ -79,6 +80,15 @@ def test_customer_round_trip(spark):
     write_csv_export(df, path)
     back = read_csv_export(spark, path, schemas.CUSTOMERS)
     assert sorted(back.collect()) == sorted(df.collect())
+    text = "".join(open(f, encoding="utf-8").read() for f in glob.glob(f"{path}/part-*"))
+    assert '1," Zoë ","O""Neil, Jr","z@example.com",2024-01-01,"NA","C",30,"Basic"\n' in text
+    assert '2,"Line\nbreak","",,2024-01-01,,"Łódź",30,"Basic"\n' in text
+
+
+def test_export_without_rows_has_a_header(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="run-"), "customers")
+    write_csv_export(table(spark, "customers", []), path)
+    assert read_csv_export(spark, path, schemas.CUSTOMERS).count() == 0
 
 
 def test_files_with_differing_headers_do_not_load(spark, tmp_path):
