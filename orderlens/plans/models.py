@@ -3,7 +3,11 @@
 Each model is trained on features as they stood at a cutoff one horizon
 before ``as_of`` and the outcome observed over the following horizon, then
 scores every customer with the features as of ``as_of``. ``as_of`` defaults
-to the day after the latest order, the end of the known history.
+to the day after the latest order that isn't dated in the future, the end of
+the known history.
+
+Customers without an order by then have no features. They get the mean outcome
+of the customers who had none at the cutoff (NULL if there were none).
 """
 
 from __future__ import annotations
@@ -15,7 +19,7 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.ml import Pipeline
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.labels import is_completed
@@ -26,8 +30,9 @@ HISTORY_FEATURES = ["recency_days", "frequency", "monetary", "tenure_days",
 
 
 def history_end(orders: DataFrame) -> dt.date:
-    """The day after the latest order date (one scalar aggregate)."""
-    last = orders.agg(F.max(F.to_date("order_date"))).first()[0]
+    """The day after the latest order date up to today (one scalar aggregate)."""
+    day = F.to_date("order_date")
+    last = orders.agg(F.max(F.when(day <= F.current_date(), day))).first()[0]
     return (last or dt.date.today()) + dt.timedelta(days=1)
 
 
@@ -62,10 +67,20 @@ def _window_outcome(orders: DataFrame, start: dt.date, end: dt.date) -> DataFram
                  .cast("double").alias("revenue_after")))
 
 
-def _unscored(orders: DataFrame, end: dt.date, *outputs) -> DataFrame:
-    """The scoring rows with NULL predictions, when there is no history
-    before the training cutoff to learn from."""
-    return history_features(orders, end).select("customer_id", *HISTORY_FEATURES, *outputs)
+def _scores_of_customers(customers: DataFrame, orders: DataFrame, train: DataFrame, scored: DataFrame | None,
+                         cutoff: dt.date, end: dt.date, outcome: Column, output: str) -> DataFrame:
+    """One row per customer id: features and the score ``output`` from
+    ``scored``, or the mean ``outcome`` of earlier newcomers where it has none."""
+    ids = customers.select("customer_id").where("customer_id IS NOT NULL").distinct()
+    usual = (ids.join(train, "customer_id", "left_anti")
+             .join(_window_outcome(orders, cutoff, end), "customer_id", "left")
+             .agg(F.avg(outcome)).first()[0])
+    if scored is None:
+        scored = history_features(orders, end).withColumn(output, F.lit(None).cast("double"))
+    return (ids.join(scored, "customer_id", "left")
+            .select("customer_id", *HISTORY_FEATURES,
+                    F.when(F.col("frequency").isNull(), F.lit(usual).cast("double"))
+                    .otherwise(F.col(output)).alias(output)))
 
 
 def _assembler() -> list:
@@ -73,44 +88,47 @@ def _assembler() -> list:
             StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)]
 
 
-def churn_propensity(orders: DataFrame, as_of=None, horizon_days: int = 90) -> DataFrame:
+def churn_propensity(customers: DataFrame, orders: DataFrame, as_of=None,
+                     horizon_days: int = 90) -> DataFrame:
     """Each customer's probability of placing no order in the next
     ``horizon_days``, from a logistic regression trained on the previous
     horizon (label 1 when a customer active before the cutoff ordered
     nothing after it)."""
     end = _as_of(orders, as_of)
     cutoff = end - dt.timedelta(days=horizon_days)
+    lapsed = F.when(F.col("orders_after").isNull(), 1.0).otherwise(0.0)
     train = (history_features(orders, cutoff)
              .join(_window_outcome(orders, cutoff, end), "customer_id", "left")
-             .withColumn("label", F.when(F.col("orders_after").isNull(), 1.0).otherwise(0.0)))
-    if train.isEmpty():
-        return _unscored(orders, end, F.lit(None).cast("double").alias("churn_probability"))
-    model = Pipeline(stages=_assembler() + [
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50,
-                           regParam=0.01)]).fit(train)
-    scored = model.transform(history_features(orders, end))
-    p = vector_to_array(F.col("probability"))[1]
-    return scored.select("customer_id", *HISTORY_FEATURES, p.alias("churn_probability"))
-
-
-def customer_value_forecast(orders: DataFrame, as_of=None, horizon_days: int = 90) -> DataFrame:
+             .withColumn("label", lapsed))
+    scored = None
+    if not train.isEmpty():
+        model = Pipeline(stages=_assembler() + [
+            LogisticRegression(featuresCol="features", labelCol="label", maxIter=50,
+                               regParam=0.01)]).fit(train)
+        scored = (model.transform(history_features(orders, end))
+                  .withColumn("churn_probability", vector_to_array(F.col("probability"))[1]))
+    return _scores_of_customers(customers, orders, train, scored, cutoff, end, lapsed, "churn_probability")
+
+
+def customer_value_forecast(customers: DataFrame, orders: DataFrame, as_of=None,
+                            horizon_days: int = 90) -> DataFrame:
     """Each customer's predicted completed revenue over the next
     ``horizon_days``, from a linear regression of the revenue in one
     horizon on the history features at its start (never below 0)."""
     end = _as_of(orders, as_of)
     cutoff = end - dt.timedelta(days=horizon_days)
+    revenue = F.coalesce(F.col("revenue_after"), F.lit(0.0))
     train = (history_features(orders, cutoff)
              .join(_window_outcome(orders, cutoff, end), "customer_id", "left")
-             .withColumn("label", F.coalesce(F.col("revenue_after"), F.lit(0.0))))
-    if train.isEmpty():
-        return _unscored(orders, end, F.lit(None).cast("double").alias("predicted_revenue"),
-                         F.lit(horizon_days).alias("horizon_days"))
-    model = Pipeline(stages=_assembler() + [
-        LinearRegression(featuresCol="features", labelCol="label", regParam=0.1)]).fit(train)
-    scored = model.transform(history_features(orders, end))
-    return scored.select("customer_id", *HISTORY_FEATURES,
-                         F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted_revenue"),
-                         F.lit(horizon_days).alias("horizon_days"))
+             .withColumn("label", revenue))
+    scored = None
+    if not train.isEmpty():
+        model = Pipeline(stages=_assembler() + [
+            LinearRegression(featuresCol="features", labelCol="label", regParam=0.1)]).fit(train)
+        scored = (model.transform(history_features(orders, end))
+                  .withColumn("predicted_revenue", F.greatest(F.col("prediction"), F.lit(0.0))))
+    return (_scores_of_customers(customers, orders, train, scored, cutoff, end, revenue, "predicted_revenue")
+            .withColumn("horizon_days", F.lit(horizon_days)))
 
 
 def category_demand_forecast(orders: DataFrame, order_items: DataFrame, products: DataFrame,

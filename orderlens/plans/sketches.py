@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.labels import is_completed
 from orderlens.functions.money import MONEY
 from orderlens.plans.marts import completed_orders
+from orderlens.session import materialise
 
 # Relative standard deviation of the distinct-count sketches. At 2% a sketch
 # has 4096 registers (about 3 KB per group) and an estimate stays within 10%
@@ -69,11 +70,12 @@ def heavy_hitter_products(orders: DataFrame, order_items: DataFrame,
     """Products with at least ``share`` of all completed units.
 
     Units per product are exact (a grouping aggregate whose map-side
-    partial absorbs the best seller); the total is one scalar aggregate.
+    partial absorbs the best seller); the total is taken from these sums, so
+    the lines are joined once.
     """
-    units = completed_units(orders, order_items)
-    total = units.agg(F.sum("quantity")).first()[0] or 0
-    per_product = units.groupBy("product_id").agg(F.sum("quantity").alias("approx_units"))
+    per_product = materialise(completed_units(orders, order_items)
+                              .groupBy("product_id").agg(F.sum("quantity").alias("approx_units")))
+    total = per_product.agg(F.sum("approx_units")).first()[0] or 0
     return (per_product.where(F.col("approx_units") >= F.lit(share * total))
             .select("product_id", F.col("approx_units").cast("bigint").alias("approx_units"),
                     (F.col("approx_units") / F.lit(float(total))).alias("approx_share")))
@@ -92,11 +94,7 @@ def approx_distinct_buyers_per_product(orders: DataFrame, order_items: DataFrame
     headers = (orders.groupBy("order_id", "customer_id")
                .agg(F.count(F.lit(1)).alias("k")))
     joined = order_items.select("order_id", "product_id").join(headers, "order_id")
-    lines = joined.groupBy("product_id").agg(F.sum("k").cast("bigint").alias("lines"))
-    buyers = (joined.where(F.col("customer_id").isNotNull())
-              .select("product_id", "customer_id").distinct()
-              .groupBy("product_id").agg(F.count(F.lit(1)).alias("approx_buyers")))
-    return (lines.join(buyers, "product_id", "left")
-            .select("product_id", "lines",
-                    F.coalesce(F.col("approx_buyers"), F.lit(0)).cast("bigint")
-                    .alias("approx_buyers")))
+    buyers = joined.groupBy("product_id", "customer_id").agg(F.sum("k").alias("lines"))
+    return (buyers.groupBy("product_id")
+            .agg(F.sum("lines").cast("bigint").alias("lines"),
+                 F.count("customer_id").alias("approx_buyers")))
