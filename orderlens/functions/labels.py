@@ -17,6 +17,8 @@ from orderlens.functions.money import MONEY, _col
 COMPLETED = "completed"
 # The four order statuses the source system emits.
 CANONICAL_STATUSES = ("completed", "pending", "cancelled", "shipped")
+# Most days since the last order at which a customer is active, at risk and dormant.
+RECENCY_LIMITS = (30, 90, 180)
 
 
 def is_completed(status: Column | str = "status") -> Column:
@@ -44,12 +46,12 @@ def value_segment(total_revenue: Column | str = "total_revenue") -> Column:
 
 
 def customer_status(last_order_date: Column | str, as_of: Column) -> Column:
-    """Recency status; the 30, 90 and 180 day limits are inclusive."""
+    """Recency status; the limits are inclusive."""
     d = _col(last_order_date)
     return (F.when(d.isNull(), "No Orders")
-            .when(d >= F.date_sub(as_of, 30), "Active")
-            .when(d >= F.date_sub(as_of, 90), "At Risk")
-            .when(d >= F.date_sub(as_of, 180), "Dormant")
+            .when(d >= F.date_sub(as_of, RECENCY_LIMITS[0]), "Active")
+            .when(d >= F.date_sub(as_of, RECENCY_LIMITS[1]), "At Risk")
+            .when(d >= F.date_sub(as_of, RECENCY_LIMITS[2]), "Dormant")
             .otherwise("Lost"))
 
 

@@ -179,6 +179,52 @@ def run_analytics_refresh(spark: SparkSession, customers: DataFrame, products: D
     return result
 
 
+# --------------------------------------------------------------- whole run
+
+def run_csv_to_marts(spark: SparkSession, exports_dir: str, root: str, staging: str = "staging",
+                     analytics: str = "analytics", as_of=None) -> DataFrame:
+    """Load the CSV exports, rebuild the marts from the staging tables and save
+    how each task ended as the table ``run_report`` of ``analytics``.
+
+    A failed staging gate stops only the staging summary. The report (task,
+    outcome, rows) is saved before a failed gate fails the run with
+    ``GateFailed``, which carries it.
+    """
+    failures = []
+
+    def passed_gate(run, *args):
+        try:
+            return run(spark, *args), True
+        except GateFailed as failure:
+            failures.extend(failure.failed)
+            return failure.result, False
+
+    def checked(task: str, summary: str, checks: list[tuple], passed: bool) -> list[tuple]:
+        return [(task, "done" if passed else "failed", sum(not c[3] for c in checks)),
+                (summary, "done" if passed else "skipped", None)]
+
+    ingest, loaded_well = passed_gate(run_staging_ingest, exports_dir, root, staging, "csv")
+    if loaded_well:
+        publish_tables(spark, {"staging_kpis": ingest.staging_kpis,
+                               "order_status_breakdown": ingest.order_status_breakdown}, staging, root)
+    tables = [spark.table(f"`{staging}`.`{t}`") for t in STAGED_TABLES]
+    refresh, built_well = passed_gate(run_analytics_refresh, *tables, root, analytics, as_of)
+    publish_tables(spark, {"mart_row_counts": refresh.mart_row_counts, **refresh.reports}, analytics, root)
+
+    tasks = {"customer_metrics": "build_customer_analytics", "product_performance": "build_product_analytics",
+             "daily_sales": "build_daily_sales_summary"}
+    report = ([(f"load_{table}", "done", rows) for table, rows in ingest.loaded.collect()]
+              + checked("validate_data_quality", "generate_summary", ingest.checks, loaded_well)
+              + [(tasks[mart], "done", rows) for mart, rows in refresh.written.collect()]
+              + checked("run_data_quality_checks", "generate_analytics_summary", refresh.checks, built_well))
+    publish_table(spark, spark.createDataFrame(report, "task string, outcome string, rows bigint").coalesce(1),
+                  analytics, "run_report", root)
+    saved = spark.table(f"`{analytics}`.`run_report`")
+    if failures:
+        raise GateFailed(failures, saved)
+    return saved
+
+
 # ---------------------------------------------------------------- backfill
 
 def _in_range(col: str, start, end):
@@ -253,28 +299,20 @@ def publish_merged_orders(spark: SparkSession, merged: DataFrame, database: str,
 
 def run_sample_generation(spark: SparkSession, out_dir: str, n_customers: int = 1000,
                           n_products: int = 200, n_orders: int = 5000, seed: int = 42,
-                          ref_date=None, column_order: dict[str, list[str]] | None = None
-                          ) -> DataFrame:
+                          ref_date=None) -> DataFrame:
     """Generate the four sample tables and write each as a CSV export with a
     header below ``out_dir``, named as the shop's exports (so that
     ``run_staging_ingest(..., fmt="csv")`` loads them); returns
     (table_name, rows) per export."""
-    customers = generate.generate_customers(spark, n_customers, seed, ref_date)
-    products = generate.generate_products(spark, n_products, seed, ref_date)
-    items = generate.generate_order_items(spark, n_orders, products, n_products, seed)
-    orders = generate.generate_orders(spark, n_orders, n_customers, items, seed, ref_date)
-    tables = {"customers": customers, "products": products, "orders": orders,
-              "order_items": items}
-    counts = {}
+    tables = {
+        "customers": generate.generate_customers(spark, n_customers, seed, ref_date),
+        "products": generate.generate_products(spark, n_products, seed, ref_date),
+        "orders": generate.generate_orders(spark, n_orders, n_customers, n_products, seed, ref_date),
+        "order_items": generate.generate_order_items(spark, n_orders, n_products, seed),
+    }
+    paths = export_paths(out_dir, "csv")
     for name, df in tables.items():
-        cols = (column_order or {}).get(name, df.columns)
-        path = export_paths(out_dir, "csv")[name]
-        counts[name] = _write_csv_counted(df.select(*cols), path)
-    return _counts_frame(spark, "table_name", "rows", counts)
-
-
-def _write_csv_counted(df: DataFrame, path: str) -> int:
-    """Write a CSV export and count its rows as read back with a header."""
-    write_csv_export(df, path)
-    return df.sparkSession.read.options(header="true", multiLine="true", escape='"').csv(
-        path).count()
+        write_csv_export(df.select(*schemas.EXPORTS[name].names), paths[name])
+    return _counts_frame(spark, "table_name", "rows", {
+        "customers": n_customers, "products": n_products, "orders": n_orders,
+        "order_items": generate.count_order_items(spark, n_orders, seed)})

@@ -33,8 +33,6 @@ CUSTOMER_KEY = ["customer_id", "full_name", "email", "customer_segment", "countr
 PRODUCT_KEY = ["product_id", "product_name", "category", "price", "cost"]
 
 
-
-
 # ---------------------------------------------------------------- customers
 
 def customer_order_totals(orders: DataFrame) -> DataFrame:
@@ -51,6 +49,13 @@ def customer_order_totals(orders: DataFrame) -> DataFrame:
                  F.min(F.to_date("order_date")).alias("first_day")))
 
 
+def customer_keys(customers: DataFrame) -> DataFrame:
+    """The columns by which customer rows are told apart."""
+    return customers.select(
+        "customer_id", full_name().alias("full_name"), "email", "customer_segment",
+        "country", F.col("registration_date").cast("date").alias("registration_date"))
+
+
 def customer_metrics(customers: DataFrame, orders: DataFrame,
                      as_of: Column | str | dt.date | None = None) -> DataFrame:
     """Recency, frequency and value per customer.
@@ -63,11 +68,8 @@ def customer_metrics(customers: DataFrame, orders: DataFrame,
     not filter orders.
     """
     as_of = as_of_date(as_of)
-    keyed = customers.select(
-        "customer_id", full_name().alias("full_name"), "email", "customer_segment",
-        "country", F.col("registration_date").cast("date").alias("registration_date"))
     totals = customer_order_totals(orders)
-    grouped = (keyed.join(totals, "customer_id", "left")
+    grouped = (customer_keys(customers).join(totals, "customer_id", "left")
                .groupBy(*CUSTOMER_KEY)
                .agg(F.coalesce(F.sum("n_orders"), F.lit(0)).alias("total_orders"),
                     F.coalesce(F.sum("n_completed"), F.lit(0)).alias("completed_orders"),
@@ -280,6 +282,39 @@ def monthly_sales_summary(orders: DataFrame) -> DataFrame:
                     F.col("unique_customers").cast("bigint").alias("unique_customers")))
 
 
+def category_monthly_profit(orders: DataFrame, order_items: DataFrame, products: DataFrame) -> DataFrame:
+    """What each category earned per month: completed sales less the lines'
+    shares of their orders' discounts and the cost of goods.
+
+    Identical order and catalog rows count once, every line counts. Lines are
+    summed per (month, product) before the catalog lookup; a line without a
+    quantity or a known cost is counted in ``uncosted_lines``.
+    """
+    sold = (orders.distinct().where(is_completed())
+            .select("order_id", F.trunc("order_date", "month").alias("month"), "discount_amount",
+                    F.col("total_amount").alias("order_total"))
+            .join(order_items.select("order_id", "product_id", "quantity", "total_amount"), "order_id"))
+    discount = F.round(F.try_divide(
+        (F.col("total_amount") * F.col("discount_amount")).cast("decimal(28,4)"), F.col("order_total")), 2)
+    per_product = (sold.groupBy("month", "product_id")
+                   .agg(F.sum("quantity").alias("units"), F.sum("total_amount").alias("gross"),
+                        F.sum(discount).alias("discounts"), F.count("*").alias("lines"),
+                        F.count_if(F.col("quantity").isNull()).alias("uncounted")))
+    money_sum = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast(MONEY_SUM)
+    catalog = products.distinct().select("product_id", "category", "cost")
+    return (per_product.join(catalog, "product_id", "left")
+            .groupBy("month", F.coalesce("category", F.lit("Unknown")).alias("category"))
+            .agg(F.coalesce(F.sum("units"), F.lit(0)).cast("bigint").alias("units"),
+                 money_sum("gross").alias("gross_revenue"),
+                 money_sum("discounts").alias("discounts"),
+                 money_sum(F.col("units") * F.col("cost")).alias("cost_of_goods"),
+                 F.sum(F.when(F.col("cost").isNull(), F.col("lines")).otherwise(F.col("uncounted")))
+                 .alias("uncosted_lines"))
+            .select("month", "category", "units", "gross_revenue", "discounts", "cost_of_goods",
+                    (F.col("gross_revenue") - F.col("discounts") - F.col("cost_of_goods"))
+                    .cast(MONEY_SUM).alias("profit"), "uncosted_lines"))
+
+
 # ------------------------------------------------------------------ display
 
 def for_display(df: DataFrame, mart: str) -> DataFrame:

@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators.tables import publish_table, publish_tables
-from orderlens.plans import (audits, baskets, feed, jobs, marts, models, quality, reports,
-                             segments, sketches)
+from orderlens.plans import (audits, baskets, feed, history, jobs, marts, models, profile, quality,
+                             reports, segments, sketches)
 from orderlens.session import scratch_dir
 from orderlens.sources import csv, generate, schemas, validation
-from orderlens.sources.shop import read_shop
+from orderlens.sources.shop import read_export, read_shop
 
 
 def customer_metrics(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
@@ -281,6 +281,14 @@ def analytics_refresh_job(spark: SparkSession, tables_dir: str, root: str | None
     return result.written
 
 
+def csv_to_marts_run(spark: SparkSession, tables_dir: str, root: str | None = None, staging: str = "staging",
+                     analytics: str = "analytics", as_of=None) -> DataFrame:
+    """Load the CSV exports of ``tables_dir``, refresh the marts from them and
+    return how each task ended; a failed check fails the run after its report
+    was saved."""
+    return jobs.run_csv_to_marts(spark, tables_dir, root or _warehouse(spark), staging, analytics, as_of)
+
+
 def daily_sales_backfill(spark: SparkSession, tables_dir: str, start=None, end=None,
                          root: str | None = None) -> DataFrame:
     """Save daily sales, then recompute and replace the days in [start, end]
@@ -310,65 +318,42 @@ def csv_customer_export(spark: SparkSession, tables_dir: str,
 
 # -------------------------------------------------------------- generation
 
-def _row_count(spark: SparkSession, tables_dir: str, table: str) -> int:
-    from orderlens.sources.shop import read_export
-
-    return read_export(spark, tables_dir, table).count()
-
-
-def _columns(spark: SparkSession, tables_dir: str, table: str) -> list[str]:
-    from orderlens.sources.shop import read_export
-
-    return read_export(spark, tables_dir, table).columns
+def _in_export_order(spark: SparkSession, tables_dir: str, table: str, rows: DataFrame) -> DataFrame:
+    return rows.select(*read_export(spark, tables_dir, table).columns)
 
 
-def generate_customers(spark: SparkSession, tables_dir: str, seed: int = 42,
+def generate_customers(spark: SparkSession, tables_dir: str, n: int = 1000, seed: int = 42,
                        ref_date=None) -> DataFrame:
-    """As many generated customers as the given customer table has rows, in
-    its column order."""
-    n = _row_count(spark, tables_dir, "customers")
-    return generate.generate_customers(spark, n, seed, ref_date).select(
-        *_columns(spark, tables_dir, "customers"))
+    """``n`` generated customers in the column order of the customer export."""
+    return _in_export_order(spark, tables_dir, "customers",
+                            generate.generate_customers(spark, n, seed, ref_date))
 
 
-def generate_products(spark: SparkSession, tables_dir: str, seed: int = 42,
+def generate_products(spark: SparkSession, tables_dir: str, n: int = 200, seed: int = 42,
                       ref_date=None) -> DataFrame:
-    n = _row_count(spark, tables_dir, "products")
-    return generate.generate_products(spark, n, seed, ref_date).select(
-        *_columns(spark, tables_dir, "products"))
+    return _in_export_order(spark, tables_dir, "products",
+                            generate.generate_products(spark, n, seed, ref_date))
 
 
-def generate_order_items(spark: SparkSession, tables_dir: str, seed: int = 42,
-                         ref_date=None) -> DataFrame:
-    """Lines for as many generated orders as the given order table has rows,
-    over a generated catalog as large as the given one."""
-    n_products = _row_count(spark, tables_dir, "products")
-    products = generate.generate_products(spark, n_products, seed, ref_date)
-    n_orders = _row_count(spark, tables_dir, "orders")
-    return generate.generate_order_items(spark, n_orders, products, n_products, seed).select(
-        *_columns(spark, tables_dir, "order_items"))
+def generate_order_items(spark: SparkSession, tables_dir: str, n_orders: int = 5000,
+                         n_products: int = 200, seed: int = 42) -> DataFrame:
+    return _in_export_order(spark, tables_dir, "order_items",
+                            generate.generate_order_items(spark, n_orders, n_products, seed))
 
 
-def generate_orders(spark: SparkSession, tables_dir: str, seed: int = 42,
+def generate_orders(spark: SparkSession, tables_dir: str, n_orders: int = 5000,
+                    n_customers: int = 1000, n_products: int = 200, seed: int = 42,
                     ref_date=None) -> DataFrame:
-    n_products = _row_count(spark, tables_dir, "products")
-    n_orders = _row_count(spark, tables_dir, "orders")
-    n_customers = _row_count(spark, tables_dir, "customers")
-    products = generate.generate_products(spark, n_products, seed, ref_date)
-    items = generate.generate_order_items(spark, n_orders, products, n_products, seed)
-    return generate.generate_orders(spark, n_orders, n_customers, items, seed, ref_date).select(
-        *_columns(spark, tables_dir, "orders"))
+    return _in_export_order(spark, tables_dir, "orders", generate.generate_orders(
+        spark, n_orders, n_customers, n_products, seed, ref_date))
 
 
-def sample_data_generation_job(spark: SparkSession, tables_dir: str, seed: int = 42,
+def sample_data_generation_job(spark: SparkSession, tables_dir: str, n_customers: int = 1000,
+                               n_products: int = 200, n_orders: int = 5000, seed: int = 42,
                                ref_date=None, out_dir: str | None = None) -> DataFrame:
-    """Generate sample tables as large as the given ones, in their column
-    order, and write them as CSV exports; returns rows per export."""
-    sizes = {t: _row_count(spark, tables_dir, t) for t in ("customers", "products", "orders")}
-    order = {t: _columns(spark, tables_dir, t) for t in jobs.STAGED_TABLES}
-    return jobs.run_sample_generation(
-        spark, out_dir or scratch_dir(spark, "samples"), sizes["customers"], sizes["products"],
-        sizes["orders"], seed, ref_date, order)
+    """Write generated sample tables as CSV exports; returns rows per export."""
+    return jobs.run_sample_generation(spark, out_dir or scratch_dir(spark, "samples"), n_customers,
+                                      n_products, n_orders, seed, ref_date)
 
 
 # ---------------------------------------------------- sketches and baskets
@@ -411,11 +396,13 @@ def rfm_kmeans_segments(spark: SparkSession, tables_dir: str, k: int = 5, seed:
 
 
 def churn_propensity_model(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    return models.churn_propensity(read_shop(spark, tables_dir).orders, as_of)
+    s = read_shop(spark, tables_dir)
+    return models.churn_propensity(s.customers, s.orders, as_of)
 
 
 def customer_value_forecast(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    return models.customer_value_forecast(read_shop(spark, tables_dir).orders, as_of)
+    s = read_shop(spark, tables_dir)
+    return models.customer_value_forecast(s.customers, s.orders, as_of)
 
 
 def category_demand_forecast(spark: SparkSession, tables_dir: str,
@@ -438,3 +425,28 @@ def repeat_purchase_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def order_status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.order_status_transitions(read_shop(spark, tables_dir).order_feed)
+
+
+def category_monthly_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = read_shop(spark, tables_dir)
+    return marts.category_monthly_profit(s.orders, s.order_items, s.products)
+
+
+def customer_status_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = read_shop(spark, tables_dir)
+    return history.customer_status_trend(s.customers, s.orders)
+
+
+def feed_revenue_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = read_shop(spark, tables_dir)
+    return history.feed_revenue_shift(s.orders, s.order_feed)
+
+
+def order_state_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = read_shop(spark, tables_dir)
+    return history.order_state_history(s.orders, s.order_feed)
+
+
+def staging_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = read_shop(spark, tables_dir)
+    return profile.column_profile({t: getattr(s, t) for t in jobs.STAGED_TABLES})

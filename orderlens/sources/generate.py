@@ -40,6 +40,8 @@ SUPPLIER_WORDS = ["Acme", "Bluefield", "Cobalt", "Driftwood", "Evergreen", "Foxg
                   "Granite", "Harbor", "Juniper", "Keystone"]
 SUPPLIER_SUFFIXES = ["Ltd", "Inc", "GmbH", "Trading", "Supply Co"]
 
+ROWS_PER_PARTITION = 1_000_000
+
 
 def draw(seed: int, column: str, *ids: Column) -> Column:
     """A reproducible 64-bit draw for (seed, column, ids)."""
@@ -62,7 +64,15 @@ def _ref(ref_date) -> dt.date:
 
 
 def _ids(spark: SparkSession, n: int, name: str) -> DataFrame:
-    return spark.range(1, n + 1).withColumnRenamed("id", name)
+    """Ids 1..n in partitions of a fixed size, so that files written from them
+    are the same on any cluster."""
+    return (spark.range(1, n + 1, numPartitions=max(1, -(-n // ROWS_PER_PARTITION)))
+            .withColumnRenamed("id", name))
+
+
+def list_price(seed: int, product_id: Column) -> Column:
+    """The list price of a generated product, from its id alone."""
+    return (uniform(seed, "price", 1000, 50000, product_id) / 100).cast(MONEY)
 
 
 def generate_customers(spark: SparkSession, n: int, seed: int = 42,
@@ -100,7 +110,7 @@ def generate_products(spark: SparkSession, n: int, seed: int = 42,
         F.concat_ws(" ", pick(seed, "adjective", ADJECTIVES, i), pick(seed, "noun", NOUNS, i),
                     F.concat(F.lit("#"), i.cast("string"))).alias("product_name"),
         pick(seed, "category", CATEGORIES, i).alias("category"),
-        (uniform(seed, "price", 1000, 50000, i) / 100).cast(MONEY).alias("price"),
+        list_price(seed, i).alias("price"),
         (uniform(seed, "cost", 500, 30000, i) / 100).cast(MONEY).alias("cost"),
         F.concat_ws(" ", pick(seed, "supplier", SUPPLIER_WORDS, i),
                     pick(seed, "supplier_suffix", SUPPLIER_SUFFIXES, i)).alias("supplier"),
@@ -109,45 +119,57 @@ def generate_products(spark: SparkSession, n: int, seed: int = 42,
     )
 
 
-def generate_order_items(spark: SparkSession, n_orders: int, products: DataFrame,
-                         n_products: int, seed: int = 42) -> DataFrame:
+def _lines_per_order(seed: int, order_id: Column) -> Column:
+    return uniform(seed, "lines", 1, 5, order_id).cast("int")
+
+
+def _order_lines(seed: int, n_products: int, order_id: Column) -> Column:
+    """The lines of an order as an array of (product_id, quantity, unit_price)."""
+    def line(no: Column) -> Column:
+        product = uniform(seed, "product_id", 1, n_products, order_id, no)
+        return F.struct(product.alias("product_id"),
+                        uniform(seed, "quantity", 1, 3, order_id, no).alias("quantity"),
+                        list_price(seed, product).alias("unit_price"))
+
+    return F.transform(F.sequence(F.lit(1), _lines_per_order(seed, order_id)), line)
+
+
+def count_order_items(spark: SparkSession, n_orders: int, seed: int = 42) -> int:
+    """The number of lines of orders 1..n_orders, without generating them."""
+    lines = F.sum(_lines_per_order(seed, F.col("order_id")))
+    return _ids(spark, n_orders, "order_id").agg(lines).first()[0] or 0
+
+
+def generate_order_items(spark: SparkSession, n_orders: int, n_products: int,
+                         seed: int = 42) -> DataFrame:
     """One to five lines per order 1..n_orders; products 1..n_products drawn
     with replacement, quantity 1..3, unit price the list price and total
     exactly price times quantity."""
-    o = F.col("order_id")
-    lines = (_ids(spark, n_orders, "order_id")
-             .withColumn("line_no", F.explode(F.sequence(
-                 F.lit(1), uniform(seed, "lines", 1, 5, o).cast("int"))))
-             .select("order_id",
-                     uniform(seed, "product_id", 1, n_products, o, F.col("line_no"))
-                     .alias("product_id"),
-                     uniform(seed, "quantity", 1, 3, o, F.col("line_no")).alias("quantity")))
-    prices = products.select("product_id", F.col("price").alias("unit_price"))
-    return (lines.join(prices, "product_id")
-            .select("order_id", "product_id", F.col("quantity").cast("bigint").alias("quantity"),
-                    "unit_price",
-                    (F.col("unit_price") * F.col("quantity")).cast(MONEY).alias("total_amount")))
-
-
-def generate_orders(spark: SparkSession, n_orders: int, n_customers: int,
-                    order_items: DataFrame, seed: int = 42, ref_date=None) -> DataFrame:
-    """Order headers 1..n_orders consistent with their generated lines: a
-    customer 1..n_customers, a time in the year up to ``ref_date``, status,
-    payment method, total equal to the sum of line totals and a discount of
-    whole cents from 0 to 20% of it."""
+    return (_ids(spark, n_orders, "order_id")
+            .select("order_id", F.inline(_order_lines(seed, n_products, F.col("order_id"))))
+            .withColumn("total_amount", (F.col("unit_price") * F.col("quantity")).cast(MONEY)))
+
+
+def generate_orders(spark: SparkSession, n_orders: int, n_customers: int, n_products: int,
+                    seed: int = 42, ref_date=None) -> DataFrame:
+    """Order headers 1..n_orders consistent with the lines that
+    ``generate_order_items`` gives for the same seed and catalog: a customer
+    1..n_customers, a time in the year up to ``ref_date``, status, payment
+    method, total equal to the sum of line totals and a discount of whole cents
+    from 0 to 20% of it."""
     ref = _ref(ref_date)
     o = F.col("order_id")
-    totals = order_items.groupBy("order_id").agg(F.sum("total_amount").alias("total"))
+    total = F.aggregate(_order_lines(seed, n_products, o), F.lit(0).cast(MONEY),
+                        lambda sum_, line: (sum_ + line["unit_price"] * line["quantity"]).cast(MONEY))
     day = F.date_sub(F.lit(ref), uniform(seed, "order_day", 0, 364, o).cast("int"))
     seconds = uniform(seed, "order_second", 0, 86399, o)
-    order_date = F.timestamp_add("SECOND", seconds, day.cast("timestamp_ntz"))
-    cents = (F.col("total") * 100).cast("bigint")
+    cents = (F.col("total_amount") * 100).cast("bigint")
     discount = F.floor(cents * uniform(seed, "discount", 0, 2000, o) / 10000) / 100
-    return (_ids(spark, n_orders, "order_id").join(totals, "order_id")
+    return (_ids(spark, n_orders, "order_id").withColumn("total_amount", total)
             .select("order_id",
                     uniform(seed, "customer_id", 1, n_customers, o).alias("customer_id"),
-                    order_date.alias("order_date"),
-                    F.col("total").cast(MONEY).alias("total_amount"),
+                    F.timestamp_add("SECOND", seconds, day.cast("timestamp_ntz")).alias("order_date"),
+                    "total_amount",
                     pick(seed, "status", STATUSES, o).alias("status"),
                     pick(seed, "payment_method", PAYMENT_METHODS, o).alias("payment_method"),
                     discount.cast(MONEY).alias("discount_amount")))

@@ -15,8 +15,8 @@ def _tables(spark, partitions):
     spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
     customers = generate.generate_customers(spark, 300, 9, REF).repartition(partitions)
     products = generate.generate_products(spark, 40, 9, REF).repartition(partitions)
-    items = generate.generate_order_items(spark, 500, products, 40, 9)
-    orders = generate.generate_orders(spark, 500, 300, items, 9, REF)
+    items = generate.generate_order_items(spark, 500, 40, 9)
+    orders = generate.generate_orders(spark, 500, 300, 40, 9, REF)
     return customers, products, items, orders
 
 
@@ -63,3 +63,10 @@ def test_seed_changes_rows(spark):
     a = generate.generate_customers(spark, 50, 1, REF).collect()
     b = generate.generate_customers(spark, 50, 2, REF).collect()
     assert a != b
+
+
+def test_line_count_and_partitions_follow_the_size_alone(spark):
+    items = generate.generate_order_items(spark, 500, 40, 9)
+    assert generate.count_order_items(spark, 500, 9) == items.count()
+    assert items.rdd.getNumPartitions() == 1
+    assert generate.generate_customers(spark, 2_500_000, 9, REF).rdd.getNumPartitions() == 3
