@@ -28,7 +28,7 @@ def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 def first_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages that stood in earlier documents, and drop documents of which
     nothing is left."""
-    cut = line_dedup.drop_repeated_lines(docs.select("doc_id", "text", F.struct("*").alias("doc")))
+    cut = line_dedup.drop_repeated_passages(docs.select("doc_id", "text", F.struct("*").alias("doc")))
     return (cut.where(F.col("text").rlike(WORD))
             .select(F.col("doc").withField("text", F.col("text")).alias("doc")).select("doc.*"))
 

@@ -69,9 +69,10 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jaccard_join.near_duplicates(read(spark, tables_dir, "documents"))
 
 
-def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents without the passages that stood in earlier ones."""
-    return line_dedup.drop_repeated_lines(read(spark, tables_dir, "documents")).select("doc_id", "text", "lines_removed")
+    return line_dedup.drop_repeated_passages(read(spark, tables_dir, "documents")).select(
+        "doc_id", "text", "words_removed")
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

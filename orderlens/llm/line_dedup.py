@@ -1,131 +1,178 @@
-"""Removing passages of whole lines that already stood elsewhere.
-
-A passage is a run of lines with at least ``MIN_WORDS`` words. In every window
-of lines that just reaches that length, the line with the smallest hash is the
-fingerprint, so each repeated passage is sure to share one. Where a
-fingerprint occurs again, the match is extended to both sides: every window
-around it is compared with the first place that has the same lines. All lines
-that such windows cover go, except at the first place.
+"""Removing passages that already stood elsewhere.
+
+A passage is a run of at least ``MIN_WORDS`` words, wherever line breaks fall.
+Texts are read as overlapping lines of half that length, one from each word on.
+In every run of ``MIN_WORDS`` words, the line with the smallest hash is the
+fingerprint, so each repeated passage is sure to share one. Neighbouring runs
+with the same fingerprint form a stretch. Stretches that occur again as a whole
+go at once; where only the fingerprint occurs again, the match is extended to
+both sides by comparing the single runs around it. All words that repeated runs
+cover go, except at the first place.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.llm import text_hashes as th
 from orderlens.llm.common import stored
 
 MIN_WORDS = 50
 
+# A word with the white space behind it; the first also has that before it.
+PIECE = r"(?:^[\x20\x09-\x0D]+)?[^\x20\x09-\x0D]++[\x20\x09-\x0D]*+"
+
+
+class Runs(NamedTuple):
+    """Every run of a number of words in some texts."""
+
+    text: np.ndarray         # which text
+    first: np.ndarray        # its first word there
+    content: np.ndarray      # hash of its words
+    fingerprint: np.ndarray  # smallest line hash in it
+    stretch: np.ndarray      # where each stretch of runs with one fingerprint starts
+
+
+def runs_of_words(texts: list[str], min_words: int = MIN_WORDS) -> Runs:
+    codes, starts = th.characters(texts)
+    words, places = th.word_hashes(codes)
+    n = len(words) - min_words + 1
+    if n < 1:
+        none = np.zeros(0, np.int64)
+        return Runs(none, none, none, none, none)
+    text = np.searchsorted(starts, places, side="right") - 1
+    size = (min_words + 1) // 2
+    lines = np.zeros(len(words) - size + 1, np.uint64)
+    for k in range(size):
+        lines = lines * np.uint64(0x100000001B3) + words[k:k + len(lines)]
+    lines = th.mix(lines)
+    smallest = np.arange(n) + np.lib.stride_tricks.sliding_window_view(lines, min_words - size + 1).argmin(axis=1)
+    # The first and the last line cover the run.
+    content = th.mix(lines[:n] * np.uint64(0x9E3779B97F4A7C15) + lines[min_words - size:])
+    inside = np.flatnonzero(text[:n] == text[min_words - 1:])
+    smallest, text = smallest[inside], text[inside]
+    return Runs(text, inside - np.searchsorted(places, starts)[text], content[inside].view(np.int64),
+                lines[smallest].view(np.int64), np.flatnonzero(np.diff(smallest, prepend=-1)))
+
+
+def kept_words(gone: np.ndarray) -> list[dict[str, int]]:
+    """What is left between ranges of words, as first word and number; the last
+    entry has no end, given as -1. A range is one integer: its first word times
+    2^32, plus the word after its last."""
+    gone = np.sort(gone)
+    first, end = gone >> 32, gone & 0xFFFFFFFF
+    reached = np.maximum.accumulate(np.append(0, end))
+    gaps = np.flatnonzero(first > reached[:-1])
+    return [*({"at": int(reached[i]), "n": int(first[i] - reached[i])} for i in gaps), {"at": int(reached[-1]), "n": -1}]
+
+
+def _later(places: DataFrame, key: str) -> DataFrame:
+    """Those of ``places`` whose ``key`` stood before, with its first place as ``origin``."""
+    place = F.struct("doc", "version", "first")
+    # Grouping keeps one row per task for a passage, however many documents share it.
+    origins = places.groupBy(key).agg(F.min(place).alias("origin"), F.count("*").alias("n")).where("n > 1")
+    return places.join(origins.select(key, "origin"), key).where(place != F.col("origin"))
 
-def windows(text: str, min_words: int = MIN_WORDS) -> list[tuple[int, int, int, int]]:
-    """(first line, last line, fingerprint, hash of all lines) of each window.
 
-    From each line a window runs forward, and one backward, until it has
-    ``min_words`` words. Lines without a word are passed over.
-    """
-    import xxhash
-
-    numbers, sizes, hashes = [], [], []
-    for i, line in enumerate(text.split("\n")):
-        if n := len(line.split()):
-            numbers.append(i)
-            sizes.append(n)
-            hashes.append(xxhash.xxh3_64_intdigest(line.strip()) >> 1)
-    before = [0]
-    for n in sizes:
-        before.append(before[-1] + n)
-    packed = np.array(hashes, dtype="<i8").tobytes()
-    spans, end, start = set(), 0, 0
-    for i in range(len(sizes)):
-        while end < len(sizes) and before[end] - before[i] < min_words:
-            end += 1
-        if before[end] - before[i] >= min_words:
-            spans.add((i, end))
-        while before[i + 1] - before[start + 1] >= min_words:
-            start += 1
-        if before[i + 1] - before[start] >= min_words:
-            spans.add((start, i + 1))
-    return [(numbers[i], numbers[j - 1], min(hashes[i:j]), xxhash.xxh3_64_intdigest(packed[i * 8:j * 8]) >> 1)
-            for i, j in sorted(spans)]
-
-
-def _kept_runs(gone: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """The runs of lines (start, number) between the merged ``gone`` ranges;
-    the last run has no end, given as -1."""
-    runs, at = [], 0
-    for first, last in sorted(gone):
-        if first > at:
-            runs.append((at, first - at))
-        at = max(at, last + 1)
-    return [*runs, (at, -1)]
-
-
-def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
-                     min_words: int = MIN_WORDS) -> DataFrame:
-    """Line ranges (``doc``, ``first``, ``last``) that stood before, by id and line.
-
-    Where a passage repeats itself within one document, overlapping its first
-    place, only what lies behind that place is given.
+def repeated_words(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """Ranges of words that stood before, by document and place: ``doc``,
+    ``version``, ``first`` and ``end`` (the word after the last).
+
+    ``docs`` has the columns ``doc``, ``version`` (a hash of the text) and
+    ``text``. Where a passage repeats itself within one document, overlapping
+    its first place, only what lies behind that place is given.
     """
-    kind = docs.schema[id_col].dataType.simpleString()
+    kind = docs.schema["doc"].dataType.simpleString()
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        columns = ["doc", "first", "last", "fingerprint", "content"]
+    def stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                some = batch.iloc[at:at + 500]
-                yield pd.DataFrame([(doc, *w) for doc, t in zip(some["doc"], some["text"])
-                                    for w in windows(t or "", min_words)], columns=columns)
-
-    found = stored(docs.select(F.col(id_col).alias("doc"), F.col(text).alias("text")).mapInPandas(
-        cut, f"doc {kind}, first int, last int, fingerprint long, content long"), "windows")
-    # Grouping keeps one row per task for a passage, however many documents share it.
-    shared = (found.groupBy("fingerprint")
-              .agg(F.min(F.struct("doc", "first", "last")).alias("a"), F.max(F.struct("doc", "first", "last")).alias("b"))
-              .where("a != b").select("fingerprint"))
-    around = found.join(shared, "fingerprint", "left_semi").select("content", "doc", "first", "last")
-    origins = (around.groupBy("content")
-               .agg(F.min(F.struct("doc", "first", "last")).alias("origin"), F.count("*").alias("n"))
-               .where("n > 1").select("content", "origin"))
-    later = around.join(origins, "content").where(F.struct("doc", "first", "last") != F.col("origin"))
-    own = F.when(F.col("origin.doc") == F.col("doc"), F.col("origin.last") + 1).otherwise(0)
-    return (later.select("doc", F.greatest("first", own).alias("first"), "last")
-            .where("first <= last"))
-
-
-def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
-                        min_words: int = MIN_WORDS) -> DataFrame:
-    """``docs`` without the lines of repeated passages, and ``lines_removed``.
-
-    The first place, by id and then by line, keeps its passage. Every row is
+            for start, some in th.batches_of_texts(batch["text"].tolist()):
+                runs = runs_of_words(some, min_words)
+                if not len(at := runs.stretch):
+                    continue
+                sizes = np.diff(at, append=len(runs.text))
+                place = (np.arange(len(runs.text)) - np.repeat(at, sizes)).astype(np.uint64)
+                whole = np.add.reduceat(th.mix(runs.content.view(np.uint64) + th.mix(place)), at)
+                rows = batch.iloc[start + runs.text[at]]
+                yield pd.DataFrame({
+                    "doc": rows["doc"].array, "version": rows["version"].array, "first": runs.first[at],
+                    "size": sizes, "fingerprint": runs.fingerprint[at], "stretch": whole.view(np.int64)})
+
+    def single_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start, some in th.batches_of_texts(batch["text"].tolist()):
+                runs = runs_of_words(some, min_words)
+                at = runs.stretch
+                wanted = np.zeros(len(at), bool)
+                cuts = np.searchsorted(runs.text[at], np.arange(len(some) + 1))
+                for i, firsts in enumerate(batch["firsts"].iloc[start:start + len(some)]):
+                    a, b = cuts[i], cuts[i + 1]
+                    wanted[a:b] = np.isin(runs.first[at[a:b]], firsts)
+                keep = np.flatnonzero(np.repeat(wanted, np.diff(at, append=len(runs.text))))
+                rows = batch.iloc[start + runs.text[keep]]
+                yield pd.DataFrame({"doc": rows["doc"].array, "version": rows["version"].array,
+                                    "first": runs.first[keep], "content": runs.content[keep]})
+
+    texts = docs.where("text IS NOT NULL")
+    found = stored(texts.mapInPandas(
+        stretches, f"doc {kind}, version long, first int, size int, fingerprint long, stretch long"), "stretches")
+
+    # One place of each stretch is enough to compare it with others of its fingerprint.
+    distinct = found.groupBy("fingerprint", "stretch").agg(F.min(F.struct("doc", "version", "first")).alias("at"))
+    several = distinct.groupBy("fingerprint").agg(F.count("*").alias("n")).where("n > 1").select("fingerprint")
+    around = (distinct.join(several, "fingerprint", "left_semi").select("at.*")
+              .groupBy("doc", "version").agg(F.collect_set("first").alias("firsts"))
+              .select(F.col("doc").alias("_doc"), F.col("version").alias("_version"), "firsts"))
+    singles = stored(texts.join(around, F.col("doc").eqNullSafe(F.col("_doc")) & (F.col("version") == F.col("_version")))
+                     .select("doc", "version", "text", "firsts")
+                     .mapInPandas(single_runs, f"doc {kind}, version long, first int, content long"), "runs")
+
+    own = F.when(F.col("origin.doc").eqNullSafe(F.col("doc")) & (F.col("origin.version") == F.col("version")),
+                 F.col("origin.first") + min_words).otherwise(0)
+    later = (_later(found, "stretch").select("doc", "version", "first", "size", "origin")
+             .unionByName(_later(singles, "content").select("doc", "version", "first", F.lit(1).alias("size"), "origin")))
+    return (later.select("doc", "version", F.greatest("first", own).alias("first"),
+                         (F.col("first") + F.col("size") + min_words - 1).alias("end"))
+            .where("first < end"))
+
+
+def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
+                           min_words: int = MIN_WORDS) -> DataFrame:
+    """``docs`` without the words of repeated passages, and ``words_removed``.
+
+    The first place, by id and then by word, keeps its passage. Every row is
     returned; a document that repeats others throughout has an empty text.
-    Null and empty texts stay as they are. Rows that share an id count as one
-    place, so exact copies of a row are all kept. An input column
-    ``lines_removed`` is replaced.
+    Null and empty texts stay as they are. Rows with the same id and text count
+    as one place, so exact copies of a row are all kept. An input column
+    ``words_removed`` is replaced.
     """
     kind = docs.schema[id_col].dataType.simpleString()
 
     def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"_doc": batch["doc"], "_runs": [
-                [{"at": a, "n": n} for a, n in _kept_runs([(r["first"], r["last"]) for r in ranges])]
-                for ranges in batch["ranges"]]})
-
-    gone = (repeated_windows(docs, id_col, text, min_words)
-            .groupBy("doc").agg(F.collect_set(F.struct("first", "last")).alias("ranges")))
-    runs = gone.mapInPandas(merge, f"_doc {kind}, _runs array<struct<at:int,n:int>>")
-    lines = F.split(F.col(text), "\n")
-    kept = F.flatten(F.transform("_runs", lambda r: F.slice(
-        F.col("_lines"), r["at"] + 1, F.when(r["n"] < 0, F.size("_lines")).otherwise(r["n"]))))
-    names = [F.when(F.col("_runs").isNull(), F.col(text)).otherwise(F.array_join("_kept", "\n")).alias(text)
-             if c == text else F.col(f"`{c}`") for c in docs.columns if c.lower() != "lines_removed"]
-    changed = F.col("_runs").isNotNull()
-    return (docs.join(runs, F.col(id_col) == F.col("_doc"), "left")
-            .withColumn("_lines", F.when(changed, lines))
-            .withColumn("_kept", F.when(changed, kept))
-            .select(*names, F.when(changed, F.size("_lines") - F.size("_kept")).otherwise(0).alias("lines_removed")))
+            yield pd.DataFrame({"_doc": batch["doc"], "_version": batch["version"],
+                                "_kept": [kept_words(gone) for gone in batch["gone"]]})
+
+    # The original row travels as one column, so that none of its names can clash.
+    rows = docs.select(F.struct("*").alias("_row"), F.col(id_col).alias("doc"), F.xxhash64(text).alias("version"),
+                       F.col(text).alias("text"))
+    kept = (repeated_words(rows.select("doc", "version", "text"), min_words)
+            .groupBy("doc", "version")
+            .agg(F.collect_set(F.shiftleft(F.col("first").cast("long"), 32) + F.col("end")).alias("gone"))
+            .mapInPandas(merge, f"_doc {kind}, _version long, _kept array<struct<at:int,n:int>>"))
+    changed = F.col("_kept").isNotNull()
+    left = F.flatten(F.transform("_kept", lambda r: F.slice(
+        "_pieces", r["at"] + 1, F.when(r["n"] < 0, F.size("_pieces")).otherwise(r["n"]))))
+    columns = [F.when(changed, F.array_join("_left", "")).otherwise(F.col("text")).alias(c) if c == text
+               else F.col("_row")[c].alias(c) for c in docs.columns if c.lower() != "words_removed"]
+    return (rows.select("_row", "doc", "version", "text")
+            .join(kept, F.col("doc").eqNullSafe(F.col("_doc")) & (F.col("version") == F.col("_version")), "left")
+            .withColumn("_pieces", F.when(changed, F.regexp_extract_all("text", F.lit(PIECE), F.lit(0))))
+            .withColumn("_left", F.when(changed, left))
+            .select(*columns, F.when(changed, F.size("_pieces") - F.size("_left")).otherwise(0).alias("words_removed")))

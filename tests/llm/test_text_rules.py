@@ -104,20 +104,16 @@ def test_lines_of_many_documents_go_and_copies_do_not_count(spark):
 
 
 def plain_dedup(docs, least):
-    """Delete every line that lies in a run of ``least`` words found earlier."""
+    """Delete every word that lies in a run of ``least`` words found earlier."""
     seen, out = {}, {}
     for doc, text in sorted(docs.items()):
-        lines = text.split("\n")
-        full = [i for i, x in enumerate(lines) if x.split()]
-        gone = set()
-        for a in range(len(full)):
-            for b in range(a + 1, len(full) + 1):
-                run = tuple(lines[i].strip() for i in full[a:b])
-                if sum(len(x.split()) for x in run) >= least:
-                    where = seen.setdefault(run, (doc, full[a], full[b - 1]))
-                    if where != (doc, full[a], full[b - 1]):
-                        gone |= set(range(max(full[a], where[2] + 1 if where[0] == doc else 0), full[b - 1] + 1))
-        out[doc] = "\n".join(x for i, x in enumerate(lines) if i not in gone)
+        words, gone = text.split(), set()
+        for i in range(len(words) - least + 1):
+            where = seen.setdefault(tuple(words[i:i + least]), (doc, i))
+            if where != (doc, i):
+                gone |= set(range(max(i, where[1] + least if where[0] == doc else 0), i + least))
+        pieces = re.findall(r"(?:^\s+)?\S+\s*", text)
+        out[doc] = "".join(x for i, x in enumerate(pieces) if i not in gone) if gone else text
     return out
 
 
@@ -136,15 +132,32 @@ def test_repeated_passages_go_as_by_brute_force(spark, seed):
             at = rnd.randint(0, len(lines))
             lines[at:at] = other[a:a + rnd.randint(1, 9)]
         docs[d] = "\n".join(lines)
-    df = spark.createDataFrame([(d, t, "own") for d, t in docs.items()], "doc_id long, text string, lines_removed string").repartition(4)
-    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(df, min_words=12).collect()}
+        if d and rnd.random() < 0.5:
+            # A passage that starts and ends within lines.
+            words, other = docs[d].split(" "), docs[rnd.randrange(d)].split(" ")
+            a, at = rnd.randrange(len(other)), rnd.randint(0, len(words))
+            words[at:at] = other[a:a + rnd.randint(9, 30)]
+            docs[d] = " ".join(words)
+    df = spark.createDataFrame([(d, t, "own") for d, t in docs.items()], "doc_id long, text string, words_removed string").repartition(4)
+    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_passages(df, min_words=12).collect()}
     assert got == plain_dedup(docs, 12)
 
 
-def test_repeated_lines_in_odd_texts(spark):
+def test_repeated_passages_in_odd_texts(spark):
     passage = "word " * 60
     texts = [None, "", "short", passage, f"before\n{passage}\nafter", "\n".join(["a"] * 200), f"{passage}\n{passage}\n", passage]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(df).collect()}
-    assert got == {0: None, 1: "", 2: "short", 3: passage, 4: "before\nafter", 5: "\n".join(["a"] * 50), 6: "", 7: ""}
-    assert line_dedup.drop_repeated_lines(df.where("false")).count() == 0
+    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_passages(df).collect()}
+    # Within the text of one word, the run from the 11th word on repeats the first.
+    assert got == {0: None, 1: "", 2: "short", 3: "word " * 50, 4: "before\nafter", 5: "a\n" * 50, 6: "", 7: ""}
+    assert line_dedup.drop_repeated_passages(df.where("false")).count() == 0
+
+
+def test_repeated_ids_are_told_apart_by_their_texts(spark):
+    passage, own = (" ".join(f"{w}{i}" for i in range(60)) for w in "pq")
+    rows = [(1, passage), (1, passage), (1, own), (None, f"see {passage} there"), (2, f"see {passage} there")]
+    df = spark.createDataFrame([(*r, "kept") for r in rows], "doc_id long, text string, version string")
+    got = sorted((str(r.doc_id), r.text, r.version) for r in line_dedup.drop_repeated_passages(df).collect())
+    # A missing id comes first.
+    assert got == sorted([("1", "", "kept"), ("1", "", "kept"), ("1", own, "kept"),
+                          ("None", f"see {passage} there", "kept"), ("2", "", "kept")])
