@@ -11,16 +11,24 @@ from orderlens.session import scratch_dir
 
 # A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
+# Whether Spark deletes the shuffle files of a query when the query ends.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to the shared scratch folder and continue from the files.
 
     Later reads neither recompute it nor depend on the executors that made
-    it. The files stay below the session's checkpoint folder.
+    it. The files stay below the session's checkpoint folder; the shuffle
+    files behind them are no longer needed and go at once.
     """
-    path = scratch_dir(df.sparkSession, purpose)
-    df.write.option("compression", "zstd").parquet(path)
+    path, conf = scratch_dir(df.sparkSession, purpose), df.sparkSession.conf
+    before = conf.get(CLEANUP, "false")
+    conf.set(CLEANUP, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        conf.set(CLEANUP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

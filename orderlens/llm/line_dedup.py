@@ -72,12 +72,21 @@ def kept_words(gone: np.ndarray) -> list[dict[str, int]]:
     return [*({"at": int(reached[i]), "n": int(first[i] - reached[i])} for i in gaps), {"at": int(reached[-1]), "n": -1}]
 
 
-def _later(places: DataFrame, key: str) -> DataFrame:
-    """Those of ``places`` whose ``key`` stood before, with its first place as ``origin``."""
-    place = F.struct("doc", "version", "first")
-    # Grouping keeps one row per task for a passage, however many documents share it.
-    origins = places.groupBy(key).agg(F.min(place).alias("origin"), F.count("*").alias("n")).where("n > 1")
-    return places.join(origins.select(key, "origin"), key).where(place != F.col("origin"))
+PLACE = ("doc", "version", "first")
+
+
+def _first_places(places: DataFrame, *key: str) -> DataFrame:
+    """Where each ``key`` stands first, as ``origin``, and its number of places ``n``.
+
+    Grouping keeps one row per task for a passage, however many documents share it.
+    """
+    return places.groupBy(*key).agg(F.min(F.struct(*PLACE)).alias("origin"), F.count("*").alias("n"))
+
+
+def _later(places: DataFrame, origins: DataFrame, key: str) -> DataFrame:
+    """Those of ``places`` whose ``key`` stood before, with its ``origin``."""
+    return (places.join(origins.where("n > 1").select(key, "origin"), key)
+            .where(F.struct(*PLACE) != F.col("origin")))
 
 
 def repeated_words(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -124,9 +133,9 @@ def repeated_words(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         stretches, f"doc {kind}, version long, first int, size int, fingerprint long, stretch long"), "stretches")
 
     # One place of each stretch is enough to compare it with others of its fingerprint.
-    distinct = found.groupBy("fingerprint", "stretch").agg(F.min(F.struct("doc", "version", "first")).alias("at"))
-    several = distinct.groupBy("fingerprint").agg(F.count("*").alias("n")).where("n > 1").select("fingerprint")
-    around = (distinct.join(several, "fingerprint", "left_semi").select("at.*")
+    distinct = stored(_first_places(found, "fingerprint", "stretch"), "first-places")
+    several = distinct.groupBy("fingerprint").agg(F.count("*").alias("m")).where("m > 1").select("fingerprint")
+    around = (distinct.join(several, "fingerprint", "left_semi").select("origin.*")
               .groupBy("doc", "version").agg(F.collect_set("first").alias("firsts"))
               .select(F.col("doc").alias("_doc"), F.col("version").alias("_version"), "firsts"))
     singles = stored(texts.join(around, F.col("doc").eqNullSafe(F.col("_doc")) & (F.col("version") == F.col("_version")))
@@ -135,8 +144,9 @@ def repeated_words(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     own = F.when(F.col("origin.doc").eqNullSafe(F.col("doc")) & (F.col("origin.version") == F.col("version")),
                  F.col("origin.first") + min_words).otherwise(0)
-    later = (_later(found, "stretch").select("doc", "version", "first", "size", "origin")
-             .unionByName(_later(singles, "content").select("doc", "version", "first", F.lit(1).alias("size"), "origin")))
+    later = (_later(found, distinct, "stretch").select("doc", "version", "first", "size", "origin")
+             .unionByName(_later(singles, _first_places(singles, "content"), "content")
+                          .select("doc", "version", "first", F.lit(1).alias("size"), "origin")))
     return (later.select("doc", "version", F.greatest("first", own).alias("first"),
                          (F.col("first") + F.col("size") + min_words - 1).alias("end"))
             .where("first < end"))
@@ -162,10 +172,11 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str =
     # The original row travels as one column, so that none of its names can clash.
     rows = docs.select(F.struct("*").alias("_row"), F.col(id_col).alias("doc"), F.xxhash64(text).alias("version"),
                        F.col(text).alias("text"))
-    kept = (repeated_words(rows.select("doc", "version", "text"), min_words)
-            .groupBy("doc", "version")
-            .agg(F.collect_set(F.shiftleft(F.col("first").cast("long"), 32) + F.col("end")).alias("gone"))
-            .mapInPandas(merge, f"_doc {kind}, _version long, _kept array<struct<at:int,n:int>>"))
+    kept = stored(
+        repeated_words(rows.select("doc", "version", "text"), min_words)
+        .groupBy("doc", "version")
+        .agg(F.collect_set(F.shiftleft(F.col("first").cast("long"), 32) + F.col("end")).alias("gone"))
+        .mapInPandas(merge, f"_doc {kind}, _version long, _kept array<struct<at:int,n:int>>"), "kept-words")
     changed = F.col("_kept").isNotNull()
     left = F.flatten(F.transform("_kept", lambda r: F.slice(
         "_pieces", r["at"] + 1, F.when(r["n"] < 0, F.size("_pieces")).otherwise(r["n"]))))
