@@ -60,7 +60,8 @@ def parse_messages(messages: DataFrame, id_col: str, text: str, author: str) ->
         _key(F.slice("levels", 1, 2)).alias("start"), F.when(quotes, _key(F.slice("levels", 2, 2))).alias("answers"),
         F.md5(F.get("levels", F.lit(0))).alias("own"), F.when(quotes, F.md5(F.get("levels", F.lit(1)))).alias("passage"))
         .groupBy("whole").agg(F.min("id").alias("id"), F.count("*").alias("copies"),
-                              F.min_by(F.struct("author", "text", "start", "answers", "own", "passage"), "id").alias("m"))
+                              F.min_by(F.struct("author", "text", "start", "answers", "own", "passage"),
+                                       F.struct(F.col("id").isNull(), "id")).alias("m"))
         .select("id", "copies", "m.*"))
 
 
@@ -104,8 +105,12 @@ def build_conversations(messages: DataFrame, id_col: str = "message_id", text: s
     ``copies``, ``author`` and ``text``. Ids must rise with time. Messages that
     are equal with all their quotes are one, under the smallest id. Null texts
     count as empty; a message whose original is missing starts a conversation.
+    A message without an id can't be placed in time: it is a conversation of its
+    own, with a null ``conversation_id``, and no reply is linked to it.
     """
     linked = stored(link_replies(stored(parse_messages(messages, id_col, text, author), "messages")), "replies")
-    return linked.join(first_messages(linked.select("id", "parent")), "id").select(
+    known = linked.where("id IS NOT NULL")
+    alone = linked.where("id IS NULL").select("*", F.col("id").alias("first"), F.lit(0).cast("long").alias("hops"))
+    return known.join(first_messages(known.select("id", "parent")), "id").unionByName(alone).select(
         F.col("first").alias("conversation_id"), (F.col("hops") + 1).alias("turn"), F.col("id").alias("message_id"),
         F.col("parent").alias("parent_id"), "copies", "author", "text")

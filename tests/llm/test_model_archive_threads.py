@@ -112,3 +112,12 @@ def test_long_threads_with_trimmed_quotes(spark):
                                "message_id long, author string, text string")
     got = {r.message_id: (r.conversation_id, r.turn, r.text) for r in quote_threads.build_conversations(df).collect()}
     assert got == {i: (0, i + 1, turns[i]) for i in range(70)}
+
+
+def test_messages_without_an_id_are_conversations_of_their_own(spark):
+    rows = [(1, "user", "Hello"), (2, "bot", quoted("Hello", "Hi")), (None, "user", "Hello"), (None, "user", "Lost"),
+            (None, "bot", quoted("Hello", "Who?")), (3, "bot", quoted("Lost", "Found"))]
+    df = spark.createDataFrame(rows, "message_id long, author string, text string")
+    got = {tuple(r) for r in quote_threads.build_conversations(df).collect()}
+    assert got == {(1, 1, 1, None, 2, "user", "Hello"), (1, 2, 2, 1, 1, "bot", "Hi"), (3, 1, 3, None, 1, "bot", "Found"),
+                   (None, 1, None, None, 1, "user", "Lost"), (None, 1, None, None, 1, "bot", "Who?")}
