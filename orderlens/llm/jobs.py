@@ -1,7 +1,7 @@
 """The corpus operators applied to the tables of a folder.
 
 Each job is a function of ``(spark, tables_dir)``; the folder holds
-``documents``, ``labels``, ``embeddings`` and ``pages`` as Parquet.
+``documents``, ``labels``, ``embeddings``, ``pages`` and ``benchmark`` as Parquet.
 """
 
 from __future__ import annotations
@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import (embedding_dedup, jaccard_join, line_dedup, line_rules, mixing, packing, pii,
-                           quality_model, warc)
+from orderlens.llm import (decontamination, embedding_dedup, jaccard_join, line_dedup, line_rules, mixing, packing,
+                           pii, quality_model, warc)
 from orderlens.session import scratch_dir
 
 
@@ -81,3 +81,14 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     warc.write_archive(read(spark, tables_dir, "pages"), path)
     return warc.read_archive(spark, path).select(
         F.col("page").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document stands in the benchmark, and a digest of the
+    items found."""
+    found = decontamination.find_test_passages(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+    n_hit = F.aggregate("hits", F.lit(0).cast("long"), lambda n, hit: n + hit["end"] - hit["start"])
+    return (found.withColumn("n_hit", n_hit)
+            .select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                    F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                    (F.col("n_hit") > 0).alias("contaminated")))
