@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,6 +30,11 @@ END_ID = 0
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
          r"|\s+(?!\S)|\s+")
 
+# Texts from this length on are searched for white space that is as long; SPLIT
+# would go back over it step by step and give up after a million.
+LONG = 500_000
+SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
+
 
 def byte_vocabulary(path: str) -> tuple[dict[bytes, int], dict[str, int]]:
     """Byte strings and special tokens, with their ids, of a byte-level
@@ -48,6 +54,29 @@ def byte_vocabulary(path: str) -> tuple[dict[bytes, int], dict[str, int]]:
     return ranks, special
 
 
+class Coder:
+    """Encodes texts of any length."""
+
+    def __init__(self, ranks: dict[bytes, int], special: dict[str, int]):
+        import tiktoken
+
+        made = lambda split: tiktoken.Encoding("corpus", pat_str=split, mergeable_ranks=ranks, special_tokens=special)
+        self.text, self.space = made(SPLIT), lambda: made(r"\s+")
+
+    def encode(self, text: str) -> np.ndarray:
+        ids, at = [], 0
+        for run in SPACE.finditer(text) if len(text) >= LONG else ():
+            if run.end() - run.start() >= LONG:
+                # Before other text, the last character goes with that.
+                end = run.end() - (run.end() < len(text))
+                ids += [self._text(text[at:run.start()]), self.space().encode_to_numpy(text[run.start():end])]
+                at = end
+        return np.concatenate([*ids, self._text(text[at:])]) if ids else self._text(text)
+
+    def _text(self, text: str) -> np.ndarray:
+        return self.text.encode_to_numpy(text, allowed_special="all")
+
+
 def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -64,15 +93,12 @@ def tokenise(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     vocabulary = docs.sparkSession.sparkContext.broadcast((ranks, special))
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import tiktoken
-
-        ranks, special = vocabulary.value
-        coder = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+        coder = Coder(*vocabulary.value)
         part, start = TaskContext.get().partitionId(), 0
         for batch in batches:
             for at in range(0, len(batch), 256):
                 rows = batch.iloc[at:at + 256]
-                ids = [np.append(coder.encode_to_numpy(t or "", allowed_special="all"), end_id).astype("<u4")
+                ids = [np.append(coder.encode(t or ""), end_id).astype("<u4")
                        for t in rows["text"]]
                 n = np.array([len(i) for i in ids])
                 yield pd.DataFrame({"doc": rows["doc"], "part": part, "start": start + np.cumsum(n) - n,
@@ -91,8 +117,9 @@ def pack(docs: DataFrame, id_col: str = "doc_id", text: str = "text", tokenizer:
     Columns: the id, ``start`` (tokens of the document before the piece),
     ``length``, ``doc_tokens`` (with the end token), ``sequence_id``,
     ``offset`` in the sequence, and ``ids``. Every sequence but the last is
-    full. Null and empty texts are an end token alone; repeated rows are
-    packed each; an empty table gives no piece.
+    full. Null and empty texts are an end token alone; texts may have any length,
+    also of white space alone; repeated rows are packed each; an empty table
+    gives no piece.
     """
     tokens = stored(tokenise(docs, id_col, text, tokenizer, end_id), "tokens")
     totals = tokens.groupBy("part").agg(F.sum("tokens").alias("total"))

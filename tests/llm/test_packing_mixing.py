@@ -1,6 +1,5 @@
 """Packing and mixing against plain recomputations. All texts are made up."""
 
-import zlib
 from collections import defaultdict
 
 import numpy as np
@@ -30,7 +29,7 @@ def test_pieces_hold_every_id_once_and_leave_no_gap(docs):
     sequences, found = defaultdict(list), defaultdict(list)
     for p in pieces:
         ids = tuple(np.frombuffer(p.ids, "<u4").tolist())
-        assert len(ids) == p.length and zlib.crc32(p.ids) >= 0
+        assert len(ids) == p.length
         sequences[p.sequence_id].append((p.offset, p.length))
         found[p.doc_id].append((p.start, ids, p.doc_tokens))
     for key, places in sequences.items():
@@ -47,6 +46,14 @@ def test_pieces_hold_every_id_once_and_leave_no_gap(docs):
             assert {n for *_, n in found[d]} == {len(ids)}
 
 
+@pytest.mark.parametrize("text", [
+    "a" + " " * 2_000_000 + "b", "\n" * 1_200_000 + "x  y" + "\u3000" * 600_000, " " * 1_100_000, "so on " * 100_000])
+def test_very_long_white_space(text):
+    coder = packing.Coder(*packing.byte_vocabulary(packing.default_tokenizer()))
+    plain = Tokenizer.from_file(packing.default_tokenizer())
+    assert coder.encode(text).tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_padded_sequences(docs):
     pieces = packing.pack(docs, length=64)
     rows = packing.sequences(pieces, 64).collect()
