@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from orderlens.llm.common import let, stored
 
 # A quote mark, perhaps after others, and the one space that follows it.
-QUOTE = r"^(?: {0,3}>)+ ?"
+QUOTE = r"^(?: {0,3}+>)++ ?"
 
 
 def _lines(text: Column) -> Column:
@@ -73,8 +73,12 @@ def link_replies(parsed: DataFrame) -> DataFrame:
     starts = texts.groupBy(F.col("start").alias("answers")).agg(F.min("id").alias("exact"))
     owns = texts.groupBy(F.col("own").alias("passage")).agg(F.min("id").alias("part"))
     older = lambda c: F.when(F.col(c) < F.col("id"), F.col(c))
-    return (parsed.join(starts, "answers", "left").join(owns, "passage", "left")
-            .select("id", "copies", "author", "text", F.coalesce(older("exact"), older("part")).alias("parent")))
+    linked = (parsed.where("passage IS NOT NULL").join(starts, "answers", "left").join(owns, "passage", "left")
+              .withColumn("parent", F.coalesce(older("exact"), older("part"))))
+    # Messages without a quote have no key to join on.
+    first = parsed.where("passage IS NULL").withColumn("parent", F.lit(None).cast(parsed.schema["id"].dataType))
+    columns = ["id", "copies", "author", "text", "parent"]
+    return linked.select(*columns).unionByName(first.select(*columns))
 
 
 def first_messages(links: DataFrame) -> DataFrame:
@@ -104,7 +108,8 @@ def build_conversations(messages: DataFrame, id_col: str = "message_id", text: s
     in reply order), ``message_id``, ``parent_id`` (tells branches apart),
     ``copies``, ``author`` and ``text``. Ids must rise with time. Messages that
     are equal with all their quotes are one, under the smallest id. Null texts
-    count as empty; a message whose original is missing starts a conversation.
+    count as empty; texts, lines and quote levels may have any length; a message
+    whose original is missing starts a conversation.
     A message without an id can't be placed in time: it is a conversation of its
     own, with a null ``conversation_id``, and no reply is linked to it.
     """

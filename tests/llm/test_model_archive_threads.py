@@ -121,3 +121,10 @@ def test_messages_without_an_id_are_conversations_of_their_own(spark):
     got = {tuple(r) for r in quote_threads.build_conversations(df).collect()}
     assert got == {(1, 1, 1, None, 2, "user", "Hello"), (1, 2, 2, 1, 1, "bot", "Hi"), (3, 1, 3, None, 1, "bot", "Found"),
                    (None, 1, None, None, 1, "user", "Lost"), (None, 1, None, None, 1, "bot", "Who?")}
+
+
+def test_very_long_lines_and_quote_marks(spark):
+    rows = [(1, "user", "Hello " * 200_000), (2, "bot", "Yes\n" + ">" * 1_000_000 + " deep"), (3, "bot", "> Hello " * 2)]
+    df = spark.createDataFrame(rows, "message_id long, author string, text string")
+    got = {r.message_id: (r.conversation_id, len(r.text)) for r in quote_threads.build_conversations(df).collect()}
+    assert got == {1: (1, 1_199_999), 2: (2, 3), 3: (3, 0)}
