@@ -67,6 +67,14 @@ def visit(left: np.ndarray, right: np.ndarray, most: int) -> list[int]:
     return out
 
 
+def nearer_cells(left: np.ndarray, right: np.ndarray, i: int, j: int) -> int:
+    """How many cells are visited before cell (``i``, ``j``), without walking them."""
+    b = np.sort(right)
+    n = np.searchsorted(b, left[i] + right[j] - left)
+    n[i] = np.searchsorted(b, right[j])  # exact in the cell's own row
+    return int(n.sum())
+
+
 class MultiIndex:
     """The two codebooks, and how many cells a query visits."""
 
@@ -90,8 +98,7 @@ class MultiIndex:
         noise -= (noise * x).sum(1)[:, None] * x
         noise /= np.maximum(np.linalg.norm(noise, axis=1), 1e-12)[:, None]
         homes = self.cells(threshold * x + math.sqrt(1 - threshold**2) * noise)
-        every = len(self.left) * len(self.right)
-        ranks = [visit(a, b, every).index(home) for a, b, home in zip(*self.tables(x), homes)]
+        ranks = [nearer_cells(a, b, *divmod(home, len(self.right))) for a, b, home in zip(*self.tables(x), homes)]
         return int(np.quantile(ranks, recall, method="higher")) + 1
 
 

@@ -104,3 +104,10 @@ def test_cells_are_visited_nearest_first(size):
     left, right = rng.random(size), rng.random(size + 2)
     order = np.argsort((left[:, None] + right[None, :]).ravel(), kind="stable")
     assert embedding_dedup.visit(left, right, 10**6) == order.tolist()
+
+
+def test_cells_are_ranked_without_visiting_them():
+    rnd = np.random.default_rng(2)
+    left, right = rnd.random(9), rnd.random(7)
+    order = embedding_dedup.visit(left, right, 63)
+    assert [embedding_dedup.nearer_cells(left, right, *divmod(cell, 7)) for cell in order] == list(range(63))
