@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm import text_hashes as th
-from orderlens.llm.common import stored
+from orderlens.llm.common import finished, stored
 from orderlens.llm.groups import (RowNumbers, block_of, blocks, by_group, classes, distinct_members,
                                   sorted_groups)
 
@@ -200,9 +200,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     linked without being compared. Null texts and texts without a word are
     linked with nothing. Repeated rows are copies of each other.
     """
-    runs = runs_for(recall, threshold)
-    sets = shingle_sets(docs, runs + LEVELS * SPREAD, id_col, text)
-    reps = stored(distinct_members(sets.select("row", "id", "key")).select("row", "copies"), "distinct")
-    paths = stored(chosen_paths(sets.select("row", "samples").join(reps.select("row"), "row", "left_semi"), runs), "buckets")
-    found = stored(similar_pairs(paths, reps, sets.select("row", "tokens"), threshold), "links")
-    return classes(sets.select("row", "id", "key"), found, id_col)
+    def find() -> DataFrame:
+        runs = runs_for(recall, threshold)
+        sets = shingle_sets(docs, runs + LEVELS * SPREAD, id_col, text)
+        reps = stored(distinct_members(sets.select("row", "id", "key")).select("row", "copies"), "distinct")
+        sampled = sets.select("row", "samples").join(reps.select("row"), "row", "left_semi")
+        paths = stored(chosen_paths(sampled, runs), "buckets")
+        found = stored(similar_pairs(paths, reps, sets.select("row", "tokens"), threshold), "links")
+        return classes(sets.select("row", "id", "key"), found, id_col)
+
+    # The shingles take as much room as the texts, so they don't outlive the result.
+    return finished(docs.sparkSession, find, "classes")

@@ -17,11 +17,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm import text_hashes as th
-from orderlens.llm.common import stored
+from orderlens.llm.common import finished, parted_by_keys, stored
 
 MIN_WORDS = 50
 
@@ -135,10 +135,11 @@ def repeated_words(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     # One place of each stretch is enough to compare it with others of its fingerprint.
     distinct = stored(_first_places(found, "fingerprint", "stretch"), "first-places")
     several = distinct.groupBy("fingerprint").agg(F.count("*").alias("m")).where("m > 1").select("fingerprint")
-    around = (distinct.join(several, "fingerprint", "left_semi").select("origin.*")
-              .groupBy("doc", "version").agg(F.collect_set("first").alias("firsts"))
-              .select(F.col("doc").alias("_doc"), F.col("version").alias("_version"), "firsts"))
-    singles = stored(texts.join(around, F.col("doc").eqNullSafe(F.col("_doc")) & (F.col("version") == F.col("_version")))
+    around = stored(distinct.join(several, "fingerprint", "left_semi").select("origin.*")
+                    .groupBy("doc", "version").agg(F.collect_set("first").alias("firsts"))
+                    .select(F.col("doc").alias("_doc"), F.col("version").alias("_version"), "firsts"), "around")
+    searched, _ = parted_by_keys(texts, [F.col("doc"), F.col("version")], around.select("_doc", "_version"))
+    singles = stored(searched.join(around, F.col("doc").eqNullSafe(F.col("_doc")) & (F.col("version") == F.col("_version")))
                      .select("doc", "version", "text", "firsts")
                      .mapInPandas(single_runs, f"doc {kind}, version long, first int, content long"), "runs")
 
@@ -169,21 +170,29 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str =
             yield pd.DataFrame({"_doc": batch["doc"], "_version": batch["version"],
                                 "_kept": [kept_words(gone) for gone in batch["gone"]]})
 
-    # The original row travels as one column, so that none of its names can clash.
-    rows = docs.select(F.struct("*").alias("_row"), F.col(id_col).alias("doc"), F.xxhash64(text).alias("version"),
-                       F.col(text).alias("text"))
-    kept = stored(
-        repeated_words(rows.select("doc", "version", "text"), min_words)
+    # The original row travels as one column, so that none of its names can clash
+    # and its text is shuffled once.
+    rows = docs.select(F.struct("*").alias("_row"))
+    value, key = F.col("_row")[text], [F.col("_row")[id_col], F.xxhash64(F.col("_row")[text])]
+    kept = finished(
+        docs.sparkSession,
+        lambda: repeated_words(rows.select(key[0].alias("doc"), key[1].alias("version"), value.alias("text")), min_words)
         .groupBy("doc", "version")
         .agg(F.collect_set(F.shiftleft(F.col("first").cast("long"), 32) + F.col("end")).alias("gone"))
         .mapInPandas(merge, f"_doc {kind}, _version long, _kept array<struct<at:int,n:int>>"), "kept-words")
-    changed = F.col("_kept").isNotNull()
     left = F.flatten(F.transform("_kept", lambda r: F.slice(
         "_pieces", r["at"] + 1, F.when(r["n"] < 0, F.size("_pieces")).otherwise(r["n"]))))
-    columns = [F.when(changed, F.array_join("_left", "")).otherwise(F.col("text")).alias(c) if c == text
-               else F.col("_row")[c].alias(c) for c in docs.columns if c.lower() != "words_removed"]
-    return (rows.select("_row", "doc", "version", "text")
-            .join(kept, F.col("doc").eqNullSafe(F.col("_doc")) & (F.col("version") == F.col("_version")), "left")
-            .withColumn("_pieces", F.when(changed, F.regexp_extract_all("text", F.lit(PIECE), F.lit(0))))
-            .withColumn("_left", F.when(changed, left))
-            .select(*columns, F.when(changed, F.size("_pieces") - F.size("_left")).otherwise(0).alias("words_removed")))
+    changed = F.col("_kept").isNotNull()
+
+    def columns(new_text: Column, removed: Column) -> list[Column]:
+        return [*(new_text.alias(c) if c == text else F.col("_row")[c].alias(c)
+                  for c in docs.columns if c.lower() != "words_removed"), removed.alias("words_removed")]
+
+    # Documents that lose nothing aren't shuffled.
+    some, rest = parted_by_keys(rows, key, kept.select("_doc", "_version"))
+    cut = (some.join(kept, key[0].eqNullSafe(F.col("_doc")) & (key[1] == F.col("_version")), "left")
+           .withColumn("_pieces", F.when(changed, F.regexp_extract_all(value, F.lit(PIECE), F.lit(0))))
+           .withColumn("_left", F.when(changed, left)))
+    return cut.select(*columns(F.when(changed, F.array_join("_left", "")).otherwise(value),
+                               F.when(changed, F.size("_pieces") - F.size("_left")).otherwise(0))
+                      ).unionAll(rest.select(*columns(value, F.lit(0))))

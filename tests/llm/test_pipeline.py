@@ -28,3 +28,11 @@ def test_every_stage_takes_odd_documents(spark):
     assert kept["quality classifier"] == fine
     assert kept["line dedup"] == kept["near duplicates"] == fine - {4}
     assert corpus_pipeline.run(spark, folder).select("doc_id").distinct().count() == len(kept["source mix"])
+
+
+def test_near_duplicates_with_repeated_ids(spark):
+    a, b = (" ".join(f"{c}{i}" for i in range(40)) for c in "ab")
+    rows = [(3, a), (7, a), (7, b), (7, b), (-5, a + " end"), (None, b), (8, None), (8, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.one_of_each(spark, docs, "")
+    assert sorted((r.doc_id or 0, (r.text or "")[:1]) for r in left.collect()) == [(-5, "a"), (0, "b"), (8, ""), (8, "")]
