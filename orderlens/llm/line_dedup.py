@@ -85,8 +85,9 @@ def _first_places(places: DataFrame, *key: str) -> DataFrame:
 
 def _later(places: DataFrame, origins: DataFrame, key: str) -> DataFrame:
     """Those of ``places`` whose ``key`` stood before, with its ``origin``."""
-    return (places.join(origins.where("n > 1").select(key, "origin"), key)
-            .where(F.struct(*PLACE) != F.col("origin")))
+    again = stored(origins.where("n > 1").select(key, "origin"), "repeated")
+    maybe, _ = parted_by_keys(places, [F.col(key)], again.select(key))
+    return maybe.join(again, key).where(F.struct(*PLACE) != F.col("origin"))
 
 
 def repeated_words(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -134,8 +135,10 @@ def repeated_words(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     # One place of each stretch is enough to compare it with others of its fingerprint.
     distinct = stored(_first_places(found, "fingerprint", "stretch"), "first-places")
-    several = distinct.groupBy("fingerprint").agg(F.count("*").alias("m")).where("m > 1").select("fingerprint")
-    around = stored(distinct.join(several, "fingerprint", "left_semi").select("origin.*")
+    several = stored(distinct.groupBy("fingerprint").agg(F.count("*").alias("m")).where("m > 1").select("fingerprint"),
+                     "several")
+    maybe, _ = parted_by_keys(distinct, [F.col("fingerprint")], several)
+    around = stored(maybe.join(several, "fingerprint", "left_semi").select("origin.*")
                     .groupBy("doc", "version").agg(F.collect_set("first").alias("firsts"))
                     .select(F.col("doc").alias("_doc"), F.col("version").alias("_version"), "firsts"), "around")
     searched, _ = parted_by_keys(texts, [F.col("doc"), F.col("version")], around.select("_doc", "_version"))
