@@ -1,8 +1,8 @@
 """Publishing tables without exposing partial results.
 
 Every write goes to a new versioned folder; only after it succeeded is the
-catalog table pointed at it (``ALTER TABLE ... SET LOCATION``), so readers
-see either the previous complete version or the new one. Rows written are
+published name pointed at it, so readers see either the previous complete
+version or the new one, also when the columns change. Rows written are
 counted from the written files' footers.
 Earlier versions are left in place for readers still using them; expiring
 them is a retention decision outside these jobs.
@@ -40,16 +40,12 @@ def ensure_database(spark: SparkSession, database: str, root: str) -> None:
 
 
 def point_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> None:
-    """Create ``name`` over ``path``, or repoint it there in one catalog update."""
-    if spark.catalog.tableExists(name):
-        current = spark.table(name).schema
-        fresh = spark.read.format(fmt).load(path).schema
-        if current == fresh:
-            spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
-            spark.catalog.refreshTable(name)
-            return
-        spark.sql(f"DROP TABLE {name}")
-    spark.sql(f"CREATE TABLE {name} USING {fmt} LOCATION '{path}'")
+    """Let ``name`` show the rows in ``path``.
+
+    The name is a view over the current version, so creating it, switching it
+    and changing its columns are one catalog update each: readers always find it.
+    """
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {fmt}.`{path}`")
 
 
 def version_path(root: str, database: str, table: str, run_id: str) -> str:

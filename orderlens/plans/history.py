@@ -94,3 +94,59 @@ def customer_status_trend(customers: DataFrame, orders: DataFrame) -> DataFrame:
             .where("customers > 0")
             .select(F.explode(F.sequence("day", "until")).alias("day"),
                     F.col("status").alias("customer_status"), "customers"))
+
+
+def revenue_as_known(orders: DataFrame, feed: DataFrame) -> DataFrame:
+    """Completed revenue per sale month as a report would have shown it at the
+    end of each day, from the day before the first delivery to the last.
+
+    A state of an order adds its amount on the day from which it is valid and
+    takes it back on the day on which it ends. Running sums over these few rows
+    per month and day give the reports, so a late version changes only later ones.
+    """
+    first, last = feed.agg(F.min(F.to_date("delivered_at")), F.max(F.to_date("delivered_at"))).first()
+    if first is None:
+        first = last = dt.date.today() + dt.timedelta(days=1)
+    start, end = F.lit(first - dt.timedelta(days=1)), F.lit(last)
+    states = (order_state_history(orders, feed).where(is_completed())
+              .select(F.trunc("order_date", "month").alias("sale_month"), "total_amount",
+                      F.coalesce(F.to_date("valid_from"), start).alias("begins"), F.to_date("valid_to").alias("ends")))
+    changes = (states.select("sale_month", F.col("begins").alias("known_on"), "total_amount", F.lit(1).alias("n"))
+               .unionByName(states.where("ends IS NOT NULL").select(
+                   "sale_month", F.col("ends").alias("known_on"), (-F.col("total_amount")).alias("total_amount"),
+                   F.lit(-1).alias("n"))))
+    by_day = Window.partitionBy("sale_month").orderBy("known_on")
+    return (changes.groupBy("sale_month", "known_on").agg(
+                F.coalesce(F.sum("total_amount"), F.lit(0)).alias("amount"), F.sum("n").alias("n"))
+            .select("sale_month", "known_on", F.sum("amount").over(by_day).cast(MONEY_SUM).alias("revenue"),
+                    F.sum("n").over(by_day).alias("order_rows"),
+                    F.coalesce(F.date_sub(F.lead("known_on").over(by_day), 1), end).alias("until"))
+            .select(F.explode(F.sequence("known_on", "until")).alias("known_on"), "sale_month", "order_rows", "revenue"))
+
+
+def time_to_next_order(orders: DataFrame, as_of=None) -> DataFrame:
+    """How long customers take to order again, with those still waiting counted
+    for as long as they have waited (the product-limit estimate).
+
+    Per number of days since an order: ``at_risk`` (orders not yet followed by
+    another before that day), ``ordered_again`` and ``still_waiting`` (followed on
+    that day, and not followed by ``as_of``, that many days later), and
+    ``share_waiting``, the estimated share of orders that no other has followed
+    by the end of that day. Orders of one customer on one day are one. ``as_of``
+    is the last day that counts, by default that of the latest order not in the
+    future; unknown customers and dates are left out.
+    """
+    day = F.to_date("order_date")
+    end = F.current_date() if as_of is None else F.lit(str(as_of)).cast("date")
+    visits = orders.select("customer_id", day.alias("day")).dropna().where(F.col("day") <= end).distinct()
+    last = end if as_of is not None else F.lit(visits.agg(F.max("day")).first()[0]).cast("date")
+    following = F.lead("day").over(Window.partitionBy("customer_id").orderBy("day"))
+    per_gap = (visits.withColumn("next", following)
+               .groupBy(F.datediff(F.coalesce("next", last), "day").alias("days"))
+               .agg(F.count("next").alias("ordered_again"), F.count_if(F.col("next").isNull()).alias("still_waiting")))
+    # One row per number of days.
+    onward = Window.orderBy("days").rowsBetween(0, Window.unboundedFollowing)
+    until = Window.orderBy("days").rowsBetween(Window.unboundedPreceding, 0)
+    return (per_gap.withColumn("at_risk", F.sum(F.col("ordered_again") + F.col("still_waiting")).over(onward))
+            .select("days", "at_risk", "ordered_again", "still_waiting",
+                    F.product(1 - F.col("ordered_again") / F.col("at_risk")).over(until).alias("share_waiting")))

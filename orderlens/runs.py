@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators.tables import publish_table, publish_tables
 from orderlens.plans import (audits, baskets, feed, history, jobs, marts, models, profile, quality,
-                             reports, segments, sketches)
+                             recommendations, reports, segments, sketches)
 from orderlens.session import scratch_dir
 from orderlens.sources import csv, generate, schemas, validation
 from orderlens.sources.shop import read_export, read_shop
@@ -450,3 +450,17 @@ def order_state_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def staging_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = read_shop(spark, tables_dir)
     return profile.column_profile({t: getattr(s, t) for t in jobs.STAGED_TABLES})
+
+
+def product_recommendations(spark: SparkSession, tables_dir: str, k: int = 10, until=None) -> DataFrame:
+    s = read_shop(spark, tables_dir)
+    return recommendations.product_recommendations(s.orders, s.order_items, s.products, k, until)
+
+
+def revenue_as_known(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = read_shop(spark, tables_dir)
+    return history.revenue_as_known(s.orders, s.order_feed)
+
+
+def time_to_next_order(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    return history.time_to_next_order(read_shop(spark, tables_dir).orders, as_of)

@@ -33,9 +33,17 @@ EXPORT_SCHEMAS = {**schemas.EXPORTS, "order_feed": schemas.ORDER_FEED}
 
 
 def read_export(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """One raw export, read by column name with its declared schema (which
-    also spares Spark from opening file footers to infer one)."""
-    return spark.read.schema(EXPORT_SCHEMAS[table]).parquet(export_path(folder, table))
+    """One raw export, read by column name with its declared schema.
+
+    An export that lacks a declared column is refused: read by name, the column
+    would be NULL throughout and, say, revenue 0.
+    """
+    path, declared = export_path(folder, table), EXPORT_SCHEMAS[table]
+    delivered = {c.lower() for c in spark.read.parquet(path).columns}
+    missing = [c for c in declared.names if c.lower() not in delivered]
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    return spark.read.schema(declared).parquet(path)
 
 
 def stage(df: DataFrame, table: str) -> DataFrame:

@@ -22,6 +22,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,6 +58,22 @@ def _run(query_writer, checkpoint_dir: str, available_now: bool = True):
     return query
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None):
+    """Streams started within keep their state in ``n`` partitions; None leaves
+    the session's number of shuffle partitions.
+
+    Each batch commits every partition, so few orders need few of them. The
+    number is fixed with a stream's first batch; restarts keep it.
+    """
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(n or before))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 # --------------------------------------------------------------- versions
 
 def read_versions(spark: SparkSession, versions_dir: str) -> DataFrame:
@@ -120,8 +137,9 @@ def latest_state_updates(stream: DataFrame) -> DataFrame:
 
 def maintain_latest_state(spark: SparkSession, landing_dir: str, state_dir: str,
                           checkpoint_dir: str, files_per_batch: int = 1,
-                          available_now: bool = True):
-    """Keep the current state of every fed order; each batch's updated rows
+                          available_now: bool = True, partitions: int | None = None):
+    """Keep the current state of every fed order in ``partitions`` parts (see
+    ``state_partitions``); each batch's updated rows
     land in ``state_dir/batch_id=N/attempt=…``. A replayed batch writes the
     same rows again under a new attempt, which the reader treats as copies,
     so nothing written earlier is ever replaced or removed."""
@@ -133,7 +151,8 @@ def maintain_latest_state(spark: SparkSession, landing_dir: str, state_dir: str,
 
     writer = (latest_state_updates(feed_stream(spark, landing_dir, files_per_batch))
               .writeStream.outputMode("update").foreachBatch(write_batch))
-    return _run(writer, checkpoint_dir, available_now)
+    with state_partitions(spark, partitions):
+        return _run(writer, checkpoint_dir, available_now)
 
 
 def current_state(spark: SparkSession, state_dir: str) -> DataFrame:

@@ -186,8 +186,9 @@ def test_models_and_segments_on_empty_history(spark):
     orders = table(spark, "orders", [])
     cm = marts.customer_metrics(customers, orders, "2024-06-30")
     assert segments.rfm_kmeans_segments(cm).count() == 0
-    assert models.churn_propensity(orders, "2024-06-30").count() == 0
-    assert models.customer_value_forecast(orders, "2024-06-30").count() == 0
+    # A known customer is listed; like all others without an order before, they placed none.
+    assert [r.churn_probability for r in models.churn_propensity(customers, orders, "2024-06-30").collect()] == [1.0]
+    assert [r.customer_id for r in models.customer_value_forecast(customers, orders, "2024-06-30").collect()] == [1]
     recent = table(spark, "orders", [order(1, 1, "2024-06-01 10:00:00", 10.0)])
-    scored = models.churn_propensity(recent, "2024-06-30").collect()
+    scored = models.churn_propensity(customers, recent, "2024-06-30").collect()
     assert len(scored) == 1 and scored[0].churn_probability is None

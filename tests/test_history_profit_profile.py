@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderlens import runs
 from orderlens.plans import history, profile
@@ -143,3 +144,27 @@ def test_profile_equals_counting_each_column(spark, odd, shop):
 def test_profile_of_an_empty_table(spark):
     rows = profile.column_profile({"products": table(spark, "products", [])}).collect()
     assert {tuple(r)[2:] for r in rows} == {(0, 0, 0, 0, None, None, None, 0)} and len(rows) == 7
+
+
+def test_revenue_as_known_ends_with_the_merged_orders(shop):
+    rows = history.revenue_as_known(shop.orders, shop.order_feed).collect()
+    last, first = max(r.known_on for r in rows), min(r.known_on for r in rows)
+    totals = lambda orders: {r[0]: (r[1], r[2] or 0) for r in orders.where("status = 'completed'").groupBy(
+        F.trunc("order_date", "month")).agg(F.count("*"), F.sum("total_amount")).collect()}
+    known = lambda day: {r.sale_month: (r.order_rows, r.revenue) for r in rows if r.known_on == day and r.order_rows}
+    assert known(last) == totals(apply_order_feed(shop.orders, shop.order_feed))
+    assert known(first) == totals(shop.orders.distinct())
+    middle = first + (last - first) // 2
+    delivered = shop.order_feed.where(F.to_date("delivered_at") <= F.lit(middle))
+    assert known(middle) == totals(apply_order_feed(shop.orders, delivered))
+
+
+def test_time_to_next_order_worked_by_hand(spark):
+    days = {1: [1, 3, 3, 6], 2: [2, 4], 3: [5], 4: [9], None: [1, 2]}
+    orders = table(spark, "orders", [order(10 * (c or 9) + i, c, f"2026-01-{day:02} 10:00:00", 5.0)
+                                     for c, own in days.items() for i, day in enumerate(own)])
+    # Gaps of 2, 3 and 2 days; waiting on 7 January: 1, 3 and 2 days so far. The 9th is later.
+    got = {r.days: tuple(r)[1:4] + (round(r.share_waiting, 6),)
+           for r in history.time_to_next_order(orders, "2026-01-07").collect()}
+    assert got == {1: (6, 0, 1, 1.0), 2: (5, 2, 1, 0.6), 3: (2, 1, 1, 0.3)}
+    assert history.time_to_next_order(orders.where("false")).count() == 0

@@ -1,11 +1,13 @@
 """Reusable operators: copy counts and their expansion (including a hot
 group larger than one chunk), latest version per key, ranked top-k."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from orderlens.operators.dedupe import distinct_with_copies, expand_copies
 from orderlens.operators.latest import latest_per_key
 from orderlens.operators.ranking import top_k_ranked
+from tests.builders import order, table
 
 
 def test_copies_law_and_expansion(spark):
@@ -40,3 +42,30 @@ def test_top_k_ranked(spark):
     top = top_k_ranked(df, [F.col("g").desc(), F.col("id").asc()], 5).collect()
     assert [(r["rank"], r.g, r.id) for r in top] == [
         (1, 6, 6), (2, 6, 13), (3, 6, 20), (4, 6, 27), (5, 6, 34)]
+
+
+def test_an_export_without_a_column_is_refused(spark):
+    from orderlens.session import scratch_dir
+    from orderlens.sources.shop import export_path, read_export
+
+    folder = scratch_dir(spark, "exports")
+    table(spark, "orders", [order(1, 1, "2026-01-01 10:00:00", 5.0)]).drop("status").write.parquet(
+        export_path(folder, "orders"))
+    with pytest.raises(ValueError, match="no column status"):
+        read_export(spark, folder, "orders")
+
+
+def test_a_table_stays_readable_while_its_columns_change(spark, monkeypatch):
+    from orderlens.operators import tables
+    from orderlens.session import scratch_dir
+
+    root = scratch_dir(spark, "publish")
+    tables.publish_table(spark, spark.range(3), "switch", "t", root)
+    before = spark.table("switch.t")
+    # Every statement of the switch must leave the table readable.
+    seen, sql = [], type(spark).sql
+    monkeypatch.setattr(type(spark), "sql", lambda self, *a, **k: (
+        sql(self, *a, **k), seen.append(self.table("switch.t").columns))[0])
+    tables.publish_table(spark, spark.range(2).withColumnRenamed("id", "key"), "switch", "t", root)
+    assert seen[0] == ["id"] and seen[-1] == ["key"]
+    assert before.count() == 3 and spark.table("switch.t").count() == 2
