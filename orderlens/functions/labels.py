@@ -1,9 +1,8 @@
 """Business label rules.
 
 Each rule is an ordered list of conditions where the first match wins, as in a
-SQL searched CASE. Thresholds are inclusive where the business rules say
-"between"; e.g. revenue of exactly 500 is Medium Value and 50 units is an
-Average Performer.
+SQL searched CASE, so each band needs its upper limit alone. Revenue of exactly
+500 is Medium Value and 50 units is an Average Performer.
 """
 
 from __future__ import annotations
@@ -30,8 +29,8 @@ def customer_tier(total_orders: Column | str = "total_orders") -> Column:
     n = _col(total_orders)
     return (F.when(n == 0, "No Orders")
             .when(n == 1, "One-time Buyer")
-            .when(n.between(2, 5), "Regular Customer")
-            .when(n.between(6, 10), "Loyal Customer")
+            .when(n <= 5, "Regular Customer")
+            .when(n <= 10, "Loyal Customer")
             .otherwise("VIP Customer"))
 
 
@@ -40,8 +39,8 @@ def value_segment(total_revenue: Column | str = "total_revenue") -> Column:
     r = _col(total_revenue)
     return (F.when(r == 0, "No Value")
             .when(r < 100, "Low Value")
-            .when(r.between(100, 500), "Medium Value")
-            .when(r.between(500, 1000), "High Value")
+            .when(r <= 500, "Medium Value")
+            .when(r <= 1000, "High Value")
             .otherwise("Premium Value"))
 
 
@@ -60,8 +59,8 @@ def performance_category(units: Column | str = "total_quantity_sold") -> Column:
     q = _col(units)
     return (F.when(q == 0, "No Sales")
             .when(q < 10, "Low Performer")
-            .when(q.between(10, 50), "Average Performer")
-            .when(q.between(50, 100), "Good Performer")
+            .when(q <= 50, "Average Performer")
+            .when(q <= 100, "Good Performer")
             .otherwise("Top Performer"))
 
 
