@@ -59,19 +59,23 @@ def _run(query_writer, checkpoint_dir: str, available_now: bool = True):
 
 
 @contextmanager
-def state_partitions(spark: SparkSession, n: int | None):
+def state_partitions(spark: SparkSession, n: int | None, settings: dict[str, str] | None = None):
     """Streams started within keep their state in ``n`` partitions; None leaves
-    the session's number of shuffle partitions.
+    the session's number of shuffle partitions. ``settings`` of the session apply
+    to them as well.
 
     Each batch commits every partition, so few orders need few of them. The
     number is fixed with a stream's first batch; restarts keep it.
     """
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(n or before))
+    wanted = (settings or {}) | ({"spark.sql.shuffle.partitions": str(n)} if n else {})
+    before = {k: spark.conf.get(k, None) for k in wanted}
+    for k, v in wanted.items():
+        spark.conf.set(k, v)
     try:
         yield
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", before)
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
 # --------------------------------------------------------------- versions

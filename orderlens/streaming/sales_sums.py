@@ -20,8 +20,10 @@ from orderlens.functions.labels import is_completed
 from orderlens.functions.money import rounded_ratio
 from orderlens.operators.tables import new_run_id
 from orderlens.plans.marts import MONEY_SUM, top_category_per_day
+from orderlens.session import SETTINGS
 from orderlens.streaming.feed_stream import _run, feed_stream, state_partitions
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROW = "sale_date date, customer_id bigint, total_amount decimal(18,2)"
 UNITS = "array<struct<category:string,units:bigint,counted:bigint,lines:bigint>>"
 STATE = f"delivered_at timestamp_ntz, counted array<struct<{ROW.replace(' ', ':').replace(',:', ',')}>>, sold {UNITS}"
@@ -133,7 +135,8 @@ def maintain_sales_sums(spark: SparkSession, landing_dir: str, snapshot: DataFra
         OrderChanges(), CHANGE, "Append", "None", initialState=start.groupBy("order_id"))
     writer = changes.writeStream.outputMode("append").foreachBatch(
         lambda batch, number: _append(batch, sums_dir, number))
-    with state_partitions(spark, partitions):
+    # Only this state store serves stateful processors.
+    with state_partitions(spark, partitions, {STATE_STORE: SETTINGS[STATE_STORE]}):
         return _run(writer, checkpoint_dir, available_now)
 
 
