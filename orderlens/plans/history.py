@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.labels import RECENCY_LIMITS, customer_status, is_completed
+from orderlens.functions.labels import RECENCY_LIMITS, customer_status, customer_tier, is_completed
 from orderlens.functions.money import MONEY_SUM
 from orderlens.plans.feed import ORDER_COLUMNS, apply_order_feed
 from orderlens.plans.marts import customer_keys
@@ -96,57 +96,87 @@ def customer_status_trend(customers: DataFrame, orders: DataFrame) -> DataFrame:
                     F.col("status").alias("customer_status"), "customers"))
 
 
+def _on_report_days(states: DataFrame, start: Column, end: Column) -> DataFrame:
+    """Running totals of ``states`` per sale month on every day from ``start`` to ``end``.
+
+    A state (``sale_month``, ``total_amount``, ``valid_from``, ``valid_to``) adds its
+    amount on the day from which it is valid and takes it back on the day on which
+    it ends, so only these few rows per month and day are summed. ``n`` is the
+    number of states.
+    """
+    begins, ends = F.coalesce(F.to_date("valid_from"), start), F.to_date("valid_to")
+    changes = (states.select("sale_month", begins.alias("day"), "total_amount", F.lit(1).alias("n"))
+               .unionByName(states.where("valid_to IS NOT NULL").select(
+                   "sale_month", ends.alias("day"), (-F.col("total_amount")).alias("total_amount"),
+                   F.lit(-1).alias("n"))))
+    by_day = Window.partitionBy("sale_month").orderBy("day")
+    return (changes.groupBy("sale_month", "day").agg(
+                F.coalesce(F.sum("total_amount"), F.lit(0)).alias("amount"), F.sum("n").alias("n"))
+            .select("sale_month", "day", F.sum("amount").over(by_day).cast(MONEY_SUM).alias("revenue"),
+                    F.sum("n").over(by_day).alias("n"),
+                    F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), end).alias("until"))
+            .select(F.explode(F.sequence("day", "until")).alias("day"), "sale_month", "n", "revenue"))
+
+
+def _completed_states(orders: DataFrame, feed: DataFrame) -> DataFrame:
+    return (order_state_history(orders, feed).where(is_completed())
+            .select("order_id", F.trunc("order_date", "month").alias("sale_month"), "total_amount",
+                    "valid_from", "valid_to"))
+
+
 def revenue_as_known(orders: DataFrame, feed: DataFrame) -> DataFrame:
     """Completed revenue per sale month as a report would have shown it at the
     end of each day, from the day before the first delivery to the last.
 
-    A state of an order adds its amount on the day from which it is valid and
-    takes it back on the day on which it ends. Running sums over these few rows
-    per month and day give the reports, so a late version changes only later ones.
+    A late version changes only later reports. Months whose sales were all taken
+    back stay in with a revenue of 0.
     """
     first, last = feed.agg(F.min(F.to_date("delivered_at")), F.max(F.to_date("delivered_at"))).first()
     if first is None:
         first = last = dt.date.today() + dt.timedelta(days=1)
-    start, end = F.lit(first - dt.timedelta(days=1)), F.lit(last)
-    states = (order_state_history(orders, feed).where(is_completed())
-              .select(F.trunc("order_date", "month").alias("sale_month"), "total_amount",
-                      F.coalesce(F.to_date("valid_from"), start).alias("begins"), F.to_date("valid_to").alias("ends")))
-    changes = (states.select("sale_month", F.col("begins").alias("known_on"), "total_amount", F.lit(1).alias("n"))
-               .unionByName(states.where("ends IS NOT NULL").select(
-                   "sale_month", F.col("ends").alias("known_on"), (-F.col("total_amount")).alias("total_amount"),
-                   F.lit(-1).alias("n"))))
-    by_day = Window.partitionBy("sale_month").orderBy("known_on")
-    return (changes.groupBy("sale_month", "known_on").agg(
-                F.coalesce(F.sum("total_amount"), F.lit(0)).alias("amount"), F.sum("n").alias("n"))
-            .select("sale_month", "known_on", F.sum("amount").over(by_day).cast(MONEY_SUM).alias("revenue"),
-                    F.sum("n").over(by_day).alias("order_rows"),
-                    F.coalesce(F.date_sub(F.lead("known_on").over(by_day), 1), end).alias("until"))
-            .select(F.explode(F.sequence("known_on", "until")).alias("known_on"), "sale_month", "order_rows", "revenue"))
-
-
-def time_to_next_order(orders: DataFrame, as_of=None) -> DataFrame:
-    """How long customers take to order again, with those still waiting counted
-    for as long as they have waited (the product-limit estimate).
-
-    Per number of days since an order: ``at_risk`` (orders not yet followed by
-    another before that day), ``ordered_again`` and ``still_waiting`` (followed on
-    that day, and not followed by ``as_of``, that many days later), and
-    ``share_waiting``, the estimated share of orders that no other has followed
-    by the end of that day. Orders of one customer on one day are one. ``as_of``
-    is the last day that counts, by default that of the latest order not in the
-    future; unknown customers and dates are left out.
+    days = _on_report_days(_completed_states(orders, feed), F.lit(first - dt.timedelta(days=1)), F.lit(last))
+    return days.select(F.col("day").alias("known_on"), "sale_month", F.col("n").alias("order_rows"), "revenue")
+
+
+def revenue_as_reported(orders: DataFrame, feed: DataFrame) -> DataFrame:
+    """Completed orders and revenue per sale month as known on every date from
+    the first delivery to the last; months without a completed order are left out.
+
+    An order with several snapshot rows in a month counts once there, with the
+    sum of their amounts. Without deliveries there are no report dates.
+    """
+    first, last = feed.agg(F.min(F.to_date("delivered_at")), F.max(F.to_date("delivered_at"))).first()
+    per_order = (_completed_states(orders, feed).groupBy("order_id", "sale_month", "valid_from", "valid_to")
+                 .agg(F.sum("total_amount").alias("total_amount")))
+    if first is None:
+        per_order = per_order.limit(0)
+    return (_on_report_days(per_order, F.lit(first).cast("date"), F.lit(last).cast("date")).where("n > 0")
+            .select(F.col("day").alias("report_date"), "sale_month", F.col("n").alias("orders"), "revenue"))
+
+
+def time_to_next_order(orders: DataFrame) -> DataFrame:
+    """How long customers of each frequency tier take to order again, with those
+    still waiting counted for as long as they have waited (the product-limit estimate).
+
+    A wait starts on each day on which a customer orders and ends on the next such
+    day; the last one is still open on the latest order date of the table. The
+    tier follows from the number of such days so far. Per tier and number of days
+    after which some wait ended: ``waiting`` (waits that lasted at least that
+    long), ``ended`` (those that ended then) and ``not_yet``, the estimated share
+    still without a new order. Unknown customers and dates are left out.
     """
     day = F.to_date("order_date")
-    end = F.current_date() if as_of is None else F.lit(str(as_of)).cast("date")
-    visits = orders.select("customer_id", day.alias("day")).dropna().where(F.col("day") <= end).distinct()
-    last = end if as_of is not None else F.lit(visits.agg(F.max("day")).first()[0]).cast("date")
-    following = F.lead("day").over(Window.partitionBy("customer_id").orderBy("day"))
-    per_gap = (visits.withColumn("next", following)
-               .groupBy(F.datediff(F.coalesce("next", last), "day").alias("days"))
-               .agg(F.count("next").alias("ordered_again"), F.count_if(F.col("next").isNull()).alias("still_waiting")))
-    # One row per number of days.
-    onward = Window.orderBy("days").rowsBetween(0, Window.unboundedFollowing)
-    until = Window.orderBy("days").rowsBetween(Window.unboundedPreceding, 0)
-    return (per_gap.withColumn("at_risk", F.sum(F.col("ordered_again") + F.col("still_waiting")).over(onward))
-            .select("days", "at_risk", "ordered_again", "still_waiting",
-                    F.product(1 - F.col("ordered_again") / F.col("at_risk")).over(until).alias("share_waiting")))
+    last = F.lit(orders.agg(F.max(day)).first()[0]).cast("date")
+    visits = Window.partitionBy("customer_id").orderBy("day")
+    waits = (orders.select("customer_id", day.alias("day")).dropna().distinct()
+             .select(customer_tier(F.row_number().over(visits)).alias("customer_tier"), "day",
+                     F.lead("day").over(visits).alias("next")))
+    per_length = (waits.groupBy("customer_tier", F.datediff(F.coalesce("next", last), "day").alias("days"))
+                  .agg(F.count("*").alias("waits"), F.count("next").alias("ended")))
+    # One row per tier and number of days.
+    lengths = Window.partitionBy("customer_tier").orderBy("days")
+    onward = lengths.rowsBetween(0, Window.unboundedFollowing)
+    until = lengths.rowsBetween(Window.unboundedPreceding, 0)
+    return (per_length.withColumn("waiting", F.sum("waits").over(onward))
+            .withColumn("not_yet", F.product(1 - F.col("ended") / F.col("waiting")).over(until))
+            .where("ended > 0").select("customer_tier", "days", "waiting", "ended", "not_yet"))

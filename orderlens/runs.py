@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators.tables import publish_table, publish_tables
-from orderlens.plans import (audits, baskets, feed, history, jobs, marts, models, profile, quality,
-                             recommendations, reports, segments, sketches)
+from orderlens.plans import (accounts, audits, baskets, cube, demand, feed, history, jobs, marts, models,
+                             profile, quality, recommendations, reports, segments, sketches)
 from orderlens.session import scratch_dir
 from orderlens.sources import csv, generate, schemas, validation
 from orderlens.sources.shop import read_export, read_shop
@@ -462,5 +462,24 @@ def revenue_as_known(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.revenue_as_known(s.orders, s.order_feed)
 
 
-def time_to_next_order(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    return history.time_to_next_order(read_shop(spark, tables_dir).orders, as_of)
+def revenue_as_reported(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = read_shop(spark, tables_dir)
+    return history.revenue_as_reported(s.orders, s.order_feed)
+
+
+def time_to_next_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.time_to_next_order(read_shop(spark, tables_dir).orders)
+
+
+def sales_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = read_shop(spark, tables_dir)
+    return cube.sales_cube(s.orders, s.order_items, s.products, s.customers)
+
+
+def customer_account_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return accounts.customer_account_groups(read_shop(spark, tables_dir).customers)
+
+
+def product_demand_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = read_shop(spark, tables_dir)
+    return demand.product_demand_shifts(s.orders, s.order_items)

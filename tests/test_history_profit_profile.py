@@ -163,8 +163,12 @@ def test_time_to_next_order_worked_by_hand(spark):
     days = {1: [1, 3, 3, 6], 2: [2, 4], 3: [5], 4: [9], None: [1, 2]}
     orders = table(spark, "orders", [order(10 * (c or 9) + i, c, f"2026-01-{day:02} 10:00:00", 5.0)
                                      for c, own in days.items() for i, day in enumerate(own)])
-    # Gaps of 2, 3 and 2 days; waiting on 7 January: 1, 3 and 2 days so far. The 9th is later.
-    got = {r.days: tuple(r)[1:4] + (round(r.share_waiting, 6),)
-           for r in history.time_to_next_order(orders, "2026-01-07").collect()}
-    assert got == {1: (6, 0, 1, 1.0), 2: (5, 2, 1, 0.6), 3: (2, 1, 1, 0.3)}
+    # First orders: 2 and 2 days, 4 and 0 so far. Later ones: 3 days, 3 and 5 so far.
+    got = {tuple(r)[:4] + (round(r.not_yet, 6),) for r in history.time_to_next_order(orders).collect()}
+    assert got == {("One-time Buyer", 2, 3, 2, 0.333333), ("Regular Customer", 3, 3, 1, 0.666667)}
     assert history.time_to_next_order(orders.where("false")).count() == 0
+
+
+def test_no_deliveries_no_report_dates(spark):
+    orders = table(spark, "orders", [order(1, 1, "2026-01-01 10:00:00", 5.0)])
+    assert history.revenue_as_reported(orders, table(spark, "order_feed", [])).count() == 0
