@@ -140,11 +140,16 @@ def maintain_sales_sums(spark: SparkSession, landing_dir: str, snapshot: DataFra
         return _run(writer, checkpoint_dir, available_now)
 
 
+def read_log(spark: SparkSession, log_dir: str) -> DataFrame:
+    """The rows of every batch's latest attempt."""
+    log = spark.read.parquet(log_dir)
+    latest = log.groupBy("batch").agg(F.max("attempt").alias("attempt"))
+    return log.join(latest, ["batch", "attempt"])
+
+
 def daily_sales(spark: SparkSession, sums_dir: str) -> DataFrame:
     """Daily sales as the sums stand now, in the columns of the daily sales mart."""
-    log = spark.read.parquet(sums_dir)
-    latest = log.groupBy("batch").agg(F.max("attempt").alias("attempt"))
-    log = log.join(latest, ["batch", "attempt"])
+    log = read_log(spark, sums_dir)
     now = lambda *c: F.sum(*c)
     of = lambda kind: log.where(F.col("kind") == kind)
     some = F.col("counted") > 0
