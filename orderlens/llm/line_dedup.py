@@ -129,9 +129,16 @@ def repeated_words(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                 yield pd.DataFrame({"doc": rows["doc"].array, "version": rows["version"].array,
                                     "first": runs.first[keep], "content": runs.content[keep]})
 
+    def with_shared_fingerprint() -> DataFrame:
+        every = stored(texts.mapInPandas(
+            stretches, f"doc {kind}, version long, first int, size int, fingerprint long, stretch long"), "stretches")
+        shared = stored(every.groupBy("fingerprint").agg(F.count("*").alias("n")).where("n > 1").select("fingerprint"),
+                        "shared-fingerprints")
+        return parted_by_keys(every, [F.col("fingerprint")], shared)[0]
+
     texts = docs.where("text IS NOT NULL")
-    found = stored(texts.mapInPandas(
-        stretches, f"doc {kind}, version long, first int, size int, fingerprint long, stretch long"), "stretches")
+    # Most fingerprints occur once. What they stand for repeats nothing, so only the rest is kept and shuffled.
+    found = finished(docs.sparkSession, with_shared_fingerprint, "shared-stretches")
 
     # One place of each stretch is enough to compare it with others of its fingerprint.
     distinct = stored(_first_places(found, "fingerprint", "stretch"), "first-places")
