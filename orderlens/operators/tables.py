@@ -39,13 +39,13 @@ def ensure_database(spark: SparkSession, database: str, root: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{root}/{database}.db'")
 
 
-def point_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> None:
-    """Let ``name`` show the rows in ``path``.
+def point_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet", columns: str = "*") -> None:
+    """Let ``name`` show the rows in ``path`` (with the ``columns`` of a select list).
 
     The name is a view over the current version, so creating it, switching it
     and changing its columns are one catalog update each: readers always find it.
     """
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {fmt}.`{path}`")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM {fmt}.`{path}`")
 
 
 def version_path(root: str, database: str, table: str, run_id: str) -> str:

@@ -98,14 +98,6 @@ def quarantine_order_items(order_items: DataFrame, orders: DataFrame,
     return _tag(groups, reasons, columns)
 
 
-def clean_rows(tagged: DataFrame) -> DataFrame:
-    return tagged.where(F.size("reasons") == 0).drop("reasons")
-
-
-def quarantined_rows(tagged: DataFrame) -> DataFrame:
-    return tagged.where(F.size("reasons") > 0)
-
-
 # ---------------------------------------------------------------- repeats
 
 def dedupe_customers(customers: DataFrame) -> DataFrame:

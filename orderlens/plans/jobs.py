@@ -14,15 +14,14 @@ import datetime as dt
 import logging
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from orderlens.functions.dates import as_of_date
-from orderlens.operators.tables import publish_table, publish_tables
+from orderlens.operators.tables import (ensure_database, new_run_id, point_table, publish_table,
+                                        publish_tables, version_path)
 from orderlens.plans import marts, quality, reports
-from orderlens.plans.audits import clean_rows, quarantined_rows
 from orderlens.sources import generate, schemas, validation
 from orderlens.sources.csv import read_csv_export, write_csv_export
 from orderlens.sources.shop import TABLE_FILES, stage
@@ -272,18 +271,22 @@ def backfill_daily_sales(spark: SparkSession, orders: DataFrame, order_items: Da
 
 def split_quarantine(spark: SparkSession, tagged: DataFrame, database: str, root: str,
                      clean_table: str, quarantine_table: str) -> dict[str, int]:
-    """Write the clean rows of a tagged table (without the reason column)
-    and the tagged rows (with their reasons) as two tables, switched
-    together; returns the rows written to each. The tagged rows are kept
-    (memory, spilling to disk) between the two writes rather than computed
-    twice."""
-    tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return publish_tables(spark, {clean_table: clean_rows(tagged),
-                                      quarantine_table: quarantined_rows(tagged)},
-                              database, root)
-    finally:
-        tagged.unpersist()
+    """Write the rows of a tagged table once, clean rows apart from the others,
+    and point the clean table (without the reason column) and the quarantine
+    table at their parts; returns the rows of each."""
+    path = version_path(root, database, clean_table, new_run_id())
+    split = tagged.withColumn("clean", F.size("reasons") == 0)
+    split.write.partitionBy("clean").parquet(path)
+    rows = {r.clean: r["count"] for r in
+            spark.read.schema(split.schema).parquet(path).groupBy("clean").count().collect()}
+    parts = {clean_table: (True, "* EXCEPT (reasons)"), quarantine_table: (False, "*")}
+    for clean, _ in parts.values():
+        if clean not in rows:  # No row made this folder, and the table needs its columns.
+            spark.createDataFrame([], tagged.schema).write.parquet(f"{path}/clean={str(clean).lower()}")
+    ensure_database(spark, database, root)
+    for table, (clean, columns) in parts.items():
+        point_table(spark, f"`{database}`.`{table}`", f"{path}/clean={str(clean).lower()}", columns=columns)
+    return {table: rows.get(clean, 0) for table, (clean, _) in parts.items()}
 
 
 def publish_merged_orders(spark: SparkSession, merged: DataFrame, database: str, root: str,

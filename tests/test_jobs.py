@@ -165,7 +165,11 @@ def test_quarantine_split(spark, root):
     bad = {(r.order_id, tuple(r.reasons)) for r in spark.table("q.orders_bad").collect()}
     assert bad == {(1, ("repeated",)),
                    (2, ("bad_status", "null_amount", "null_order_date", "unknown_customer"))}
-    assert "reasons" not in spark.table("q.orders").columns
+    assert spark.table("q.orders").columns == o.columns and spark.table("q.orders").count() == 2
+    # Without rows of one kind, or of any, both tables still exist.
+    for rows, n in [(tagged.where("size(reasons) = 0"), 2), (tagged.limit(0), 0)]:
+        assert jobs.split_quarantine(spark, rows, "q", f"{root}/wh", "orders", "orders_bad") == {"orders": n, "orders_bad": 0}
+        assert spark.table("q.orders").count() == n and spark.table("q.orders_bad").columns == tagged.columns
 
 
 def test_feed_merge_publish_is_idempotent(spark, root):
