@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators.tables import publish_table, publish_tables
 from orderlens.plans import (accounts, audits, baskets, cube, demand, feed, history, jobs, marts, models,
-                             profile, quality, recommendations, reports, segments, sketches)
+                             profile, quality, recommendations, reports, segments, sequences, sketches)
 from orderlens.session import scratch_dir
 from orderlens.sources import csv, generate, schemas, validation
 from orderlens.sources.shop import read_export, read_shop
@@ -388,6 +388,12 @@ def association_rules(spark: SparkSession, tables_dir: str, min_orders: int = 20
     return baskets.association_rules(s.orders, s.order_items, min_orders, min_confidence)
 
 
+def category_sequences(spark: SparkSession, tables_dir: str, min_customers: int = 20,
+                       max_length: int = 3) -> DataFrame:
+    s = read_shop(spark, tables_dir)
+    return sequences.category_sequences(s.orders, s.order_items, s.products, min_customers, max_length)
+
+
 # ---------------------------------------------------------- segments, models
 
 def rfm_kmeans_segments(spark: SparkSession, tables_dir: str, k: int = 5, seed: int = 42,
