@@ -1,6 +1,8 @@
 """Physical plan properties of the main jobs: no Python functions, no
 cartesian products, filters and projections pushed into the scans."""
 
+import re
+
 import pytest
 
 from orderlens import runs
@@ -57,3 +59,13 @@ def test_hot_keys_are_aggregated_before_joining(spark, sf001, name):
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def _table_in_memory(df, *keys) -> bool:
+    """Whether a task groups by ``keys`` (the first ones), one entry per value in memory."""
+    return bool(re.search(r"keys=\[" + ", ".join(rf"{k}#\d+L?" for k in keys), _plan(df)))
+
+
+@pytest.mark.parametrize("name", ["product_performance", "product_performance_completed"])
+def test_orders_are_counted_without_a_table_of_all_lines(spark, sf001, name):
+    assert not _table_in_memory(getattr(runs, name)(spark, sf001), "product_id", "order_id")
