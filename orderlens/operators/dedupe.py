@@ -9,7 +9,7 @@ being expanded, so no single task emits a whole hot group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Copies expanded per chunk when turning counts back into rows.
@@ -22,6 +22,17 @@ def distinct_with_copies(df: DataFrame, copies_col: str = "copies") -> DataFrame
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(copies_col))
 
 
+def distinct_within(df: DataFrame, key: str) -> DataFrame:
+    """The distinct rows of ``df``, dealt and sorted by ``key``.
+
+    For tables whose rows hardly repeat: the rows are sorted, which a join on
+    ``key`` can use as well, instead of being kept in a table in memory.
+    """
+    copies = Window.partitionBy(key, *[c for c in df.columns if c != key]).orderBy(key)
+    return (df.repartition(key).withColumn("_copy", F.row_number().over(copies))
+            .where("_copy = 1").drop("_copy"))
+
+
 def expand_copies(df: DataFrame, copies_col: str, copy_no_col: str = "copy_no",
                   chunk: int = CHUNK) -> DataFrame:
     """Turn each row with ``copies = k`` back into ``k`` rows numbered 1..k.

@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.operators.dedupe import distinct_within
 from orderlens.operators.latest import latest_per_key
 from orderlens.plans import marts
 
@@ -40,9 +41,8 @@ def apply_order_feed(snapshot: DataFrame, feed: DataFrame) -> DataFrame:
     versions = feed.select(*MERGED_COLUMNS).unionByName(
         snap.where(F.col("delivered_at").isNotNull()))
     latest = latest_per_key(versions, "order_id", "delivered_at")
-    untouched = (snap.where(F.col("delivered_at").isNull())
-                 .join(latest.select("order_id"), "order_id", "left_anti")
-                 .distinct())
+    untouched = (distinct_within(snap.where(F.col("delivered_at").isNull()), "order_id")
+                 .join(latest.select("order_id"), "order_id", "left_anti"))
     return latest.select(*MERGED_COLUMNS).unionByName(untouched.select(*MERGED_COLUMNS))
 
 

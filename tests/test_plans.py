@@ -6,6 +6,8 @@ import re
 import pytest
 
 from orderlens import runs
+from orderlens.plans import feed
+from orderlens.sources.shop import read_shop
 
 QUERIES = ["customer_metrics", "product_performance", "product_performance_completed",
            "daily_sales", "staging_kpis", "orphan_key_report", "quarantine_orders",
@@ -69,3 +71,8 @@ def _table_in_memory(df, *keys) -> bool:
 @pytest.mark.parametrize("name", ["product_performance", "product_performance_completed"])
 def test_orders_are_counted_without_a_table_of_all_lines(spark, sf001, name):
     assert not _table_in_memory(getattr(runs, name)(spark, sf001), "product_id", "order_id")
+
+
+def test_merge_keeps_no_table_of_whole_orders(spark, sf001):
+    shop = read_shop(spark, sf001)
+    assert not _table_in_memory(feed.apply_order_feed(shop.orders, shop.order_feed), "order_id", "customer_id")
