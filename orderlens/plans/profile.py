@@ -6,55 +6,35 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructField, TimestampNTZType
-
-# Holds every whole number and every amount of money exactly.
-_NUMBER = "decimal(21,2)"
-
-
-def _value(f: StructField) -> Column:
-    """A value as a struct that sorts by value and ends in its text; NULL for NULL."""
-    c = F.col(f"`{f.name}`")
-    number, time, text = F.lit(None), F.lit(None), c.cast("string")
-    if isinstance(f.dataType, (DateType, TimestampNTZType)):
-        time = c
-        if isinstance(f.dataType, TimestampNTZType):
-            text = F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS")
-    elif not isinstance(f.dataType, StringType):
-        number = c
-    return F.when(c.isNotNull(), F.struct(number.cast(_NUMBER).alias("number"),
-                                          time.cast("timestamp_ntz").alias("time"), text.alias("text")))
-
-
-def _value_counts(name: str, df: DataFrame) -> DataFrame:
-    """Rows per column and value. One row of count 0 per column keeps the
-    columns of an empty table."""
-    cells = df.select(F.inline(F.array(*[
-        F.struct(F.lit(f.name).alias("column_name"), F.lit(isinstance(f.dataType, StringType)).alias("is_text"),
-                 _value(f).alias("value")) for f in df.schema.fields])))
-    counts = cells.groupBy("column_name", "is_text", "value").agg(F.count("*").alias("n"))
-    columns = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
-    return (counts.unionByName(columns.withColumn("n", F.lit(0).cast("bigint")), allowMissingColumns=True)
-            .withColumn("table_name", F.lit(name)))
+from pyspark.sql.types import StringType, StructField, TimestampNTZType
+
+
+def _text(c: Column, f: StructField) -> Column:
+    return F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS") if isinstance(f.dataType, TimestampNTZType) else c.cast("string")
+
+
+def _profile(table: str, df: DataFrame, f: StructField) -> DataFrame:
+    """The profile of one column, as one row."""
+    value, n = F.col("value"), F.col("n")
+    blank = F.trim(value) == "" if isinstance(f.dataType, StringType) else F.lit(False)
+    rows_where = lambda cond: F.coalesce(F.sum(F.when(cond, n)), F.lit(0)).cast("bigint")
+    top = F.min(F.when(value.isNotNull(), F.struct((-n).alias("n"), "value")))
+    return (df.select(F.col(f"`{f.name}`").alias("value")).groupBy("value").agg(F.count("*").alias("n"))
+            .agg(rows_where(F.lit(True)).alias("rows"), rows_where(value.isNull()).alias("nulls"),
+                 rows_where(blank).alias("blanks"), F.count("value").alias("distinct_values"),
+                 F.min("value").alias("low"), F.max("value").alias("high"), top.alias("top"))
+            .select(F.lit(table).alias("table_name"), F.lit(f.name).alias("column_name"), "rows", "nulls", "blanks",
+                    "distinct_values", _text(F.col("low"), f).alias("min_value"), _text(F.col("high"), f).alias("max_value"),
+                    _text(F.col("top.value"), f).alias("top_value"),
+                    F.coalesce(-F.col("top.n"), F.lit(0)).cast("bigint").alias("top_rows")))
 
 
 def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per column of the named tables.
 
-    Each table is scanned once; its values are counted before they are
-    compared, so frequent values cost one row per task. Text is compared
-    exactly and ordered by code point; on a tie the smallest value is the top one.
+    Each column is read and counted by itself, so a task holds the distinct values
+    of one column, in their own type, and frequent values cost one row per task.
+    Text is compared exactly and ordered by code point; on a tie the smallest
+    value is the top one.
     """
-    counts = reduce(DataFrame.unionByName, [_value_counts(name, df) for name, df in tables.items()])
-    filled = F.col("value").isNotNull()
-    blank = F.col("is_text") & (F.trim("value.text") == "")
-    top = F.min(F.when(filled, F.struct((-F.col("n")).alias("n"), "value")))
-    rows_where = lambda cond: F.coalesce(F.sum(F.when(cond, F.col("n"))), F.lit(0)).cast("bigint")
-    return (counts.groupBy("table_name", "column_name")
-            .agg(F.sum("n").alias("rows"), rows_where(~filled).alias("nulls"), rows_where(blank).alias("blanks"),
-                 F.count("value").alias("distinct_values"), F.min("value").alias("low"),
-                 F.max("value").alias("high"), top.alias("top"))
-            .select("table_name", "column_name", "rows", "nulls", "blanks", "distinct_values",
-                    F.col("low.text").alias("min_value"), F.col("high.text").alias("max_value"),
-                    F.col("top.value.text").alias("top_value"),
-                    F.coalesce(-F.col("top.n"), F.lit(0)).cast("bigint").alias("top_rows")))
+    return reduce(DataFrame.unionByName, [_profile(name, df, f) for name, df in tables.items() for f in df.schema.fields])

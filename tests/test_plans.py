@@ -6,7 +6,7 @@ import re
 import pytest
 
 from orderlens import runs
-from orderlens.plans import feed
+from orderlens.plans import feed, profile
 from orderlens.sources.shop import read_shop
 
 QUERIES = ["customer_metrics", "product_performance", "product_performance_completed",
@@ -76,3 +76,8 @@ def test_orders_are_counted_without_a_table_of_all_lines(spark, sf001, name):
 def test_merge_keeps_no_table_of_whole_orders(spark, sf001):
     shop = read_shop(spark, sf001)
     assert not _table_in_memory(feed.apply_order_feed(shop.orders, shop.order_feed), "order_id", "customer_id")
+
+
+def test_profile_counts_each_column_by_itself(spark, sf001):
+    df = profile.column_profile({"orders": read_shop(spark, sf001).orders})
+    assert not _table_in_memory(df, "column_name") and _table_in_memory(df, "value")
