@@ -1,8 +1,8 @@
 """Orders that are neither completed nor cancelled in time, kept from the order
 delivery feed.
 
-A stateful stream keeps, per order, the versions delivered until its time is up,
-and writes how the order stands to a log. The report compares the log's due
+The stream's state keeps the versions of each order, and every batch writes how
+its orders stand when their time is up to a log. The report compares the log's due
 times with the feed's latest delivery, so an order is in it as soon as its time
 is up, without another version of it. Each order is reported once; a version
 that arrives late but was delivered in time withdraws the report.
@@ -10,49 +10,34 @@ that arrives late but was delivered in time withdraws the report.
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Iterator
-from typing import Any
-
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from orderlens.operators.latest import latest_per_key
 from orderlens.operators.tables import new_run_id
 from orderlens.session import SETTINGS
 from orderlens.streaming.feed_stream import _run, feed_stream, state_partitions
-from orderlens.streaming.sales_sums import STATE_STORE, _plain, read_log
+from orderlens.streaming.sales_sums import STATE_STORE, read_log
 
 # Statuses that close an order; compared exactly.
 FINAL = ("completed", "cancelled")
-VERSION = "delivered_at:timestamp_ntz,customer_id:bigint,status:string,total_amount:decimal(18,2)"
 REPORT = ("order_id bigint, customer_id bigint, status string, total_amount decimal(18,2), "
           "first_delivered_at timestamp_ntz, due_at timestamp_ntz")
 STANDING = f"{REPORT}, closed boolean, seen_at timestamp_ntz"
 
 
-class OrderDeadlines(StatefulProcessor):
-    """How each delivered order stands when its time is up."""
-
-    def __init__(self, days: int):
-        self.allowed = dt.timedelta(days=days)
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState("versions", f"versions array<struct<{VERSION}>>")
-
-    def handleInputRows(self, key: Any, rows: Iterator[Row], timerValues: Any) -> Iterator[Row]:
-        new = {r.delivered_at: (r.delivered_at, r.customer_id, r.status, r.total_amount) for r in rows}
-        known = _plain(self.state.get()[0]) if self.state.exists() else []
-        versions = {v[0]: v for v in known} | new
-        first = min(versions)
-        due = first + self.allowed
-        # An earlier version can only bring the due time forward, so later ones are never needed.
-        in_time = [versions[t] for t in sorted(versions) if t <= due]
-        self.state.update((in_time,))
-        _, customer, status, amount = in_time[-1]
-        yield Row(order_id=key[0], customer_id=customer, status=status, total_amount=amount, first_delivered_at=first,
-                  due_at=due, closed=any(v[2] in FINAL for v in in_time), seen_at=max(new))
+def order_deadlines(versions: DataFrame, days: int) -> DataFrame:
+    """How each delivered order stands when its time is up, ``days`` times 24
+    hours after its first delivery."""
+    orders = (versions.groupBy("order_id")
+              .agg(F.collect_set(F.struct("delivered_at", "customer_id", "status", "total_amount")).alias("versions"),
+                   F.min("delivered_at").alias("first_delivered_at"), F.max("delivered_at").alias("seen_at"))
+              .withColumn("due_at", F.col("first_delivered_at") + F.make_dt_interval(F.lit(days)))
+              .withColumn("in_time", F.filter("versions", lambda v: v["delivered_at"] <= F.col("due_at")))
+              .withColumn("last", F.array_max("in_time")))
+    closed = F.exists("in_time", lambda v: F.coalesce(v["status"].isin(*FINAL), F.lit(False)))
+    return orders.select("order_id", "last.customer_id", "last.status", "last.total_amount", "first_delivered_at",
+                         "due_at", closed.alias("closed"), "seen_at")
 
 
 def maintain_deadlines(spark: SparkSession, landing_dir: str, log_dir: str, checkpoint_dir: str, days: int = 7,
@@ -64,11 +49,9 @@ def maintain_deadlines(spark: SparkSession, landing_dir: str, log_dir: str, chec
         standing.write.mode("errorifexists").parquet(f"{log_dir}/batch={batch}/attempt={new_run_id()}")
 
     append(spark.createDataFrame([], STANDING), -1)
-    standing = (feed_stream(spark, landing_dir, files_per_batch)
-                .select("order_id", "delivered_at", "customer_id", "status", "total_amount")
-                .groupBy("order_id").transformWithState(OrderDeadlines(days), STANDING, "Append", "None"))
+    standing = order_deadlines(feed_stream(spark, landing_dir, files_per_batch), days)
     with state_partitions(spark, partitions, {STATE_STORE: SETTINGS[STATE_STORE]}):
-        return _run(standing.writeStream.outputMode("append").foreachBatch(append), checkpoint_dir, available_now)
+        return _run(standing.writeStream.outputMode("update").foreachBatch(append), checkpoint_dir, available_now)
 
 
 def overdue_orders(spark: SparkSession, log_dir: str) -> DataFrame:

@@ -3,8 +3,8 @@ arrivals. All deliveries are made up."""
 
 from orderlens.session import scratch_dir
 from orderlens.sources import schemas
-from orderlens.streaming.overdue import maintain_deadlines, overdue_orders
-from tests.builders import order, ts
+from orderlens.streaming.overdue import maintain_deadlines, order_deadlines, overdue_orders
+from tests.builders import order, table, ts
 
 
 def test_reports_follow_the_deliveries(spark):
@@ -28,3 +28,13 @@ def test_reports_follow_the_deliveries(spark):
         (1, "pending", 5.0, 8), (3, "Completed", 7.0, 8)}
     # Delivered in time but read late: the report is withdrawn.
     assert deliver(4, (1, "cancelled", 5.0, "03 10:00")) == {(3, "Completed", 7.0, 8)}
+
+
+def test_deadlines_are_worked_out_by_spark_alone(spark):
+    versions = [(*order(1, 1, "2024-05-01 10:00:00", amount, status), ts(at)) for amount, status, at in
+                [(5.0, "pending", "2024-06-01 10:00:00"), (6.0, None, "2024-06-08 10:00:00"),
+                 (7.0, "completed", "2024-06-08 10:00:01")]]
+    standing = order_deadlines(table(spark, "order_feed", versions), days=7)
+    assert "Python" not in standing._jdf.queryExecution().executedPlan().toString()
+    row, = standing.collect()
+    assert (row.status, float(row.total_amount), row.closed, row.due_at) == (None, 6.0, False, ts("2024-06-08 10:00:00"))
