@@ -43,3 +43,11 @@ def test_sums_equal_the_mart_after_every_batch(spark, seed):
         got = sales_sums.daily_sales(spark, f"{root}/sums")
         assert got.schema.simpleString() == want.schema.simpleString()
         assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
+def test_changes_are_worked_out_by_spark_alone(spark):
+    versions = (table(spark, "order_feed", made_up(random.Random(3))[3][0])
+                .selectExpr("order_id", "delivered_at", f"cast(array() as {sales_sums.COUNTED}) as counted",
+                            f"cast(null as {sales_sums.UNITS}) as sold"))
+    changes = sales_sums.changes_of(versions)
+    assert "Python" not in changes._jdf.queryExecution().executedPlan().toString() and not changes.collect()
