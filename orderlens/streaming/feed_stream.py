@@ -13,10 +13,9 @@
   an identical copy under a new attempt); the current state is the row of
   each order from its latest batch.
 * ``maintain_daily_sales``: keeps a saved daily sales table current. Each
-  batch appends its versions, works out every day it can change (the days
-  of the batch's orders in the snapshot, in earlier versions and in the new
-  ones) and replaces just those days, recomputed over the merged orders of
-  those days only.
+  batch looks up what its own orders counted for and changes the days' sums
+  by the difference, so its shuffles follow its orders, not the days they
+  touch.
 """
 
 from __future__ import annotations
@@ -30,10 +29,10 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from orderlens.operators.latest import latest_per_key
 from orderlens.operators.tables import publish_table
-from orderlens.plans import marts
 from orderlens.plans.feed import MERGED_COLUMNS, apply_order_feed
 from orderlens.sources import schemas
 from orderlens.sources.shop import stage
+from orderlens.streaming import day_sums
 
 VERSIONS_SCHEMA = StructType(schemas.STAGED_FEED.fields
                              + [StructField("delivery_date", DateType(), True)])
@@ -212,11 +211,6 @@ def merged_orders_on_days(snapshot: DataFrame, versions: DataFrame,
     return _on_days(merged, days)
 
 
-def _days_of(df: DataFrame, ids: DataFrame) -> DataFrame:
-    return (df.join(ids, "order_id", "left_semi")
-            .select(F.to_date("order_date").alias("sale_date")))
-
-
 def maintain_daily_sales(spark: SparkSession, landing_dir: str, snapshot: DataFrame,
                          order_items: DataFrame, products: DataFrame, versions_dir: str,
                          database: str, root: str, checkpoint_dir: str,
@@ -225,29 +219,28 @@ def maintain_daily_sales(spark: SparkSession, landing_dir: str, snapshot: DataFr
     """Keep ``database.table`` equal to daily sales over the snapshot merged
     with every version delivered so far.
 
-    Before the first batch the table is built from the snapshot (when it
-    does not exist yet). Each batch then appends its versions and replaces
-    exactly the days it can change, however old, so late versions update
-    past days and an order leaving 'completed' leaves its day.
+    The first start sums up the orders as they are then; the sums are kept with
+    the progress in ``checkpoint_dir``. Each batch changes them by what its
+    orders counted for and count for now, publishes the table and then appends
+    its versions, so late versions update past days and an order leaving
+    'completed' leaves its day. A batch that is read again after a failure
+    isn't added twice.
     """
     _ensure_versions_table(spark, versions_dir)
-    name = f"`{database}`.`{table}`"
-    if not spark.catalog.tableExists(name):
-        publish_table(spark, marts.daily_sales(snapshot, order_items, products), database,
-                      table, root)
+    sums = day_sums.KeptSums(spark, f"{checkpoint_dir}/day_sums", order_items, products)
+
+    def publish() -> None:
+        publish_table(spark, day_sums.daily_sales(sums.latest()), database, table, root)
+
+    if not sums.done:
+        sums.add(-1, day_sums.completed_rows(apply_order_feed(snapshot, versions_table(spark, versions_dir))))
+    publish()
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        ids = batch.select("order_id").distinct()
-        days = (_days_of(snapshot, ids)
-                .unionByName(_days_of(versions_table(spark, versions_dir), ids))
-                .unionByName(batch.select(F.to_date("order_date").alias("sale_date")))
-                .distinct())
+        if batch_id not in sums.done:
+            sums.add(batch_id, day_sums.changes_by(batch, snapshot, versions_table(spark, versions_dir)))
+        publish()
         append_new_versions(batch, versions_dir)
-        touched = merged_orders_on_days(snapshot, versions_table(spark, versions_dir), days)
-        fresh = marts.daily_sales(touched, order_items, products)
-        saved = spark.table(name)
-        kept = saved.join(days, saved["sale_date"].eqNullSafe(days["sale_date"]), "left_anti")
-        publish_table(spark, kept.unionByName(fresh), database, table, root)
 
     writer = feed_stream(spark, landing_dir, files_per_batch).writeStream.foreachBatch(write_batch)
     return _run(writer, checkpoint_dir, available_now)

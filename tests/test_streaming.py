@@ -2,6 +2,7 @@
 restarts, late rows are kept, and the live state and daily sales equal
 their batch counterparts over the merged orders."""
 
+import random
 import tempfile
 
 import pytest
@@ -159,3 +160,32 @@ def test_feed_merge_is_idempotent_and_order_free(spark):
         feed.apply_order_feed(snapshot, table(spark, "order_feed", shuffled[half:])),
         table(spark, "order_feed", shuffled[:half]))
     assert sorted(map(str, stepwise.collect())) == expected
+
+
+def test_daily_sales_batches_follow_their_own_orders(spark, folders, monkeypatch):
+    """All orders and deliveries are made up at random. Other orders of the touched
+    days are not worked out again, and the table equals the mart after every batch."""
+    from orderlens.streaming import day_sums
+    from tests.test_sales_sums import made_up
+
+    snapshot, lines, catalog, files = made_up(random.Random(7))
+    orders, items, products = (table(spark, n, r) for n, r in
+                               [("orders", snapshot), ("order_items", lines), ("products", catalog)])
+    add, added = day_sums.KeptSums.add, []
+
+    def watched(self, number, changes):
+        added.append({r.order_id for r in changes.select("order_id").collect()})
+        add(self, number, changes)
+
+    monkeypatch.setattr(day_sums.KeptSums, "add", watched)
+    delivered = []
+    for number, rows in enumerate(files):
+        _land(spark, folders["landing"], str(number), rows)
+        delivered += rows
+        fs.maintain_daily_sales(spark, folders["landing"], orders, items, products, folders["versions"],
+                                "live_sums", folders["wh"], folders["checkpoint"])
+        assert len(added) == number + 2 and added[-1] <= {r[0] for r in rows}
+        want = marts.daily_sales(feed.apply_order_feed(orders, table(spark, "order_feed", delivered)), items, products)
+        got = spark.table("live_sums.daily_sales")
+        assert got.schema.simpleString() == want.schema.simpleString()
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
