@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -58,3 +59,26 @@ def test_no_purchases_no_rows(spark, tables):
     orders, items, products = tables
     assert recommendations.product_recommendations(orders.where("false"), items, products).count() == 0
     assert recommendations.product_recommendations(orders, items, products.where("false")).count() == 0
+
+
+def test_few_products_are_scored_and_none_is_missed(monkeypatch):
+    """Tastes in 50 directions; some products are alike, some were never bought, and one customer has most."""
+    rnd = np.random.default_rng(3)
+    tastes = rnd.normal(size=(50, 16))
+    factors = (tastes[rnd.integers(0, 50, 20_001)] + rnd.normal(scale=0.02, size=(20_001, 16))).astype(np.float32)
+    factors[:3000], factors[3000:6000] = 0, factors[3000]
+    customers = (tastes[rnd.integers(0, 50, 200)] + rnd.normal(scale=0.05, size=(200, 16))).astype(np.float32)
+    customers[0] = 0
+    ids = rnd.permutation(20_001) * 7 + 2**40
+    bought = [rnd.choice(ids, 5, replace=False) for _ in customers]
+    bought[1], bought[2] = ids[:-4], np.append(bought[2], 5)  # 5 isn't in the catalog
+
+    scored, matmul = [], np.matmul
+    monkeypatch.setattr(recommendations.np, "matmul", lambda a, b: scored.append(a.shape[0] * a.shape[1]) or matmul(a, b))
+    found, scores = recommendations.Cells(ids, factors).best(customers, bought, 10)
+    for customer, own, products, got in zip(customers, bought, found, scores):
+        every = np.where(np.isin(ids, own), -np.inf, factors @ customer)
+        np.testing.assert_allclose(np.sort(got), np.sort(every)[-10:], atol=1e-4)
+        listed = products[np.isfinite(got)]
+        assert len(set(listed)) == len(listed) == min(10, np.isfinite(every).sum()) and not np.isin(listed, own).any()
+    assert sum(scored) < 0.1 * len(customers) * len(ids)
